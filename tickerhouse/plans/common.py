@@ -65,3 +65,95 @@ def report_checks(tables: dict, rules) -> DataFrame:
     for row in failed_checks(results).collect():
         log.warning("data check failed: %s(%s) %s: %d", row["check"], row["columns"], row["table"], row["failures"])
     return results
+
+
+# Reference SQL (DuckDB) over the landed tables, registered as views under
+# their names. These CTEs are shared by the reference SQL of the jobs, which
+# tests compare with the jobs' results.
+SQL_NORM = """norm AS (
+  SELECT ticker, CAST(bar_time AS DATE) AS date,
+         CASE WHEN lower(CAST(open AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE open END AS open,
+         CASE WHEN lower(CAST(high AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE high END AS high,
+         CASE WHEN lower(CAST(low AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE low END AS low,
+         CASE WHEN lower(CAST(close AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE close END AS close,
+         volume, fetch_id, fetched_at
+  FROM price_bars
+),
+points AS (SELECT ticker, date, close FROM norm WHERE close IS NOT NULL)"""
+
+SQL_UNIVERSE = """universe AS (
+  SELECT DISTINCT symbol FROM symbol_listing
+  WHERE symbol IS NOT NULL AND NOT contains(lower(symbol), 'test')
+)"""
+
+SQL_DIM_CIK = """dim_cik AS (
+  SELECT ticker,
+         CASE WHEN length(CAST(cik_str AS VARCHAR)) < 10 THEN lpad(CAST(cik_str AS VARCHAR), 10, '0')
+              ELSE CAST(cik_str AS VARCHAR) END AS cik,
+         title
+  FROM company_entries WHERE cik_str IS NOT NULL AND ticker IS NOT NULL
+)"""
+
+SQL_INDEX = r"""idx_docs AS (
+  SELECT page_id, year AS doc_year, quarter AS doc_quarter, fetched_at, string_split(body, chr(10)) AS lines
+  FROM index_pages WHERE http_status = 200 AND body IS NOT NULL
+),
+idx_all_lines AS (
+  SELECT page_id, doc_year, doc_quarter, fetched_at,
+         CAST(generate_subscripts(lines, 1) AS INTEGER) AS line_no, unnest(lines) AS line
+  FROM idx_docs
+),
+idx_header AS (
+  SELECT page_id, min(line_no) AS header_no FROM idx_all_lines WHERE starts_with(line, 'CIK|') GROUP BY page_id
+),
+idx_lines AS (
+  SELECT l.* FROM idx_all_lines l JOIN idx_header h ON l.page_id = h.page_id AND l.line_no > h.header_no
+),
+idx_fields AS (SELECT *, string_split(line, '|') AS f FROM idx_lines),
+idx_dated AS (
+  SELECT *,
+         CASE WHEN len(f) <> 5 THEN NULL
+              WHEN regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(f[4], '%Y-%m-%d') AS DATE)
+              WHEN regexp_full_match(f[4], '[0-9]{8}') THEN CAST(try_strptime(f[4], '%Y%m%d') AS DATE)
+         END AS date_filed
+  FROM idx_fields
+),
+idx_parsed AS (
+  SELECT page_id, doc_year, doc_quarter, fetched_at, line_no,
+         CASE WHEN length(f[1]) < 10 THEN lpad(f[1], 10, '0') ELSE f[1] END AS cik,
+         f[2] AS company_name, f[3] AS form_type, date_filed, f[5] AS filename,
+         CAST(year(date_filed) AS INTEGER) AS year, CAST(quarter(date_filed) AS INTEGER) AS quarter
+  FROM idx_dated WHERE len(f) = 5 AND date_filed IS NOT NULL
+),
+idx AS (SELECT cik, company_name, form_type, date_filed, filename, year, quarter FROM idx_parsed),
+idx_keyed AS (
+  SELECT cik, min(company_name) AS company_name, form_type, date_filed, filename, min(year) AS year, min(quarter) AS quarter
+  FROM idx GROUP BY cik, form_type, date_filed, filename
+)"""
+
+SQL_FILINGS = r"""queue AS (
+  SELECT c.ticker, i.cik, i.form_type, i.date_filed, i.year, i.quarter, i.filename,
+         'https://www.sec.gov/Archives/' || i.filename AS full_url
+  FROM idx_keyed i JOIN dim_cik c ON i.cik = c.cik
+  WHERE i.form_type IN ('10-K', '10-Q')
+),
+good_text AS (
+  SELECT filename, fetch_id, body FROM filing_docs
+  WHERE http_status = 200 AND body IS NOT NULL AND length(body) > 0
+  QUALIFY row_number() OVER (PARTITION BY filename ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+records AS (
+  SELECT q.ticker, q.cik, replace(string_split(q.filename, '/')[-1], '.txt', '') AS accession, q.form_type,
+         q.date_filed AS filing_date, t.body AS content, TIMESTAMP '2025-01-02 00:00:00' AS downloaded_at,
+         t.fetch_id
+  FROM queue q JOIN good_text t ON q.filename = t.filename
+),
+stored_filings AS (
+  SELECT ticker, cik, accession, form_type, filing_date, content, downloaded_at FROM records
+  QUALIFY row_number() OVER (PARTITION BY ticker, accession ORDER BY form_type, filing_date, cik, fetch_id) = 1
+)"""
+
+
+def reference_sql(*ctes: str, body: str) -> str:
+    """Join shared CTEs and a query body (which may add CTEs with a leading comma)."""
+    return "WITH " + ",\n".join(ctes) + "\n" + body.strip() + "\n"

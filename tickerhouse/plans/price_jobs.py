@@ -16,9 +16,12 @@ from tickerhouse.operators import quality as Q
 from tickerhouse.operators.checks import Rule
 from tickerhouse.plans.common import (
     DEFAULT_AS_OF,
+    SQL_NORM,
+    SQL_UNIVERSE,
     landed,
     normalized_bars,
     price_points,
+    reference_sql,
     report_checks,
     universe,
 )
@@ -255,3 +258,359 @@ def price_fetch_live(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, conc
     path = wh.path("fetched_bars")
     fetched.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) of the jobs above; tests compare each job with it.
+_QUALITY_BODY = """
+, q_base AS (SELECT ticker, date, close FROM {points})
+, q_prof AS (
+  SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS n,
+         count(*) FILTER (WHERE close <= 1e-5) AS num_zero_close, stddev_samp(close) AS sd,
+         count(DISTINCT date) AS u
+  FROM q_base GROUP BY ticker
+)
+, q_seq AS (
+  SELECT ticker, date, lead(date) OVER (PARTITION BY ticker ORDER BY date, close) AS next_date
+  FROM (SELECT DISTINCT ticker, date, close FROM q_base)
+)
+, q_gaps AS (
+  SELECT ticker, max(datediff('day', date, next_date) - 1) AS largest,
+         count(*) FILTER (WHERE datediff('day', date, next_date) - 1 > 3) AS gt3,
+         count(*) FILTER (WHERE datediff('day', date, next_date) - 1 > 5) AS gt5
+  FROM q_seq WHERE next_date IS NOT NULL GROUP BY ticker
+)
+, {name} AS (
+  SELECT p.ticker, p.first_date, p.last_date,
+         CAST(datediff('day', p.first_date, p.last_date) + 1 AS INTEGER) AS data_duration_days,
+         CAST(p.n AS BIGINT) AS num_data_points,
+         ((2000 * p.n + datediff('day', p.first_date, p.last_date) + 1)
+            // (2 * (datediff('day', p.first_date, p.last_date) + 1))) / 1000.0 AS completeness_ratio,
+         CAST(g.largest AS INTEGER) AS largest_gap_days,
+         CAST(g.gt3 AS BIGINT) AS num_gaps_gt_3_days, CAST(g.gt5 AS BIGINT) AS num_gaps_gt_5_days,
+         round(p.sd, 5) AS std_close, CAST(p.num_zero_close AS BIGINT) AS num_zero_close,
+         ((2000 * p.u + datediff('day', p.first_date, p.last_date) + 1)
+            // (2 * (datediff('day', p.first_date, p.last_date) + 1))) / 1000.0 AS weekday_coverage,
+         p.last_date >= CAST(DATE '{as_of}' - INTERVAL 1 DAY AS DATE) AS has_recent_data,
+         CAST(p.n - p.u AS BIGINT) AS num_duplicate_dates
+  FROM q_prof p LEFT JOIN q_gaps g ON p.ticker = g.ticker
+)
+"""
+
+
+def quality_sql_ctes(points: str = "points", as_of: str = "2025-01-02", name: str = "quality") -> str:
+    """CTEs computing the quality report of ``points`` as ``name`` (SQL text)."""
+    return _QUALITY_BODY.format(points=points, as_of=as_of, name=name)
+
+
+_ANSWERS = """
+, answers AS (
+  SELECT n.ticker, n.date, n.open, n.high, n.low, n.close, n.volume
+  FROM norm n JOIN universe u ON n.ticker = u.symbol
+  WHERE n.fetched_at < TIMESTAMP '2025-01-02 00:00:00' AND n.date <= DATE '2025-01-01'
+  QUALIFY row_number() OVER (PARTITION BY n.ticker, n.date ORDER BY n.fetched_at DESC, n.fetch_id DESC) = 1
+)
+"""
+
+TICKER_DATA_QUALITY_SQL = reference_sql(SQL_NORM, body=quality_sql_ctes() + "SELECT * FROM quality")
+
+PRICE_PROFILE_SQL = reference_sql(
+    SQL_NORM,
+    body="""
+SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS num_data_points,
+       count(*) FILTER (WHERE close <= 1e-5) AS num_zero_close, stddev_samp(close) AS std_close,
+       count(*) - count(DISTINCT date) AS num_duplicate_dates
+FROM points GROUP BY ticker
+""",
+)
+
+CALENDAR_GAPS_SQL = reference_sql(
+    SQL_NORM,
+    body="""
+, s AS (
+  SELECT ticker, date, close, lead(date) OVER (PARTITION BY ticker ORDER BY date, close) AS next_date
+  FROM (SELECT DISTINCT ticker, date, close FROM points)
+)
+SELECT ticker, date, close, next_date, CAST(datediff('day', date, next_date) - 1 AS INTEGER) AS gap_days
+FROM s WHERE next_date IS NOT NULL
+""",
+)
+
+GAP_STATS_SQL = reference_sql(
+    SQL_NORM,
+    body="""
+, s AS (
+  SELECT ticker, date, lead(date) OVER (PARTITION BY ticker ORDER BY date, close) AS next_date
+  FROM (SELECT DISTINCT ticker, date, close FROM points)
+)
+SELECT ticker, CAST(max(datediff('day', date, next_date) - 1) AS INTEGER) AS largest_gap_days,
+       count(*) FILTER (WHERE datediff('day', date, next_date) - 1 > 3) AS num_gaps_gt_3_days,
+       count(*) FILTER (WHERE datediff('day', date, next_date) - 1 > 5) AS num_gaps_gt_5_days
+FROM s WHERE next_date IS NOT NULL GROUP BY ticker
+""",
+)
+
+DAY_COVERAGE_SQL = reference_sql(
+    SQL_NORM,
+    body="""
+SELECT ticker, count(DISTINCT date) AS num_unique_days,
+       count(*) FILTER (WHERE isodow(date) <= 5) AS num_weekdays
+FROM (SELECT DISTINCT ticker, date, close FROM points) GROUP BY ticker
+""",
+)
+
+STALE_TICKERS_SQL = reference_sql(
+    SQL_NORM,
+    body=quality_sql_ctes()
+    + """
+SELECT ticker, NOT has_recent_data AS stale, coalesce(num_gaps_gt_5_days, 0) > 0 AS gappy,
+       num_duplicate_dates > 0 AS duplicated, largest_gap_days, last_date
+FROM quality
+WHERE NOT has_recent_data OR coalesce(num_gaps_gt_5_days, 0) > 0 OR num_duplicate_dates > 0
+""",
+)
+
+QUALITY_BY_LISTING_SQL = reference_sql(
+    SQL_NORM,
+    body=quality_sql_ctes()
+    + """
+, listed AS (SELECT DISTINCT listing, symbol FROM symbol_listing WHERE symbol IS NOT NULL)
+SELECT l.listing, count(*) AS tickers, count(*) FILTER (WHERE q.has_recent_data) AS recent,
+       count(*) FILTER (WHERE q.num_duplicate_dates > 0) AS with_duplicates,
+       avg(q.completeness_ratio) AS avg_completeness, max(q.largest_gap_days) AS max_gap
+FROM quality q LEFT JOIN listed l ON q.ticker = l.symbol
+GROUP BY l.listing
+""",
+)
+
+QUALITY_REPORT_CHANGES_SQL = reference_sql(
+    SQL_NORM,
+    body="""
+, points_before AS (
+  SELECT ticker, date, close FROM norm WHERE close IS NOT NULL AND fetched_at < TIMESTAMP '2024-12-02 00:00:00'
+)
+"""
+    + quality_sql_ctes("points_before", "2024-12-02", "qa").replace("q_", "qa_")
+    + quality_sql_ctes("points", "2025-01-02", "qb").replace("q_", "qb_")
+    + """
+SELECT coalesce(a.ticker, b.ticker) AS ticker,
+       CASE WHEN a.ticker IS NULL THEN 'new' WHEN b.ticker IS NULL THEN 'gone' ELSE 'changed' END AS change,
+       a.has_recent_data AS recent_before, b.has_recent_data AS recent_after,
+       a.num_duplicate_dates AS duplicates_before, b.num_duplicate_dates AS duplicates_after
+FROM qa a FULL JOIN qb b ON a.ticker = b.ticker
+WHERE a.ticker IS NULL OR b.ticker IS NULL
+   OR a.has_recent_data <> b.has_recent_data
+   OR coalesce(a.num_gaps_gt_5_days, 0) <> coalesce(b.num_gaps_gt_5_days, 0)
+   OR a.num_duplicate_dates <> b.num_duplicate_dates
+""",
+)
+
+PRICE_BAR_NORMALIZE_SQL = reference_sql(
+    SQL_NORM, body="SELECT ticker, date, open, high, low, close, volume FROM norm"
+)
+
+PRICE_WATERMARKS_SQL = reference_sql(
+    SQL_NORM,
+    body="""
+SELECT ticker, max(date) AS max_date FROM norm
+WHERE fetched_at < TIMESTAMP '2024-11-01 00:00:00' GROUP BY ticker
+""",
+)
+
+PRICE_FETCH_PLAN_SQL = reference_sql(
+    SQL_NORM,
+    SQL_UNIVERSE,
+    body="""
+, wm AS (SELECT ticker, max(date) AS m FROM norm WHERE fetched_at < TIMESTAMP '2025-01-02 00:00:00' GROUP BY ticker)
+SELECT u.symbol AS ticker,
+       CASE WHEN wm.m IS NULL THEN 'full' WHEN wm.m < DATE '2025-01-01' THEN 'incremental' ELSE 'up_to_date' END AS action,
+       CASE WHEN wm.m < DATE '2025-01-01' THEN CAST(wm.m + INTERVAL 1 DAY AS DATE) END AS range_start,
+       CASE WHEN wm.m IS NULL OR wm.m < DATE '2025-01-01' THEN DATE '2025-01-01' END AS range_end
+FROM universe u LEFT JOIN wm ON u.symbol = wm.ticker
+""",
+)
+
+PRICE_BARS_FETCH_SQL = reference_sql(SQL_NORM, SQL_UNIVERSE, body=_ANSWERS + "SELECT * FROM answers")
+
+PRICE_LOAD_INCREMENTAL_SQL = PRICE_BARS_FETCH_SQL
+
+PRICE_LOAD_SUMMARY_SQL = reference_sql(
+    SQL_NORM,
+    SQL_UNIVERSE,
+    body=_ANSWERS
+    + """
+, per AS (SELECT ticker, count(*) AS inserted, min(date) AS first_date, max(date) AS last_date FROM answers GROUP BY ticker)
+SELECT u.symbol AS ticker, coalesce(per.inserted, 0) AS inserted, per.first_date, per.last_date,
+       coalesce(per.inserted, 0) = 0 AS skipped
+FROM universe u LEFT JOIN per ON u.symbol = per.ticker
+""",
+)
+
+PRICE_LOAD_TOTALS_SQL = reference_sql(
+    SQL_NORM,
+    SQL_UNIVERSE,
+    body=_ANSWERS
+    + """
+, per AS (SELECT ticker, count(*) AS inserted FROM answers GROUP BY ticker)
+, s AS (SELECT u.symbol AS ticker, coalesce(per.inserted, 0) AS inserted FROM universe u LEFT JOIN per ON u.symbol = per.ticker)
+SELECT count(*) AS tickers, CAST(sum(inserted) AS BIGINT) AS total_inserted,
+       count(*) FILTER (WHERE inserted = 0) AS skipped_count,
+       coalesce((SELECT list(ticker ORDER BY ticker) FROM (SELECT ticker FROM s WHERE inserted = 0 ORDER BY ticker LIMIT 10)),
+                CAST([] AS VARCHAR[])) AS first_skipped
+FROM s
+""",
+)
+
+MARKET_DATA_REFRESH_SQL = reference_sql(
+    SQL_NORM,
+    SQL_UNIVERSE,
+    body=_ANSWERS
+    + ", stored_points AS (SELECT ticker, date, close FROM answers WHERE close IS NOT NULL)\n"
+    + quality_sql_ctes("stored_points")
+    + "SELECT * FROM quality",
+)
+
+PRICE_BAR_REJECTS_SQL = """
+WITH b AS (SELECT *, CAST(bar_time AS DATE) AS date FROM price_bars)
+SELECT ticker, date, fetch_id, reasons FROM (
+  SELECT ticker, date, fetch_id,
+         list_filter([
+           CASE WHEN close IS NULL OR lower(CAST(close AS VARCHAR)) IN ('nan', '-nan') THEN 'null_close' END,
+           CASE WHEN close IS NOT NULL AND NOT lower(CAST(close AS VARCHAR)) IN ('nan', '-nan') AND close <= 0 THEN 'nonpositive_close' END,
+           CASE WHEN lower(CAST(open AS VARCHAR)) IN ('nan', '-nan') OR lower(CAST(high AS VARCHAR)) IN ('nan', '-nan') OR lower(CAST(low AS VARCHAR)) IN ('nan', '-nan') THEN 'nan_price' END,
+           CASE WHEN isodow(date) >= 6 THEN 'weekend' END,
+           CASE WHEN NOT lower(CAST(high AS VARCHAR)) IN ('nan', '-nan') AND NOT lower(CAST(low AS VARCHAR)) IN ('nan', '-nan') AND high < low THEN 'high_below_low' END,
+           CASE WHEN volume IS NULL THEN 'null_volume' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM b
+) WHERE len(reasons) > 0
+"""
+
+CONFLICTING_PRICE_DATES_SQL = reference_sql(
+    SQL_NORM,
+    body="""
+SELECT ticker, date, count(DISTINCT close) AS versions, min(close) AS min_close, max(close) AS max_close,
+       count(*) AS rows
+FROM points GROUP BY ticker, date HAVING count(DISTINCT close) > 1
+""",
+)
+
+PRICE_HISTORY_HOLES_SQL = reference_sql(
+    SQL_NORM,
+    body="""
+, d AS (SELECT DISTINCT ticker, date FROM points)
+, span AS (SELECT ticker, min(date) AS lo, max(date) AS hi FROM d GROUP BY ticker)
+, cal AS (
+  SELECT s.ticker, CAST(g.day AS DATE) AS day
+  FROM span s, LATERAL generate_series(s.lo, s.hi, INTERVAL 1 DAY) AS g(day)
+)
+, holes AS (
+  SELECT c.ticker, c.day FROM cal c LEFT JOIN d ON c.ticker = d.ticker AND c.day = d.date
+  WHERE d.date IS NULL AND isodow(c.day) <= 5
+)
+, present_before AS (
+  SELECT h.ticker, h.day, (SELECT max(date) FROM d WHERE d.ticker = h.ticker AND d.date < h.day) AS run_id
+  FROM holes h
+)
+SELECT ticker, min(day) AS hole_start, max(day) AS hole_end, CAST(count(*) AS INTEGER) AS weekdays
+FROM present_before GROUP BY ticker, run_id
+""",
+)
+
+LATE_BARS_SQL = reference_sql(
+    SQL_NORM,
+    body="""
+, inc AS (
+  SELECT n.ticker, n.date, min(n.fetched_at) AS first_seen
+  FROM norm n JOIN price_fetches f ON n.fetch_id = f.fetch_id
+  WHERE f.range_start IS NOT NULL GROUP BY n.ticker, n.date
+)
+, delays AS (
+  SELECT ticker, date, first_seen,
+         (SELECT CAST(count(*) AS INTEGER) FROM generate_series(date + INTERVAL 1 DAY, CAST(first_seen AS DATE), INTERVAL 1 DAY) g(d)
+          WHERE isodow(g.d) <= 5) AS delay_weekdays
+  FROM inc
+)
+SELECT * FROM delays WHERE delay_weekdays > 1
+""",
+)
+
+SPLIT_RESTATEMENTS_SQL = """
+WITH b AS (
+  SELECT ticker, CAST(bar_time AS DATE) AS date, close, fetch_id, fetched_at FROM price_bars
+  WHERE close IS NOT NULL AND NOT lower(CAST(close AS VARCHAR)) IN ('nan', '-nan') AND close > 0
+),
+firsts AS (
+  SELECT ticker, date, close FROM b
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at, fetch_id DESC) = 1
+),
+lasts AS (
+  SELECT ticker, date, close FROM b
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+r AS (
+  SELECT f.ticker, f.date, f.close / l.close AS ratio FROM firsts f JOIN lasts l ON f.ticker = l.ticker AND f.date = l.date
+),
+out AS (SELECT * FROM r WHERE ratio < 0.99 OR ratio > 1.01),
+ranked AS (
+  SELECT ticker, date, ratio, row_number() OVER (PARTITION BY ticker ORDER BY ratio) AS k,
+         count(*) OVER (PARTITION BY ticker) AS m
+  FROM out
+)
+SELECT ticker, max(m) AS restated_dates, max(ratio) FILTER (WHERE k = (m + 1) // 2) AS median_ratio,
+       max(date) AS last_restated_date
+FROM ranked GROUP BY ticker HAVING max(m) >= 20
+"""
+
+PRICE_BARS_OUTSIDE_REQUEST_SQL = reference_sql(
+    SQL_NORM,
+    body="""
+SELECT n.fetch_id, n.ticker, n.date, f.range_start, f.range_end, n.close
+FROM norm n JOIN price_fetches f ON n.fetch_id = f.fetch_id
+WHERE n.date > f.range_end OR (f.range_start IS NOT NULL AND n.date < f.range_start)
+""",
+)
+
+PRICE_FETCH_FAILURES_SQL = """
+WITH last_fail AS (
+  SELECT ticker, fetched_at, status, message FROM price_fetches WHERE status <> 'ok'
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+counts AS (
+  SELECT ticker, count(*) AS requests, count(*) FILTER (WHERE status = 'ok') AS ok,
+         count(*) FILTER (WHERE status = 'empty') AS empty, count(*) FILTER (WHERE status = 'error') AS errors,
+         count(*) FILTER (WHERE status = 'missing_columns') AS missing_columns
+  FROM price_fetches GROUP BY ticker
+)
+SELECT c.*, l.fetched_at AS last_failure_at, l.status AS last_failure_status, l.message AS last_failure_message
+FROM counts c LEFT JOIN last_fail l ON c.ticker = l.ticker
+"""
+
+UNLISTED_PRICE_TICKERS_SQL = reference_sql(
+    SQL_UNIVERSE,
+    body="""
+SELECT ticker, count(*) AS bars, max(CAST(bar_time AS DATE)) AS last_date
+FROM price_bars WHERE ticker NOT IN (SELECT symbol FROM universe) GROUP BY ticker
+""",
+)
+
+PRICE_BARS_MERGE_LATEST_SQL = reference_sql(
+    SQL_NORM,
+    body="""
+SELECT ticker, date, open, high, low, close, volume, fetch_id FROM norm
+QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, fetch_id DESC) = 1
+""",
+)
+
+PRICE_BARS_STREAM_STORE_SQL = reference_sql(
+    SQL_NORM,
+    body="""
+SELECT ticker, date, open, high, low, close, volume FROM norm
+QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at, fetch_id) = 1
+""",
+)
+
+FETCH_STATUS_BY_HOUR_SQL = """
+SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMP) AS hour_start, status, count(*) AS requests,
+       count(DISTINCT ticker) AS tickers
+FROM price_fetches GROUP BY 1, 2
+"""
