@@ -10,7 +10,7 @@ from tickerhouse.plans import filing_jobs, index_jobs, price_jobs, reference_job
 
 
 def _gather(module, names: dict[str, str]) -> dict[str, str]:
-    return {query: getattr(module, constant) for query, constant in names.items() if hasattr(module, constant)}
+    return {query: getattr(module, constant) for query, constant in names.items()}
 
 
 ORACLE_SQL: dict[str, str] = {

@@ -12,14 +12,21 @@ from tickerhouse.operators.quality import ticker_data_quality
 from tickerhouse.plans.common import (
     DEFAULT_AS_OF,
     DEFAULT_DOWNLOADED_AT,
+    SQL_DIM_CIK,
+    SQL_FILINGS,
+    SQL_INDEX,
+    SQL_NORM,
     dim_cik_rows,
     index_rows,
     landed,
     log,
+    reference_sql,
     report_checks,
 )
 from tickerhouse.plans.filings import load_filing_texts, rebuild_queue
 from tickerhouse.plans.index import load_filing_index
+from tickerhouse.plans.index_jobs import INDEX_LOAD_SQL_CTES
+from tickerhouse.plans.price_jobs import quality_sql_ctes
 from tickerhouse.plans.prices import landed_answers
 from tickerhouse.plans.reference import load_companies
 from tickerhouse.sinks.tables import append_counted
@@ -139,3 +146,160 @@ def filing_fetch_live(spark: SparkSession, folder: str, concurrency: int = 8) ->
     path = wh.path("filing_documents")
     docs.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) of the jobs above; tests compare each job with it.
+_FILING_CTES = (SQL_INDEX, SQL_DIM_CIK, SQL_FILINGS)
+
+FILING_DOWNLOAD_QUEUE_SQL = reference_sql(*_FILING_CTES, body="SELECT * FROM queue")
+
+FILING_DOCUMENTS_FETCH_SQL = reference_sql(
+    *_FILING_CTES,
+    body="""
+SELECT u.full_url, u.filename, t.body AS text
+FROM (SELECT DISTINCT full_url, filename FROM queue) u LEFT JOIN good_text t ON u.filename = t.filename
+""",
+)
+
+FILING_RECORDS_BUILD_SQL = reference_sql(
+    *_FILING_CTES,
+    body="SELECT ticker, cik, accession, form_type, filing_date, content, downloaded_at FROM records",
+)
+
+FILING_TEXT_LOAD_SQL = reference_sql(*_FILING_CTES, body="SELECT * FROM stored_filings")
+
+FILING_COVERAGE_SQL = reference_sql(
+    *_FILING_CTES,
+    body="""
+, marked AS (
+  SELECT q.ticker, EXISTS (
+    SELECT 1 FROM stored_filings s
+    WHERE s.ticker = q.ticker AND s.form_type = q.form_type AND s.filing_date = q.date_filed) AS stored
+  FROM queue q
+)
+SELECT ticker, count(*) AS queued, count(*) FILTER (WHERE stored) AS stored,
+       count(*) - count(*) FILTER (WHERE stored) AS missing,
+       CAST(count(*) FILTER (WHERE stored) AS DOUBLE) / count(*) AS coverage
+FROM marked GROUP BY ticker
+""",
+)
+
+FILING_TEXT_SIZES_SQL = reference_sql(
+    *_FILING_CTES,
+    body="""
+SELECT form_type, CAST(year(filing_date) AS INTEGER) AS year, count(*) AS filings,
+       CAST(sum(length(content)) AS BIGINT) AS total_chars, CAST(max(length(content)) AS INTEGER) AS max_chars,
+       CAST(min(length(content)) AS INTEGER) AS min_chars
+FROM stored_filings GROUP BY 1, 2
+""",
+)
+
+LATEST_REPORT_PER_TICKER_SQL = reference_sql(
+    *_FILING_CTES,
+    body="""
+SELECT ticker, form_type, accession, filing_date, CAST(length(content) AS INTEGER) AS content_chars
+FROM stored_filings WHERE form_type IN ('10-K', '10-Q')
+QUALIFY row_number() OVER (PARTITION BY ticker, form_type ORDER BY filing_date DESC, accession DESC) = 1
+""",
+)
+
+FILING_HEADER_MISMATCH_SQL = reference_sql(
+    *_FILING_CTES,
+    body=r"""
+, h AS (
+  SELECT accession, form_type,
+         CASE WHEN contains(content, 'ACCESSION NUMBER:')
+              THEN trim(regexp_extract(content, 'ACCESSION NUMBER:([^\n]*)', 1), E' \t') END AS header_accession,
+         CASE WHEN contains(content, 'CONFORMED SUBMISSION TYPE:')
+              THEN trim(regexp_extract(content, 'CONFORMED SUBMISSION TYPE:([^\n]*)', 1), E' \t') END AS header_form
+  FROM (SELECT DISTINCT accession, form_type, content FROM records)
+)
+SELECT * FROM h
+WHERE header_accession IS NULL OR header_form IS NULL OR header_accession <> accession OR header_form <> form_type
+""",
+)
+
+QUEUE_ACCESSION_CONFLICTS_SQL = reference_sql(
+    *_FILING_CTES,
+    body="""
+SELECT accession, count(*) AS records, list_sort(list(DISTINCT ticker)) AS tickers
+FROM records GROUP BY accession HAVING count(*) > 1
+""",
+)
+
+FILING_FETCH_FAILURES_SQL = reference_sql(
+    *_FILING_CTES,
+    body="""
+, names AS (SELECT DISTINCT filename FROM queue WHERE filename NOT IN (SELECT filename FROM good_text))
+, last_try AS (
+  SELECT filename, http_status, fetched_at FROM filing_docs
+  QUALIFY row_number() OVER (PARTITION BY filename ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT n.filename, (SELECT count(*) FROM filing_docs d WHERE d.filename = n.filename) AS attempts,
+       l.http_status AS last_status, l.fetched_at AS last_attempt_at
+FROM names n LEFT JOIN last_try l ON n.filename = l.filename
+""",
+)
+
+FILINGS_REFRESH_SQL = reference_sql(
+    SQL_INDEX,
+    SQL_DIM_CIK,
+    body=INDEX_LOAD_SQL_CTES
+    + ", "
+    + SQL_FILINGS.replace("FROM idx_keyed i JOIN dim_cik", "FROM loaded i JOIN dim_cik")
+    + "\nSELECT * FROM stored_filings",
+)
+
+FILING_DOCS_STREAM_STORE_SQL = reference_sql(
+    *_FILING_CTES,
+    body="""
+SELECT q.ticker, q.cik, replace(string_split(q.filename, '/')[-1], '.txt', '') AS accession, q.form_type,
+       q.date_filed AS filing_date, d.body AS content, d.fetched_at AS downloaded_at
+FROM queue q JOIN filing_docs d ON q.filename = d.filename
+WHERE d.http_status = 200 AND d.body IS NOT NULL AND length(d.body) > 0
+QUALIFY row_number() OVER (PARTITION BY q.ticker, accession ORDER BY d.fetched_at, d.fetch_id) = 1
+""",
+)
+
+DATA_CHECKS_SQL = reference_sql(
+    SQL_NORM,
+    SQL_INDEX,
+    SQL_DIM_CIK,
+    SQL_FILINGS,
+    body=quality_sql_ctes()
+    + """
+, flat AS (
+  SELECT ticker, CASE WHEN cik_str IS NULL THEN NULL WHEN length(CAST(cik_str AS VARCHAR)) < 10
+                      THEN lpad(CAST(cik_str AS VARCHAR), 10, '0') ELSE CAST(cik_str AS VARCHAR) END AS cik
+  FROM company_entries
+)
+, raw_filing AS (SELECT * FROM records)
+, checks AS (
+  SELECT 'raw_price' AS "table", 'ticker' AS columns, 'not_null' AS "check", count(*) FILTER (WHERE ticker IS NULL) AS failures FROM norm
+  UNION ALL SELECT 'raw_price', 'date', 'not_null', count(*) FILTER (WHERE date IS NULL) FROM norm
+  UNION ALL SELECT 'raw_price', 'close', 'not_null', count(*) FILTER (WHERE close IS NULL) FROM norm
+  UNION ALL SELECT 'raw_filing_index', 'cik', 'not_null', count(*) FILTER (WHERE cik IS NULL) FROM idx
+  UNION ALL SELECT 'raw_filing_index', 'form_type', 'not_null', count(*) FILTER (WHERE form_type IS NULL) FROM idx
+  UNION ALL SELECT 'raw_filing_index', 'date_filed', 'not_null', count(*) FILTER (WHERE date_filed IS NULL) FROM idx
+  UNION ALL SELECT 'raw_filing_index', 'filename', 'not_null', count(*) FILTER (WHERE filename IS NULL) FROM idx
+  UNION ALL SELECT 'raw_filing', 'ticker', 'not_null', count(*) FILTER (WHERE ticker IS NULL) FROM raw_filing
+  UNION ALL SELECT 'raw_filing', 'cik', 'not_null', count(*) FILTER (WHERE cik IS NULL) FROM raw_filing
+  UNION ALL SELECT 'raw_filing', 'accession', 'not_null', count(*) FILTER (WHERE accession IS NULL) FROM raw_filing
+  UNION ALL SELECT 'dim_cik', 'ticker', 'not_null', count(*) FILTER (WHERE ticker IS NULL) FROM flat
+  UNION ALL SELECT 'dim_cik', 'cik', 'not_null', count(*) FILTER (WHERE cik IS NULL) FROM flat
+  UNION ALL SELECT 'fct_ticker_data_quality', 'ticker', 'not_null', count(*) FILTER (WHERE ticker IS NULL) FROM quality
+  UNION ALL SELECT 'raw_filing', 'accession', 'unique', count(*) FROM (
+    SELECT accession FROM raw_filing WHERE accession IS NOT NULL GROUP BY accession HAVING count(*) > 1)
+  UNION ALL SELECT 'fct_ticker_data_quality', 'ticker', 'unique', count(*) FROM (
+    SELECT ticker FROM quality WHERE ticker IS NOT NULL GROUP BY ticker HAVING count(*) > 1)
+  UNION ALL SELECT 'raw_price', 'ticker,date', 'key', count(*) FROM (
+    SELECT ticker, date FROM norm WHERE ticker IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1)
+  UNION ALL SELECT 'raw_filing_index', 'cik,form_type,date_filed,filename', 'key', count(*) FROM (
+    SELECT cik, form_type, date_filed, filename FROM idx GROUP BY 1, 2, 3, 4 HAVING count(*) > 1)
+  UNION ALL SELECT 'raw_filing', 'ticker,accession', 'key', count(*) FROM (
+    SELECT ticker, accession FROM raw_filing WHERE ticker IS NOT NULL AND accession IS NOT NULL
+    GROUP BY 1, 2 HAVING count(*) > 1)
+)
+SELECT "table", columns, "check", CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM checks
+""",
+)
