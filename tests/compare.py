@@ -51,7 +51,7 @@ def rows_of(frame: pd.DataFrame, columns) -> Counter:
 
 
 def spark_rows(df) -> pd.DataFrame:
-    return pd.DataFrame([r.asDict(recursive=True) for r in df.collect()], columns=df.columns)
+    return pd.DataFrame([r.asDict(recursive=True) for r in df.collect()], columns=df.columns, dtype=object)
 
 
 def differences(spark_df, duck_sql: str, con: duckdb.DuckDBPyConnection, show: int = 5) -> str | None:

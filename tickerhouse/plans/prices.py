@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tickerhouse import schemas
 from tickerhouse.functions import as_date
 from tickerhouse.operators import prices as P
-from tickerhouse.sinks.tables import append_new, ensure_table
+from tickerhouse.operators.keyed import new_rows
+from tickerhouse.sinks.tables import append_new, append_rows, ensure_table
 from tickerhouse.sources.providers import fetch_price_bars_live
 from tickerhouse.warehouse import Warehouse
 
@@ -45,12 +46,17 @@ def load_prices(
     answers: DataFrame | None = None,
     vendor=None,
     concurrency: int = 8,
-) -> PriceLoad:
+    report: bool = True,
+) -> PriceLoad | None:
     """Run the daily price load for ``as_of`` into ``wh``'s ``raw_price``.
 
     The vendor is either ``answers``, landed bars with ``fetch_id`` and
     ``fetched_at`` (see :func:`landed_answers`), or ``vendor``, a callable
     ``(ticker, start, end) -> pandas.DataFrame`` run inside tasks.
+
+    With ``report=False`` the new rows are appended in one job straight from
+    the anti join, without keeping them for the per-ticker report, and
+    nothing is returned.
     """
     ensure_table(wh, "raw_price")
     stored = wh.read("raw_price")
@@ -63,21 +69,22 @@ def load_prices(
         bars = P.normalize_price_bars(fetched.where(F.col("status") == "ok"))
     else:
         raise ValueError("a price load needs landed answers or a vendor callable")
-    inserted, count = append_new(wh, "raw_price", bars, schemas.RAW_PRICE_KEY, first=list(P.PRICE_COLUMNS) + ["volume"])
+    if not report:
+        append_rows(wh, "raw_price", new_rows(bars, stored, schemas.RAW_PRICE_KEY), sort_by=schemas.RAW_PRICE_KEY)
+        return None
+    inserted, count = append_new(wh, "raw_price", bars, schemas.RAW_PRICE_KEY)
     summary = P.price_load_summary(tickers, inserted)
     return PriceLoad(inserted, count, summary, P.price_load_totals(summary))
 
 
-def replay_price_loads(wh: Warehouse, dim_ticker: DataFrame, price_bars: DataFrame, run_days) -> list[int]:
+def replay_price_loads(wh: Warehouse, dim_ticker: DataFrame, price_bars: DataFrame, run_days) -> None:
     """Run the daily load once per run day, in order, each over the table the previous run left.
 
     Each run sees only the answers that had arrived before its day.
     """
     answers = landed_answers(price_bars)
-    counts = []
     for day in run_days:
-        counts.append(load_prices(wh, dim_ticker, day, answers=answers).count)
-    return counts
+        load_prices(wh, dim_ticker, day, answers=answers, report=False)
 
 
 def weekdays_in(start, end) -> list[dt.date]:
