@@ -46,7 +46,7 @@ def unmapped_symbols(universe: DataFrame, dim_cik: DataFrame) -> DataFrame:
     where the company file writes ``ABC-B``).
     """
     companies = dim_cik.select(normalize_ticker(F.col("ticker")).alias("norm")).where(F.col("norm").isNotNull()).distinct()
-    u = universe.select("symbol", normalize_ticker(F.col("symbol")).alias("norm"))
+    u = universe.where(F.col("symbol").isNotNull()).select("symbol", normalize_ticker(F.col("symbol")).alias("norm"))
     unmatched = u.join(companies, "norm", "left_anti")
     hinted = companies.select(F.col("norm").alias("hint_norm"), F.lit(True).alias("class_hint"))
     return (
