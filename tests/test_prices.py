@@ -14,7 +14,13 @@ from tickerhouse.functions import previous_weekday
 from tickerhouse.operators import prices as P
 from tickerhouse.operators.keyed import new_rows
 from tickerhouse.plans.common import landed
-from tickerhouse.plans.prices import landed_answers, load_prices, replay_price_loads, weekdays_in
+from tickerhouse.plans.prices import (
+    landed_answers,
+    load_prices,
+    replay_price_loads,
+    replay_price_loads_in_one_pass,
+    weekdays_in,
+)
 from tickerhouse.plans.reference import build_universe
 from tickerhouse.sinks.tables import append_counted, append_new
 from tickerhouse.warehouse import new_warehouse
@@ -121,6 +127,16 @@ def test_replay_never_restates_and_sees_only_arrived_bars(spark, sf001, warehous
     assert stored.subtract(delivered.select(*stored.columns)).count() == 0
 
 
+def test_one_pass_replay_equals_running_every_day(spark, sf001):
+    listing, bars = landed(spark, sf001).symbol_listing, landed(spark, sf001).price_bars
+    loop, one = new_warehouse(spark, "loop"), new_warehouse(spark, "one")
+    for wh in (loop, one):
+        build_universe(wh, listing)
+    replay_price_loads(loop, loop.read("dim_ticker"), bars, weekdays_in("2024-11-25", "2024-12-13"))
+    replay_price_loads_in_one_pass(one, one.read("dim_ticker"), bars, "2024-11-25", "2024-12-13")
+    assert rows(loop.read("raw_price")) == rows(one.read("raw_price"))
+
+
 def test_merge_latest_in_batches_equals_one_batch(spark, sf001):
     answers = landed_answers(landed(spark, sf001).price_bars)
     cut = F.lit(dt.datetime(2024, 11, 15))

@@ -25,7 +25,7 @@ from tickerhouse.plans.common import (
     report_checks,
     universe,
 )
-from tickerhouse.plans.prices import landed_answers, load_prices, replay_price_loads, weekdays_in
+from tickerhouse.plans.prices import landed_answers, load_prices, replay_price_loads_in_one_pass
 from tickerhouse.plans.reference import build_universe
 from tickerhouse.sinks.tables import replace_table
 from tickerhouse.sources.providers import LandedBarVendor, fetch_price_bars_live
@@ -142,10 +142,14 @@ def price_load_totals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 
 
 def price_daily_replay(spark: SparkSession, folder: str, end=DEFAULT_AS_OF) -> DataFrame:
-    """raw_price after the daily load of every weekday from 2024-09-02 through ``end``."""
+    """raw_price after the daily load of every weekday from 2024-09-02 through ``end``.
+
+    The stored rows are worked out in one pass and appended run day by run
+    day (see :func:`tickerhouse.plans.prices.replayed_price_rows`).
+    """
     wh = new_warehouse(spark, "price-replay")
     build_universe(wh, landed(spark, folder).symbol_listing)
-    replay_price_loads(wh, wh.read("dim_ticker"), landed(spark, folder).price_bars, weekdays_in(REPLAY_START, end))
+    replay_price_loads_in_one_pass(wh, wh.read("dim_ticker"), landed(spark, folder).price_bars, REPLAY_START, end)
     return wh.read("raw_price")
 
 

@@ -12,14 +12,15 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerhouse import schemas
 from tickerhouse.functions import as_date
 from tickerhouse.operators import prices as P
-from tickerhouse.operators.keyed import new_rows
+from tickerhouse.operators.keyed import new_rows, one_per_key
 from tickerhouse.sinks.tables import append_new, append_rows, ensure_table
+from tickerhouse.warehouse import ensure_checkpoint_dir
 from tickerhouse.sources.providers import fetch_price_bars_live
 from tickerhouse.warehouse import Warehouse
 
@@ -96,3 +97,79 @@ def weekdays_in(start, end) -> list[dt.date]:
             out.append(day)
         day += dt.timedelta(days=1)
     return out
+
+
+def _weekday_on_or_after(day):
+    """The day itself when Monday to Friday, else the next Monday."""
+    return F.when(F.weekday(day) == 5, F.date_add(day, 2)).when(F.weekday(day) == 6, F.date_add(day, 1)).otherwise(day)
+
+
+def replayed_price_rows(dim_ticker: DataFrame, answers: DataFrame, first_day, last_day) -> DataFrame:
+    """The rows a daily load run on every weekday from ``first_day`` to ``last_day`` stores, in one pass.
+
+    Returns raw_price rows plus ``run_day``, the run that appends each row.
+    It equals running :func:`load_prices` on each run day in order, over the
+    table the previous run left, because the daily rule has a closed form:
+
+    * a (ticker, date) becomes eligible on the first run day that both comes
+      after its earliest arrival and has a cutoff (the weekday before the run)
+      on or after the date;
+    * a run appends exactly its eligible dates that are later than the stored
+      maximum, and that maximum is the latest date eligible on any earlier
+      run day (a date that was not appended lies below one that was);
+    * so a date is stored iff it is later than every date that became
+      eligible on an earlier run day, with the latest bar that had arrived
+      before its run day.
+
+    The work is an aggregate by (ticker, date), one window per ticker over
+    its distinct dates (bounded by the calendar, so a heavy ticker does not
+    grow it), and a join back to the answers on (ticker, date).
+    """
+    first_run = _weekday_on_or_after(F.lit(as_date(first_day)))
+    last_run = F.lit(P.previous_weekday(as_date(last_day) + dt.timedelta(days=1)))
+
+    def run_on_or_after(day):
+        return F.greatest(first_run, _weekday_on_or_after(day))
+
+    bars = answers.join(P.active_tickers(dim_ticker), "ticker", "left_semi")
+    arrivals = bars.groupBy("ticker", "date").agg(F.min("fetched_at").alias("first_at"))
+    visible_from = run_on_or_after(F.date_add(F.to_date("first_at"), 1))
+    within_cutoff_from = run_on_or_after(F.date_add(_weekday_on_or_after(F.col("date")), 1))
+    eligible = arrivals.select(
+        "ticker", "date", F.greatest(visible_from, within_cutoff_from).alias("run_day")
+    ).where(F.col("run_day") <= last_run)
+    earlier = (
+        Window.partitionBy("ticker")
+        .orderBy(F.unix_date("run_day"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    stored_keys = eligible.withColumn("_before", F.max("date").over(earlier)).where(
+        F.col("_before").isNull() | (F.col("date") > F.col("_before"))
+    ).select("ticker", "date", "run_day")
+    seen = bars.join(stored_keys, ["ticker", "date"]).where(F.col("fetched_at") < F.col("run_day").cast("timestamp_ntz"))
+    latest = one_per_key(
+        seen.select(*P.RAW_PRICE_COLUMNS, "run_day", "fetch_id", "fetched_at"),
+        ["ticker", "date"],
+        last=["fetched_at", "fetch_id"],
+    )
+    return latest.select(*P.RAW_PRICE_COLUMNS, "run_day")
+
+
+def replay_price_loads_in_one_pass(
+    wh: Warehouse, dim_ticker: DataFrame, price_bars: DataFrame, first_day, last_day
+) -> list[dt.date]:
+    """Store what the daily loads from ``first_day`` to ``last_day`` store, one keyed append per run day.
+
+    The rows come from :func:`replayed_price_rows`, checkpointed once; each
+    run day's rows are then appended in run-day order with the keyed append.
+    Returns the run days that appended rows (only their distinct days reach
+    the driver).
+    """
+    ensure_table(wh, "raw_price")
+    ensure_checkpoint_dir(wh.spark)
+    rows = replayed_price_rows(dim_ticker, landed_answers(price_bars), first_day, last_day).checkpoint(eager=True)
+    days = sorted(r["run_day"] for r in rows.select("run_day").distinct().collect())
+    for day in days:
+        todays = rows.where(F.col("run_day") == F.lit(day))
+        append_rows(wh, "raw_price", new_rows(todays, wh.read("raw_price"), schemas.RAW_PRICE_KEY), sort_by=schemas.RAW_PRICE_KEY)
+    return days
