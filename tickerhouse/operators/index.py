@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerhouse import schemas
-from tickerhouse.functions import MASTER_INDEX_URL, as_date, quarter_number
+from tickerhouse.functions import MASTER_INDEX_URL, as_date
 from tickerhouse.sources.master_index import HEADER_PATTERN
 
 
@@ -112,11 +111,3 @@ def index_fetch_status(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"),
         F.count_if(F.col("_docs") > 1).alias("refetched"),
     )
-
-
-def empty_index(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.RAW_FILING_INDEX)
-
-
-def quarter_of(year_col: str = "year", quarter_col: str = "quarter"):
-    return quarter_number(F.col(year_col), F.col(quarter_col))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerhouse import schemas
 from tickerhouse.operators.checks import Rule, run_checks
@@ -55,16 +54,3 @@ def load_filing_texts(wh: Warehouse, filing_docs: DataFrame, downloaded_at) -> F
     check = run_checks({"raw_filing": wh.read("raw_filing")}, [Rule("raw_filing", ("accession",), "unique")])
     repeated = check.first()["failures"]
     return FilingLoad(appended, count, int(repeated))
-
-
-def stored_index_rows(wh: Warehouse) -> DataFrame:
-    return wh.read("raw_filing_index")
-
-
-def first_run_queue(index: DataFrame, dim_cik: DataFrame) -> DataFrame:
-    """The queue with nothing stored: every 10-K and 10-Q of a known company."""
-    return filing_download_queue(index, dim_cik, None)
-
-
-def mark_downloaded(df: DataFrame, downloaded_at) -> DataFrame:
-    return df.withColumn("downloaded_at", F.lit(downloaded_at).cast("timestamp_ntz"))
