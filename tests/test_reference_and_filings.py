@@ -135,3 +135,15 @@ def test_company_export_round_trip(spark, sf001):
     assert all(line.startswith('"') or line.startswith(",") for line in lines[1:])
     back = spark.read.options(header=True, escape='"').csv(path)
     assert rows(back) == rows(dim)
+
+
+def test_seed_export_keeps_spaces_and_existing_seed(spark):
+    from tickerhouse.sinks.tables import export_csv
+    from tickerhouse.sources.listings import read_ticker_seed
+
+    wh = new_warehouse(spark, "seed")
+    path = wh.path("seeds/dim_ticker")
+    symbols = spark.createDataFrame([("  AB ",), ("\tCD",), ("NA",)], "symbol string")
+    assert export_csv(symbols, path, keep_existing_column="symbol")
+    assert sorted(r["symbol"] for r in read_ticker_seed(spark, path).collect()) == ["\tCD", "  AB ", "NA"]
+    assert not export_csv(symbols.limit(1), path, keep_existing_column="symbol")

@@ -89,8 +89,9 @@ def export_csv(
     """Write ``df`` as one CSV file with a header into folder ``path``; return whether it wrote.
 
     With ``keep_existing_column``, an existing export that has that column
-    and at least one row is left alone. With ``quote_all``, every non-null
-    field is quoted and inner quotes are doubled; nulls stay empty.
+    and at least one row is left alone. Values are written unchanged (Spark's
+    writer would trim surrounding spaces by default). With ``quote_all``,
+    every non-null field is quoted and inner quotes are doubled; nulls stay empty.
     """
     spark = df.sparkSession
     if keep_existing_column is not None:
@@ -107,6 +108,8 @@ def export_csv(
         .option("quoteAll", quote_all)
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return True
