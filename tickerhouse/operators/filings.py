@@ -59,10 +59,15 @@ def text_winners(filing_docs: DataFrame) -> DataFrame:
     )
 
 
-def attach_text(rows: DataFrame, filing_docs: DataFrame, as_name: str = "text") -> DataFrame:
-    """Add the body of each row's ``fetch_id`` (null when the id is null)."""
+def attach_text(rows: DataFrame, filing_docs: DataFrame, as_name: str = "text", how: str = "left") -> DataFrame:
+    """Add the body of each row's ``fetch_id``.
+
+    With ``how="left"`` a row without a fetch id keeps a null text. With
+    ``how="inner"`` (rows that all have a good fetch) the row side can be the
+    broadcast side, so the bodies are read in place and never shuffled.
+    """
     bodies = filing_docs.select("fetch_id", F.col("body").alias(as_name))
-    return rows.join(bodies, "fetch_id", "left")
+    return rows.join(bodies, "fetch_id", how)
 
 
 def fetch_documents(queue: DataFrame, filing_docs: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ def filing_records(fetched: DataFrame, downloaded_at) -> DataFrame:
 def queued_records(queue: DataFrame, filing_docs: DataFrame, downloaded_at) -> DataFrame:
     """Records for every queue row whose filename has a good fetch; repeats kept."""
     fetched = queue.join(text_winners(filing_docs), "filename", "inner")
-    return filing_records(attach_text(fetched, filing_docs), downloaded_at)
+    return filing_records(attach_text(fetched, filing_docs, how="inner"), downloaded_at)
 
 
 def record_keys(queue: DataFrame, filing_docs: DataFrame) -> DataFrame:
@@ -106,7 +111,7 @@ def record_keys(queue: DataFrame, filing_docs: DataFrame) -> DataFrame:
 
 def records_from_keys(keys: DataFrame, filing_docs: DataFrame, downloaded_at) -> DataFrame:
     """Attach text to record keys and stamp them: raw_filing rows."""
-    return attach_text(keys, filing_docs, as_name="content").select(
+    return attach_text(keys, filing_docs, as_name="content", how="inner").select(
         "ticker",
         "cik",
         "accession",
