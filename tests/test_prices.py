@@ -22,7 +22,7 @@ from tickerhouse.plans.prices import (
     weekdays_in,
 )
 from tickerhouse.plans.reference import build_universe
-from tickerhouse.sinks.tables import append_counted, append_new
+from tickerhouse.sinks.tables import append_counted, append_new, replace_table
 from tickerhouse.warehouse import new_warehouse
 
 D = dt.date
@@ -86,6 +86,51 @@ def test_keyed_append_skips_only_offending_rows(spark, warehouse):
     assert stored == {(D(2024, 1, 1), 1.0), (D(2024, 1, 2), 2.0)}
 
 
+def test_date_bounded_keyed_append_equals_the_unbounded_one(spark):
+    schema = "ticker string, date date, open double, high double, low double, close double, volume bigint"
+    stored = [("K", D(2024, 1, d), 1.0, 1.0, 1.0, float(d), d) for d in (1, 2, 3)] + [("M", D(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1)]
+    batch = spark.createDataFrame(
+        [
+            ("K", D(2024, 1, 3), 9.0, 9.0, 9.0, 9.0, 9),
+            ("K", D(2024, 1, 4), 4.0, 4.0, 4.0, 4.0, 4),
+            ("K", D(2024, 1, 4), 5.0, 5.0, 5.0, 5.0, 5),
+            ("M", D(2024, 1, 2), 2.0, 2.0, 2.0, 2.0, 2),
+            ("M", None, 4.0, 4.0, 4.0, 4.0, 4),
+            (None, D(2024, 1, 5), 4.0, 4.0, 4.0, 4.0, 4),
+        ],
+        schema,
+    )
+    results = []
+    for bound in (None, F.col("date") >= F.lit(D(2024, 1, 2))):
+        wh = new_warehouse(spark, "bounded")
+        append_counted(wh, "raw_price", spark.createDataFrame(stored, schema))
+        # A second file holding only later dates, as a daily append writes.
+        append_counted(wh, "raw_price", spark.createDataFrame([("M", D(2024, 1, 6), 1.0, 1.0, 1.0, 6.0, 6)], schema))
+        added, n = append_new(wh, "raw_price", batch, schemas.RAW_PRICE_KEY, first=["close"], stored_where=bound)
+        results.append((n, rows(added), rows(wh.read("raw_price"))))
+    assert results[0] == results[1]
+    assert results[1][0] == 2
+
+
+def test_lagging_watermark_table_stores_the_same_prices(spark, sf001):
+    listing = landed(spark, sf001).symbol_listing
+    answers = landed_answers(landed(spark, sf001).price_bars)
+    kept, lagging = new_warehouse(spark, "kept"), new_warehouse(spark, "lagging")
+    for wh in (kept, lagging):
+        build_universe(wh, listing)
+        load_prices(wh, wh.read("dim_ticker"), "2024-12-02", answers=answers, report=False)
+        assert rows(wh.read("raw_price_watermark")) == rows(P.price_watermarks(wh.read("raw_price")))
+    # A watermark table left behind by a run stopped before its last write:
+    # some tickers missing, the others a week behind the stored prices.
+    behind = lagging.read("raw_price_watermark").where(F.col("ticker") >= "M")
+    replace_table(lagging, "raw_price_watermark", behind.withColumn("max_date", F.date_sub("max_date", 7)))
+    for wh in (kept, lagging):
+        load_prices(wh, wh.read("dim_ticker"), "2025-01-02", answers=answers)
+    assert rows(kept.read("raw_price")) == rows(lagging.read("raw_price"))
+    for wh in (kept, lagging):
+        assert rows(wh.read("raw_price_watermark")) == rows(P.price_watermarks(wh.read("raw_price")))
+
+
 def test_second_load_adds_nothing_and_unlisted_tickers_stay_out(spark, sf001, warehouse):
     build_universe(warehouse, landed(spark, sf001).symbol_listing)
     answers = landed_answers(landed(spark, sf001).price_bars)
@@ -135,6 +180,8 @@ def test_one_pass_replay_equals_running_every_day(spark, sf001):
     replay_price_loads(loop, loop.read("dim_ticker"), bars, weekdays_in("2024-11-25", "2024-12-13"))
     replay_price_loads_in_one_pass(one, one.read("dim_ticker"), bars, "2024-11-25", "2024-12-13")
     assert rows(loop.read("raw_price")) == rows(one.read("raw_price"))
+    for wh in (loop, one):
+        assert rows(wh.read("raw_price_watermark")) == rows(P.price_watermarks(wh.read("raw_price")))
 
 
 def test_merge_latest_in_batches_equals_one_batch(spark, sf001):

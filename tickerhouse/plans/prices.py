@@ -5,6 +5,14 @@ to the stored watermarks), answers the plan from the vendor, and appends
 only new (ticker, date) keys. Progress is read back from the stored table;
 there is no other checkpoint, so a run that stopped part-way is finished by
 running it again.
+
+The watermarks come from ``raw_price_watermark``, one row per ticker, which
+each load advances after its append; without that table they are computed
+from ``raw_price``. The table may lag the prices (a run stopped between the
+two writes, or rows appended by another writer) but never leads them, since
+it only ever takes dates already stored. A lagging watermark makes the next
+load ask the vendor for some stored days again; the keyed append drops them,
+so the stored table is the same either way.
 """
 
 from __future__ import annotations
@@ -19,7 +27,7 @@ from tickerhouse import schemas
 from tickerhouse.functions import as_date
 from tickerhouse.operators import prices as P
 from tickerhouse.operators.keyed import new_rows, one_per_key
-from tickerhouse.sinks.tables import append_new, append_rows, ensure_table
+from tickerhouse.sinks.tables import append_new, append_rows, ensure_table, replace_table
 from tickerhouse.warehouse import ensure_checkpoint_dir
 from tickerhouse.sources.providers import fetch_price_bars_live
 from tickerhouse.warehouse import Warehouse
@@ -55,14 +63,13 @@ def load_prices(
     ``fetched_at`` (see :func:`landed_answers`), or ``vendor``, a callable
     ``(ticker, start, end) -> pandas.DataFrame`` run inside tasks.
 
-    With ``report=False`` the new rows are appended in one job straight from
-    the anti join, without keeping them for the per-ticker report, and
-    nothing is returned.
+    With ``report=False`` the rows are appended the same way but no report
+    is built and nothing is returned.
     """
     ensure_table(wh, "raw_price")
-    stored = wh.read("raw_price")
     tickers = P.active_tickers(dim_ticker)
-    plan = P.plan_price_fetch(tickers, P.price_watermarks(stored), as_of)
+    watermarks = stored_watermarks(wh)
+    plan = P.plan_price_fetch(tickers, watermarks, as_of)
     if answers is not None:
         bars = P.answer_price_plan(plan, answers, as_of)
     elif vendor is not None:
@@ -70,14 +77,55 @@ def load_prices(
         bars = P.normalize_price_bars(fetched.where(F.col("status") == "ok"))
     else:
         raise ValueError("a price load needs landed answers or a vendor callable")
+    inserted, count = append_prices(wh, watermarks, bars)
     if not report:
-        append_rows(wh, "raw_price", new_rows(bars, stored, schemas.RAW_PRICE_KEY), sort_by=schemas.RAW_PRICE_KEY)
         return None
-    inserted, count = append_new(wh, "raw_price", bars, schemas.RAW_PRICE_KEY)
     summary = P.price_load_summary(tickers, inserted)
     return PriceLoad(inserted, count, summary, P.price_load_totals(summary))
 
 
+def append_prices(wh: Warehouse, watermarks: DataFrame, bars: DataFrame) -> tuple[DataFrame, int]:
+    """Keyed append of ``bars`` (one bar per (ticker, date)) to ``raw_price``, then advance the watermarks.
+
+    The bars are checkpointed once. The anti join reads only stored rows on
+    or after their first date: a stored row with the same key has the same
+    date, and each append writes files holding only its own dates, so a
+    daily load reads a few days of the table, not all of it. Every bar is
+    stored once the append is done, whether it was new or not, so the
+    watermarks move up to the bars' dates, which also repairs a lagging
+    watermark table. Returns the appended rows and their count.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    key = list(schemas.RAW_PRICE_KEY)
+    batch = one_per_key(bars.dropna(subset=key), key).checkpoint(eager=True)
+    first_date = batch.agg(F.min("date")).first()[0]
+    if first_date is None:
+        inserted, count = batch.limit(0), 0
+    else:
+        inserted, count = append_new(wh, "raw_price", batch, key, stored_where=F.col("date") >= F.lit(first_date))
+    advance_watermarks(wh, watermarks, batch)
+    return inserted, count
+
+
+def stored_watermarks(wh: Warehouse) -> DataFrame:
+    """The latest stored date per ticker: the kept watermark table, else computed from ``raw_price``."""
+    if wh.exists("raw_price_watermark"):
+        return wh.read("raw_price_watermark")
+    return P.price_watermarks(wh.read("raw_price"))
+
+
+def advance_watermarks(wh: Warehouse, watermarks: DataFrame, appended: DataFrame) -> None:
+    """Replace ``raw_price_watermark`` with ``watermarks`` moved up to the dates of ``appended``.
+
+    Call it once every key of ``appended`` is stored. One row per ticker is
+    read and written, however large the price table is.
+    """
+    moved = watermarks.select("ticker", "max_date").unionByName(
+        appended.groupBy("ticker").agg(F.max("date").alias("max_date"))
+    )
+    replace_table(wh, "raw_price_watermark", moved.groupBy("ticker").agg(F.max("max_date").alias("max_date")))
+
+
 def replay_price_loads(wh: Warehouse, dim_ticker: DataFrame, price_bars: DataFrame, run_days) -> None:
     """Run the daily load once per run day, in order, each over the table the previous run left.
 
@@ -162,14 +210,19 @@ def replay_price_loads_in_one_pass(
 
     The rows come from :func:`replayed_price_rows`, checkpointed once; each
     run day's rows are then appended in run-day order with the keyed append.
-    Returns the run days that appended rows (only their distinct days reach
-    the driver).
+    Each append's anti join reads only stored rows on or after that day's
+    first date (see :func:`append_new`), and the watermark table is advanced
+    once at the end. Returns the run days that appended rows (only one row
+    per run day reaches the driver).
     """
     ensure_table(wh, "raw_price")
     ensure_checkpoint_dir(wh.spark)
+    watermarks = stored_watermarks(wh)
     rows = replayed_price_rows(dim_ticker, landed_answers(price_bars), first_day, last_day).checkpoint(eager=True)
-    days = sorted(r["run_day"] for r in rows.select("run_day").distinct().collect())
-    for day in days:
-        todays = rows.where(F.col("run_day") == F.lit(day))
-        append_rows(wh, "raw_price", new_rows(todays, wh.read("raw_price"), schemas.RAW_PRICE_KEY), sort_by=schemas.RAW_PRICE_KEY)
-    return days
+    firsts = rows.groupBy("run_day").agg(F.min("date").alias("first_date")).orderBy("run_day").collect()
+    for r in firsts:
+        todays = rows.where(F.col("run_day") == F.lit(r["run_day"]))
+        stored = wh.read("raw_price").where(F.col("date") >= F.lit(r["first_date"]))
+        append_rows(wh, "raw_price", new_rows(todays, stored, schemas.RAW_PRICE_KEY), sort_by=schemas.RAW_PRICE_KEY)
+    advance_watermarks(wh, watermarks, rows)
+    return [r["run_day"] for r in firsts]

@@ -33,6 +33,15 @@ RAW_PRICE = T.StructType(
 )
 RAW_PRICE_KEY = ("ticker", "date")
 
+# The latest stored date per ticker, kept by the price load so planning
+# reads one row per ticker instead of the whole price table.
+RAW_PRICE_WATERMARK = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("max_date", T.DateType()),
+    ]
+)
+
 RAW_FILING_INDEX = T.StructType(
     [
         T.StructField("cik", T.StringType()),
@@ -210,6 +219,7 @@ STORED = {
     "dim_cik": DIM_CIK,
     "dim_ticker_cik": DIM_TICKER_CIK,
     "raw_price": RAW_PRICE,
+    "raw_price_watermark": RAW_PRICE_WATERMARK,
     "raw_filing_index": RAW_FILING_INDEX,
     "raw_filing": RAW_FILING,
     "stg_filing_download_queue": FILING_QUEUE,

@@ -50,15 +50,24 @@ def append_new(
     first: Sequence[Column | str] = (),
     last: Sequence[Column | str] = (),
     extra: Sequence[str] = (),
+    stored_where: Column | None = None,
 ) -> tuple[DataFrame, int]:
     """Append the rows of ``batch`` whose key is new to table ``name``; return them and their count.
 
     ``first``/``last`` choose among batch rows sharing a key (see
     :func:`one_per_key`). ``extra`` keeps columns beyond the table's own in
     the returned rows, for reports; they are not stored.
+
+    ``stored_where`` limits the stored rows the batch is compared with. The
+    caller vouches that every stored row sharing a key with the batch
+    passes it, as a bound on a date key at the batch's first date does; the
+    filter then reaches the Parquet scan, which skips files whose footers
+    lie outside it.
     """
     ensure_table(wh, name)
     existing = wh.read(name)
+    if stored_where is not None:
+        existing = existing.where(stored_where)
     own = list(wh.schema(name).fieldNames())
     columns = own + [c for c in extra if c not in own]
     added = new_rows(batch, existing, keys, first=first, last=last).select(*columns)
