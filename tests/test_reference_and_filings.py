@@ -147,3 +147,48 @@ def test_seed_export_keeps_spaces_and_existing_seed(spark):
     assert export_csv(symbols, path, keep_existing_column="symbol")
     assert sorted(r["symbol"] for r in read_ticker_seed(spark, path).collect()) == ["\tCD", "  AB ", "NA"]
     assert not export_csv(symbols.limit(1), path, keep_existing_column="symbol")
+
+
+def test_stale_filers_by_a_hand_count(spark):
+    D = dt.date
+    # Invented companies: A is 15 months behind exactly (not stale), B one day more (stale),
+    # C has nothing stored, D is current, E has no annual report in the index,
+    # and F is listed twice in the company table under two titles.
+    dim_cik = spark.createDataFrame(
+        [("A", "A1", "Alpha"), ("B", "B1", "Beta"), ("C", "C1", "Gamma"), ("D", "D1", "Delta"),
+         ("E", "E1", "Eps"), ("F", "F1", "Phi Two"), ("F2", "F1", "Phi One"), ("N", None, "No cik")],
+        schemas.DIM_CIK,
+    )
+    index = spark.createDataFrame(
+        [
+            ("A1", "Alpha", "10-K", D(2024, 5, 31), "a1.txt", 2024, 2),
+            ("A1", "Alpha", "10-K", D(2023, 2, 28), "a0.txt", 2023, 1),
+            ("B1", "Beta", "10-K", D(2024, 5, 31), "b2.txt", 2024, 2),
+            ("B1", "Beta", "10-K", D(2024, 5, 31), "b3.txt", 2024, 2),
+            ("B1", "Beta", "10-Q", D(2024, 8, 1), "b4.txt", 2024, 3),
+            ("C1", "Gamma", "10-K", D(2020, 3, 1), "c1.txt", 2020, 1),
+            ("C1", "Gamma", "10-K", D(2021, 3, 1), "c2.txt", 2021, 1),
+            ("D1", "Delta", "10-K", D(2024, 3, 1), "d1.txt", 2024, 1),
+            ("E1", "Eps", "10-Q", D(2024, 3, 1), "e1.txt", 2024, 1),
+            ("F1", "Phi", "10-K", D(2024, 3, 1), "f1.txt", 2024, 1),
+            (None, "Nobody", "10-K", D(2024, 3, 1), "n1.txt", 2024, 1),
+        ],
+        schemas.RAW_FILING_INDEX,
+    )
+    filed = dt.datetime(2025, 1, 2)
+    raw_filing = spark.createDataFrame(
+        [
+            ("A", "A1", "a0", "10-K", D(2023, 2, 28), "text", filed),
+            ("B", "B1", "b1", "10-K", D(2023, 2, 27), "text", filed),
+            ("B", "B1", "b9", "10-Q", D(2024, 1, 2), "text", filed),
+            ("D", "D1", "d1", "10-K", D(2024, 3, 1), "text", filed),
+            ("E", "E1", "e0", "10-K", D(2019, 3, 1), "text", filed),
+        ],
+        schemas.RAW_FILING,
+    )
+    out = FL.stale_filers(dim_cik, index, raw_filing)
+    assert rows(out) == [
+        ("B1", "Beta", D(2024, 5, 31), D(2023, 2, 27), 2),
+        ("C1", "Gamma", D(2021, 3, 1), None, 2),
+        ("F1", "Phi One", D(2024, 3, 1), None, 1),
+    ]

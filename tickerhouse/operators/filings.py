@@ -187,6 +187,52 @@ def latest_report_per_ticker(raw_filing: DataFrame, forms: Sequence[str] = REPOR
     )
 
 
+def stale_filers(
+    dim_cik: DataFrame, raw_filing_index: DataFrame, raw_filing: DataFrame, months: int = 15, form: str = "10-K"
+) -> DataFrame:
+    """Companies whose stored annual reports lag the index.
+
+    A company of ``dim_cik`` with ``form`` filings in the index is stale when
+    no such filing is stored, or the latest stored one is dated more than
+    ``months`` months before the latest the index lists. Returns cik, title,
+    both latest dates and ``indexed_after_stored``, the index's filings of
+    that form dated after the latest stored one (all of them when none is).
+
+    The index is first reduced to one row per (cik, filing date), so a
+    company with a huge share of the index sends at most one row per day
+    through the join with the stored dates (one row per company).
+    """
+    companies = dim_cik.where(F.col("cik").isNotNull()).groupBy("cik").agg(F.min("title").alias("title"))
+    stored = (
+        raw_filing.where(F.col("form_type") == form)
+        .groupBy("cik")
+        .agg(F.max("filing_date").alias("stored_latest"))
+    )
+    per_day = (
+        raw_filing_index.where((F.col("form_type") == form) & F.col("cik").isNotNull())
+        .groupBy("cik", "date_filed")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    later = F.col("stored_latest").isNull() | (F.col("date_filed") > F.col("stored_latest"))
+    indexed = (
+        per_day.join(stored, "cik", "left")
+        .groupBy("cik")
+        .agg(
+            F.max("date_filed").alias("indexed_latest"),
+            F.first("stored_latest").alias("stored_latest"),
+            F.sum(F.when(later, F.col("_n")).otherwise(0)).alias("indexed_after_stored"),
+        )
+    )
+    stale = F.col("stored_latest").isNull() | (F.col("stored_latest") < F.add_months("indexed_latest", -months))
+    return companies.join(indexed, "cik").where(stale).select(
+        "cik",
+        "title",
+        F.col("indexed_latest").alias("indexed_latest_10k"),
+        F.col("stored_latest").alias("stored_latest_10k"),
+        "indexed_after_stored",
+    )
+
+
 def filing_header_mismatch(records: DataFrame) -> DataFrame:
     """Records whose text header declares another accession or form, or lacks either.
 

@@ -91,6 +91,7 @@ ORACLE_SQL: dict[str, str] = {
             "filing_coverage": "FILING_COVERAGE_SQL",
             "filing_text_sizes": "FILING_TEXT_SIZES_SQL",
             "latest_report_per_ticker": "LATEST_REPORT_PER_TICKER_SQL",
+            "stale_filers": "STALE_FILERS_SQL",
             "filing_header_mismatch": "FILING_HEADER_MISMATCH_SQL",
             "queue_accession_conflicts": "QUEUE_ACCESSION_CONFLICTS_SQL",
             "filing_fetch_failures": "FILING_FETCH_FAILURES_SQL",

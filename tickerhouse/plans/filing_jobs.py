@@ -88,6 +88,12 @@ def latest_report_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
     return FL.latest_report_per_ticker(first_text_load(spark, folder).read("raw_filing"))
 
 
+def stale_filers(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies whose latest stored 10-K, after one text load, is over 15 months behind the index's latest."""
+    wh = first_text_load(spark, folder)
+    return FL.stale_filers(wh.read("dim_cik"), wh.read("raw_filing_index"), wh.read("raw_filing"))
+
+
 def filing_header_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return FL.filing_header_mismatch(filing_records_build(spark, folder))
 
@@ -203,6 +209,24 @@ QUALIFY row_number() OVER (PARTITION BY ticker, form_type ORDER BY filing_date D
 """,
 )
 
+STALE_FILERS_SQL = reference_sql(
+    *_FILING_CTES,
+    body="""
+, companies AS (SELECT cik, min(title) AS title FROM dim_cik GROUP BY cik)
+, stored AS (SELECT cik, max(filing_date) AS stored_latest FROM stored_filings WHERE form_type = '10-K' GROUP BY cik)
+, indexed AS (
+  SELECT k.cik, max(k.date_filed) AS indexed_latest,
+         count(*) FILTER (WHERE s.stored_latest IS NULL OR k.date_filed > s.stored_latest) AS indexed_after_stored
+  FROM idx_keyed k LEFT JOIN stored s ON k.cik = s.cik
+  WHERE k.form_type = '10-K' AND k.cik IS NOT NULL GROUP BY k.cik
+)
+SELECT c.cik, c.title, i.indexed_latest AS indexed_latest_10k, s.stored_latest AS stored_latest_10k,
+       i.indexed_after_stored
+FROM companies c JOIN indexed i ON c.cik = i.cik LEFT JOIN stored s ON c.cik = s.cik
+WHERE s.stored_latest IS NULL OR s.stored_latest < CAST(i.indexed_latest - INTERVAL 15 MONTH AS DATE)
+""",
+)
+
 FILING_HEADER_MISMATCH_SQL = reference_sql(
     *_FILING_CTES,
     body=r"""
