@@ -130,3 +130,60 @@ def test_replaying_arrival_days_equals_replaying_every_day(spark, sf001):
     for day in arrival_days(docs, start, end):
         load_filing_index(some, docs, day + dt.timedelta(days=1))
     assert rows(every.read("raw_filing_index")) == rows(some.read("raw_filing_index"))
+
+
+def test_later_page_of_a_reached_quarter_is_reported_lost(spark):
+    from tickerhouse.plans.index import lost_index_rows, replay_index_loads
+    from tickerhouse.warehouse import new_warehouse
+
+    # Invented second page of the same quarter: one new line and one the first page already had.
+    second = "\n".join(
+        [
+            "CIK|Company Name|Form Type|Date Filed|Filename",
+            "1006|Zeta Co|10-K|2024-03-20|edgar/data/1006/q.txt",
+            "1001|Alpha Inc|10-K|2024-02-15|edgar/data/1001/0000001001-24-000001.txt",
+        ]
+    )
+    first_at, second_at = dt.datetime(2024, 4, 2, 9), dt.datetime(2024, 4, 10, 9)
+    docs = spark.createDataFrame(
+        [(1, 2024, 1, 1, 200, first_at, BODY), (2, 2024, 1, 2, 200, second_at, second)], schemas.INDEX_PAGES
+    )
+    wh = new_warehouse(spark, "lost")
+    replay_index_loads(wh, docs, dt.date(2024, 4, 1), dt.date(2024, 4, 15), from_year=2024)
+    lost = lost_index_rows(wh.read("raw_filing_index"), docs, dt.date(2024, 4, 16))
+    assert rows(lost) == [(2024, 1, 1, 1, second_at, second_at)]
+    # A run that reopens the latest quarter picks the page up.
+    load_filing_index(wh, docs, dt.date(2024, 4, 16), from_year=2024, reopen_latest=True)
+    assert lost_index_rows(wh.read("raw_filing_index"), docs, dt.date(2024, 4, 16)).count() == 0
+
+
+def test_lost_index_quarters_by_brute_force(spark, sf001):
+    from tickerhouse.plans import index_jobs
+
+    got = {(r["year"], r["quarter"]): r for r in index_jobs.lost_index_quarters(spark, sf001).collect()}
+    # The same replay, then plain Python sets over the parsed and stored keys.
+    from tickerhouse.plans.index import replay_index_loads
+    from tickerhouse.warehouse import new_warehouse
+
+    docs = read_landed(spark, sf001, "index_pages")
+    wh = new_warehouse(spark, "lost-brute")
+    replay_index_loads(wh, docs, index_jobs.REPLAY_FIRST_DAY, index_jobs.REPLAY_LAST_DAY)
+    key = list(schemas.RAW_FILING_INDEX_KEY)
+    stored = {tuple(r) for r in wh.read("raw_filing_index").select(*key).collect()}
+    end = dt.datetime.combine(index_jobs.REPLAY_LAST_DAY + dt.timedelta(days=1), dt.time())
+    parsed = M.parsed_with_documents(docs).where(F.col("fetched_at") < F.lit(end))
+    want: dict = {}
+    for r in parsed.select(*key, "page_id", "doc_year", "doc_quarter", "fetched_at").collect():
+        k = tuple(r[c] for c in key)
+        if k in stored:
+            continue
+        q = want.setdefault((r["doc_year"], r["doc_quarter"]), {"docs": set(), "keys": set(), "at": []})
+        q["docs"].add(r["page_id"])
+        q["keys"].add(k)
+        q["at"].append(r["fetched_at"])
+    assert want, "the replay period loses rows in the test data"
+    assert set(got) == set(want)
+    for q, w in want.items():
+        g = got[q]
+        assert (g["documents"], g["lost_rows"]) == (len(w["docs"]), len(w["keys"]))
+        assert (g["first_fetched_at"], g["last_fetched_at"]) == (min(w["at"]), max(w["at"]))

@@ -102,3 +102,30 @@ def replay_index_loads(wh: Warehouse, pages: DataFrame, start, end, from_year: i
     for day in arrival_days(pages, start, end):
         counts.append(load_filing_index(wh, pages, day + dt.timedelta(days=1), from_year).count)
     return counts
+
+
+def lost_index_rows(stored: DataFrame, pages: DataFrame, as_of) -> DataFrame:
+    """Per document quarter, the parsed index rows of documents visible before ``as_of`` that were never stored.
+
+    After a replay of the daily load every visible document of a planned
+    quarter has been loaded, so a row still missing was lost to the
+    watermark rule: its quarter had been reached or passed by the time the
+    document arrived. Returns year, quarter (the document's), documents
+    (distinct documents with a lost row), lost_rows (distinct lost keys)
+    and the first and last fetch time among those documents. Lines the
+    parser rejects are reported by the parse rejects, not here.
+
+    One anti join on the key against the stored table, then an aggregate
+    by document quarter whose distinct counts are computed in two partial
+    steps, so a quarter holding most of the index is still spread over
+    many tasks.
+    """
+    key = list(schemas.RAW_FILING_INDEX_KEY)
+    visible = readable_documents(pages).where(F.col("fetched_at") < F.lit(as_timestamp(as_of)))
+    lost = parsed_with_documents(visible).join(stored.select(*key), key, "left_anti")
+    return lost.groupBy(F.col("doc_year").alias("year"), F.col("doc_quarter").alias("quarter")).agg(
+        F.count_distinct("page_id").alias("documents"),
+        F.count_distinct(*key).alias("lost_rows"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )

@@ -12,7 +12,7 @@ from tickerhouse.functions import MASTER_INDEX_URL
 from tickerhouse.operators import approx
 from tickerhouse.operators import index as I
 from tickerhouse.plans.common import DEFAULT_AS_OF, SQL_INDEX, index_rows, landed, reference_sql
-from tickerhouse.plans.index import load_filing_index, replay_index_loads
+from tickerhouse.plans.index import load_filing_index, lost_index_rows, replay_index_loads
 from tickerhouse.sinks.tables import append_counted, append_new
 from tickerhouse.sources import master_index as M
 from tickerhouse.sources.providers import fetch_texts_live
@@ -82,6 +82,14 @@ def index_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("raw_filing_index")
 
 
+def lost_index_quarters(spark: SparkSession, folder: str) -> DataFrame:
+    """Document quarters whose rows the daily index loads of the replay period never stored."""
+    pages = landed(spark, folder).index_pages
+    wh = new_warehouse(spark, "index-lost")
+    replay_index_loads(wh, pages, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
+    return lost_index_rows(wh.read("raw_filing_index"), pages, REPLAY_LAST_DAY + dt.timedelta(days=1))
+
+
 def keyed_new_rows(spark: SparkSession, folder: str, cut=KEYED_CUT) -> DataFrame:
     """Store the rows of documents fetched before ``cut``, then append those of later documents.
 
