@@ -187,3 +187,22 @@ def test_lost_index_quarters_by_brute_force(spark, sf001):
         g = got[q]
         assert (g["documents"], g["lost_rows"]) == (len(w["docs"]), len(w["keys"]))
         assert (g["first_fetched_at"], g["last_fetched_at"]) == (min(w["at"]), max(w["at"]))
+
+
+def test_one_pass_index_replay_equals_the_daily_loads(spark, sf001):
+    from tickerhouse.plans.index import replay_index_loads, replay_index_loads_in_one_pass
+    from tickerhouse.warehouse import new_warehouse
+
+    docs = read_landed(spark, sf001, "index_pages")
+    for start, end, from_year in (("2024-03-01", "2025-01-02", 1994), ("2024-06-20", "2024-10-05", 2024)):
+        loop, one = new_warehouse(spark, "loop"), new_warehouse(spark, "one")
+        replay_index_loads(loop, docs, start, end, from_year)
+        replay_index_loads_in_one_pass(one, docs, start, end, from_year)
+        assert rows(loop.read("raw_filing_index")) == rows(one.read("raw_filing_index")), (start, end)
+    # Starting over a table that already holds rows.
+    loop, one = new_warehouse(spark, "loop"), new_warehouse(spark, "one")
+    for wh in (loop, one):
+        load_filing_index(wh, docs.where(F.col("fetched_at") < F.lit(dt.datetime(2024, 5, 1))), "2024-05-01")
+    replay_index_loads(loop, docs, "2024-05-01", "2024-12-31")
+    replay_index_loads_in_one_pass(one, docs, "2024-05-01", "2024-12-31")
+    assert rows(loop.read("raw_filing_index")) == rows(one.read("raw_filing_index"))

@@ -20,7 +20,7 @@ from tickerhouse.functions import as_date, as_timestamp
 from tickerhouse.operators.index import plan_index_quarters, watermark_number
 from tickerhouse.sinks.tables import append_new, ensure_table
 from tickerhouse.sources.master_index import parsed_with_documents, readable_documents
-from tickerhouse.warehouse import Warehouse
+from tickerhouse.warehouse import Warehouse, ensure_checkpoint_dir
 
 # Among parsed rows sharing a key, the row from the earliest document quarter
 # and fetch wins, so each inserted row is reported under one quarter.
@@ -104,6 +104,73 @@ def replay_index_loads(wh: Warehouse, pages: DataFrame, start, end, from_year: i
     return counts
 
 
+def replay_index_loads_in_one_pass(wh: Warehouse, pages: DataFrame, start, end, from_year: int = 1994) -> int:
+    """Store what :func:`replay_index_loads` stores, with one parse and one keyed append.
+
+    Returns the number of rows appended. It rests on three facts about the
+    daily rule:
+
+    * the run of day D sees documents fetched by the end of D and plans
+      through the quarter of D + 1, so a document is first eligible on the
+      later of its fetch day (or ``start``) and the day before its quarter
+      begins;
+    * the watermark never goes down, so a document not loaded on that day
+      (its quarter at or below the watermark) is never loaded;
+    * a run moves the watermark to the largest filing quarter among the rows
+      of the documents it loads (a row whose key was already stored has the
+      same filing date, so the same quarter).
+
+    The parsed rows are checkpointed once. Only the largest row quarter per
+    (run day, document quarter) reaches the driver, which is bounded by the
+    calendar, not by the data; the watermark is stepped through those run
+    days there, and the (run day, quarter) pairs that load are broadcast
+    back to pick the rows. Among rows sharing a key the earliest run wins,
+    then the same preference as the daily load.
+    """
+    ensure_table(wh, "raw_filing_index")
+    ensure_checkpoint_dir(wh.spark)
+    first, last = as_date(start), as_date(end)
+    watermark = watermark_number(wh.read("raw_filing_index"))
+    visible = readable_documents(pages).where(F.col("fetched_at") < F.lit(as_timestamp(last + dt.timedelta(days=1))))
+    quarter_begins = F.make_date("doc_year", F.col("doc_quarter") * 3 - 2, F.lit(1))
+    run_day = F.greatest(F.lit(first), F.to_date("fetched_at"), F.date_sub(quarter_begins, 1))
+    doc_q = F.col("doc_year") * 4 + F.col("doc_quarter") - 1
+    rows = (
+        parsed_with_documents(visible)
+        .withColumn("run_day", run_day)
+        .withColumn("_doc_q", doc_q)
+        .where((F.col("run_day") <= F.lit(last)) & (F.col("_doc_q") >= from_year * 4))
+        .checkpoint(eager=True)
+    )
+    summary = (
+        rows.groupBy("run_day", "_doc_q")
+        .agg(F.max(F.col("year") * 4 + F.col("quarter") - 1).alias("_row_q"))
+        .orderBy("run_day", "_doc_q")
+        .collect()
+    )
+    loaded = []
+    mark = watermark
+    day, moved = None, None
+    for r in summary + [None]:
+        if r is None or r["run_day"] != day:
+            if moved is not None:
+                mark = moved if mark is None else max(mark, moved)
+            if r is None:
+                break
+            day, moved, floor = r["run_day"], None, (from_year * 4 - 1 if mark is None else mark)
+        if r["_doc_q"] > floor:
+            loaded.append((r["run_day"], int(r["_doc_q"])))
+            moved = r["_row_q"] if moved is None else max(moved, r["_row_q"])
+    if not loaded:
+        return 0
+    pairs = wh.spark.createDataFrame(loaded, "run_day date, _doc_q int")
+    chosen = rows.join(F.broadcast(pairs), ["run_day", "_doc_q"], "left_semi")
+    _, count = append_new(
+        wh, "raw_filing_index", chosen, schemas.RAW_FILING_INDEX_KEY, first=["run_day", *ROW_PREFERENCE]
+    )
+    return count
+
+
 def lost_index_rows(stored: DataFrame, pages: DataFrame, as_of) -> DataFrame:
     """Per document quarter, the parsed index rows of documents visible before ``as_of`` that were never stored.
 

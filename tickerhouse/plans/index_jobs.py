@@ -12,7 +12,7 @@ from tickerhouse.functions import MASTER_INDEX_URL
 from tickerhouse.operators import approx
 from tickerhouse.operators import index as I
 from tickerhouse.plans.common import DEFAULT_AS_OF, SQL_INDEX, index_rows, landed, reference_sql
-from tickerhouse.plans.index import load_filing_index, lost_index_rows, replay_index_loads
+from tickerhouse.plans.index import load_filing_index, lost_index_rows, replay_index_loads_in_one_pass
 from tickerhouse.sinks.tables import append_counted, append_new
 from tickerhouse.sources import master_index as M
 from tickerhouse.sources.providers import fetch_texts_live
@@ -78,7 +78,7 @@ def index_rows_per_quarter(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
 def index_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
     """raw_filing_index after the daily index load of every day from 2024-03-01 through 2025-01-02."""
     wh = new_warehouse(spark, "index-replay")
-    replay_index_loads(wh, landed(spark, folder).index_pages, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
+    replay_index_loads_in_one_pass(wh, landed(spark, folder).index_pages, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
     return wh.read("raw_filing_index")
 
 
@@ -86,7 +86,7 @@ def lost_index_quarters(spark: SparkSession, folder: str) -> DataFrame:
     """Document quarters whose rows the daily index loads of the replay period never stored."""
     pages = landed(spark, folder).index_pages
     wh = new_warehouse(spark, "index-lost")
-    replay_index_loads(wh, pages, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
+    replay_index_loads_in_one_pass(wh, pages, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
     return lost_index_rows(wh.read("raw_filing_index"), pages, REPLAY_LAST_DAY + dt.timedelta(days=1))
 
 
