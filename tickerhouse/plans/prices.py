@@ -210,19 +210,20 @@ def replay_price_loads_in_one_pass(
 
     The rows come from :func:`replayed_price_rows`, checkpointed once; each
     run day's rows are then appended in run-day order with the keyed append.
-    Each append's anti join reads only stored rows on or after that day's
-    first date (see :func:`append_new`), and the watermark table is advanced
-    once at the end. Returns the run days that appended rows (only one row
-    per run day reaches the driver).
+    The replayed rows hold one row per key, so rows of different run days
+    never share a key, and the keyed test of every run day reduces to one
+    anti join against the table as it was before the replay, done once up
+    front; each run day's append is then a plain write of its new rows. The
+    watermark table is advanced once at the end. Returns the run days that
+    appended rows (only the distinct run days reach the driver).
     """
     ensure_table(wh, "raw_price")
     ensure_checkpoint_dir(wh.spark)
     watermarks = stored_watermarks(wh)
     rows = replayed_price_rows(dim_ticker, landed_answers(price_bars), first_day, last_day).checkpoint(eager=True)
-    firsts = rows.groupBy("run_day").agg(F.min("date").alias("first_date")).orderBy("run_day").collect()
-    for r in firsts:
-        todays = rows.where(F.col("run_day") == F.lit(r["run_day"]))
-        stored = wh.read("raw_price").where(F.col("date") >= F.lit(r["first_date"]))
-        append_rows(wh, "raw_price", new_rows(todays, stored, schemas.RAW_PRICE_KEY), sort_by=schemas.RAW_PRICE_KEY)
+    fresh = new_rows(rows, wh.read("raw_price"), schemas.RAW_PRICE_KEY).checkpoint(eager=True)
+    days = sorted(r["run_day"] for r in fresh.select("run_day").distinct().collect())
+    for day in days:
+        append_rows(wh, "raw_price", fresh.where(F.col("run_day") == F.lit(day)), sort_by=schemas.RAW_PRICE_KEY)
     advance_watermarks(wh, watermarks, rows)
-    return [r["run_day"] for r in firsts]
+    return days
