@@ -50,6 +50,20 @@ def test_bar_store_keeps_first_arrival_across_batches_and_restart(spark):
     assert got == [(D(2024, 1, 2), 1.0), (D(2024, 1, 3), 2.0), (D(2024, 1, 4), 3.0)]
 
 
+def test_bar_store_advances_a_kept_watermark_table(spark):
+    wh = new_warehouse(spark, "stream-mark")
+    landing = wh.path("landing")
+    checkpoint = wh.path("_checkpoints/bars")
+    replace_table(wh, "raw_price_watermark", spark.createDataFrame([("A", D(2024, 1, 1)), ("Z", D(2024, 1, 9))], schemas.RAW_PRICE_WATERMARK))
+    # Invented answers, one with no ticker.
+    first = [_bar("A", D(2024, 1, 2), 1.0, 1, T(2024, 1, 3)), _bar("B", D(2024, 1, 5), 2.0, 1, T(2024, 1, 6))]
+    second = [_bar("A", D(2024, 1, 8), 3.0, 2, T(2024, 1, 9)), _bar(None, D(2024, 1, 9), 3.0, 2, T(2024, 1, 9))]
+    for batch in (first, second):
+        _bars(spark, batch).coalesce(1).write.mode("append").parquet(landing)
+        start_bar_store(spark, landing, wh, checkpoint, files_per_batch=1)
+    assert rows(wh.read("raw_price_watermark")) == [("A", D(2024, 1, 8)), ("B", D(2024, 1, 5)), ("Z", D(2024, 1, 9))]
+
+
 def test_profile_stream_equals_batch_profile(spark, sf001):
     wh = new_warehouse(spark, "profile")
     bars = landed(spark, sf001).price_bars

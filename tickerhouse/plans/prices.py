@@ -120,8 +120,9 @@ def advance_watermarks(wh: Warehouse, watermarks: DataFrame, appended: DataFrame
     Call it once every key of ``appended`` is stored. One row per ticker is
     read and written, however large the price table is.
     """
+    keyed = appended.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
     moved = watermarks.select("ticker", "max_date").unionByName(
-        appended.groupBy("ticker").agg(F.max("date").alias("max_date"))
+        keyed.groupBy("ticker").agg(F.max("date").alias("max_date"))
     )
     replace_table(wh, "raw_price_watermark", moved.groupBy("ticker").agg(F.max("max_date").alias("max_date")))
 

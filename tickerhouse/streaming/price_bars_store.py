@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerhouse import schemas
-from tickerhouse.plans.prices import landed_answers
+from tickerhouse.plans.prices import advance_watermarks, landed_answers
 from tickerhouse.sinks.tables import append_new
 from tickerhouse.sources.landed import landed_path
 from tickerhouse.streaming.common import file_stream, run_available
@@ -13,9 +13,17 @@ from tickerhouse.warehouse import Warehouse, new_warehouse
 
 
 def store_bars(wh: Warehouse, batch: DataFrame) -> int:
-    """Append a batch of landed answers: per new (ticker, date) the earliest answer (ties: smaller fetch id)."""
+    """Append a batch of landed answers: per new (ticker, date) the earliest answer (ties: smaller fetch id).
+
+    When the warehouse keeps ``raw_price_watermark``, it is advanced to the
+    batch's dates, all of which are stored once the append is done, so the
+    daily load does not ask the vendor again for days the stream stored.
+    Without that table nothing more is written: it is built by the load.
+    """
     answers = landed_answers(batch)
     _, count = append_new(wh, "raw_price", answers, schemas.RAW_PRICE_KEY, first=["fetched_at", "fetch_id"])
+    if wh.exists("raw_price_watermark"):
+        advance_watermarks(wh, wh.read("raw_price_watermark"), answers.select("ticker", "date"))
     return count
 
 
