@@ -26,6 +26,10 @@ from tickerhouse.warehouse import Warehouse, ensure_checkpoint_dir
 # and fetch wins, so each inserted row is reported under one quarter.
 ROW_PREFERENCE = ("doc_year", "doc_quarter", "fetched_at", "page_id", "line_no")
 
+# Order of rows in written index files: by filing date first, so each row
+# group covers a narrow range of dates.
+FILED_ORDER = ("date_filed", "cik", "form_type", "filename")
+
 
 @dataclass
 class IndexLoad:
@@ -42,13 +46,27 @@ def load_filing_index(
     Documents count when fetched before ``as_of`` with status 200; failed and
     headerless documents are skipped. The quarter plan is broadcast: it has
     at most one row per calendar quarter since ``from_year``.
+
+    Over a non-empty table the parsed rows are checkpointed, and the keyed
+    append compares them only with stored rows filed within their range of
+    filing dates (the date is part of the key, so nothing is missed).
+    Appended files are sorted by filing date, so Parquet row-group
+    statistics let that scan skip the rest of the index instead of
+    shuffling all of its keys.
     """
     ensure_table(wh, "raw_filing_index")
+    ensure_checkpoint_dir(wh.spark)
     stored = wh.read("raw_filing_index")
-    plan = plan_index_quarters(wh.spark, watermark_number(stored), as_of, from_year, reopen_latest)
+    watermark = watermark_number(stored)
+    plan = plan_index_quarters(wh.spark, watermark, as_of, from_year, reopen_latest)
     visible = readable_documents(pages).where(F.col("fetched_at") < F.lit(as_timestamp(as_of)))
     docs = visible.join(F.broadcast(plan.select("year", "quarter")), ["year", "quarter"], "left_semi")
     parsed = parsed_with_documents(docs)
+    low = high = None
+    if watermark is not None:
+        # Something is stored: bound the comparison (an empty table needs none).
+        parsed = parsed.checkpoint(eager=True)
+        low, high = parsed.agg(F.min("date_filed"), F.max("date_filed")).first()
     inserted, count = append_new(
         wh,
         "raw_filing_index",
@@ -56,6 +74,8 @@ def load_filing_index(
         schemas.RAW_FILING_INDEX_KEY,
         first=list(ROW_PREFERENCE),
         extra=("doc_year", "doc_quarter"),
+        stored_where=None if low is None else F.col("date_filed").between(F.lit(low), F.lit(high)),
+        sort_by=FILED_ORDER,
     )
     per_quarter = inserted.groupBy(F.col("doc_year").alias("year"), F.col("doc_quarter").alias("quarter")).agg(
         F.count(F.lit(1)).alias("inserted")
@@ -166,7 +186,12 @@ def replay_index_loads_in_one_pass(wh: Warehouse, pages: DataFrame, start, end,
     pairs = wh.spark.createDataFrame(loaded, "run_day date, _doc_q int")
     chosen = rows.join(F.broadcast(pairs), ["run_day", "_doc_q"], "left_semi")
     _, count = append_new(
-        wh, "raw_filing_index", chosen, schemas.RAW_FILING_INDEX_KEY, first=["run_day", *ROW_PREFERENCE]
+        wh,
+        "raw_filing_index",
+        chosen,
+        schemas.RAW_FILING_INDEX_KEY,
+        first=["run_day", *ROW_PREFERENCE],
+        sort_by=FILED_ORDER,
     )
     return count
 

@@ -51,6 +51,7 @@ def append_new(
     last: Sequence[Column | str] = (),
     extra: Sequence[str] = (),
     stored_where: Column | None = None,
+    sort_by: Sequence[str] | None = None,
 ) -> tuple[DataFrame, int]:
     """Append the rows of ``batch`` whose key is new to table ``name``; return them and their count.
 
@@ -62,7 +63,7 @@ def append_new(
     caller vouches that every stored row sharing a key with the batch
     passes it, as a bound on a date key at the batch's first date does; the
     filter then reaches the Parquet scan, which skips files whose footers
-    lie outside it.
+    lie outside it. ``sort_by`` orders the written files (default: the key).
     """
     ensure_table(wh, name)
     existing = wh.read(name)
@@ -71,7 +72,7 @@ def append_new(
     own = list(wh.schema(name).fieldNames())
     columns = own + [c for c in extra if c not in own]
     added = new_rows(batch, existing, keys, first=first, last=last).select(*columns)
-    return append_counted(wh, name, added, sort_by=keys)
+    return append_counted(wh, name, added, sort_by=keys if sort_by is None else sort_by)
 
 
 def replace_table(wh: Warehouse, name: str, df: DataFrame) -> int:
