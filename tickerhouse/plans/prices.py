@@ -12,7 +12,9 @@ from ``raw_price``. The table may lag the prices (a run stopped between the
 two writes, or rows appended by another writer) but never leads them, since
 it only ever takes dates already stored. A lagging watermark makes the next
 load ask the vendor for some stored days again; the keyed append drops them,
-so the stored table is the same either way.
+so the stored table is the same either way. The two tables belong together:
+whoever removes or rebuilds ``raw_price`` must remove the watermark table
+with it, or the load would skip days that are no longer stored.
 """
 
 from __future__ import annotations
