@@ -53,12 +53,17 @@ def _result(table: str, columns: Sequence[str], check: str, failures) -> list:
 
 
 def _not_null(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """All not-null checks of one table from a single aggregate, one output row per column."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
-    parts = [counts.select(*_result(table, [c], "not_null", F.col(f"_n{i}"))) for i, c in enumerate(columns)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    per_column = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"_n{i}").alias("n")) for i, c in enumerate(columns)])
+    )
+    return counts.select(per_column.alias("_r")).select(
+        F.lit(table).alias("table"),
+        F.col("_r.c").alias("columns"),
+        F.lit("not_null").alias("check"),
+        F.col("_r.n").cast("long").alias("failures"),
+    )
 
 
 def _repeats(df: DataFrame, table: str, columns: Sequence[str], check: str) -> DataFrame:
