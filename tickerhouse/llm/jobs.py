@@ -11,17 +11,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerhouse.llm.common import read_table
+from tickerhouse.llm.bloom_lm import score_documents
+from tickerhouse.llm.common import read_table, shared_path
 from tickerhouse.llm.decontaminate import contamination
+from tickerhouse.llm.language import learn_languages
+from tickerhouse.llm.nearest import top_inner_products
 from tickerhouse.llm.packing import pack
 from tickerhouse.llm.pii import with_surrogates
 from tickerhouse.llm.quality import THRESHOLD, learn_quality
 from tickerhouse.llm.simhash import near_duplicate_groups
+from tickerhouse.llm.token_files import ids_crc32, read_token_files, write_token_files
 from tickerhouse.llm.tokens import tokenizer_path
+from tickerhouse.llm.warc import read_archives, write_archives
 
 # The key of the surrogates. Set PII_KEY to a secret of your own in production.
 PII_KEY_VARIABLE, PII_DEFAULT_KEY = "PII_KEY", "surrogates"
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
+FILES_TOKENIZER, FILES_END_ID = "byte_bpe_50k.json", 2
+# The pages have no fetch time, so their archive records all bear this one.
+ARCHIVE_DATE = "2025-01-01T00:00:00Z"
+NEAREST, VECTOR_SCALE, QUERY_STEP = 5, 256, 50
 
 
 def id_remainder(divisor: int) -> Column:
@@ -70,3 +79,45 @@ def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences."""
     return pack(read_table(spark, folder, "documents"), tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back, and report each record."""
+    pages = read_table(spark, folder, "pages").select(
+        F.col("page_id").cast("long").alias("record_id"), F.col("url").alias("uri"),
+        F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
+    )
+    chunks = read_archives(write_archives(pages, shared_path(spark, "archives"), ARCHIVE_DATE), with_data=False)
+    return chunks.where("is_last").select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability. A seventh of the documents is held out from learning."""
+    held_out = id_remainder(7) == 2
+    scores = score_documents(read_table(spark, folder, "documents").select("doc_id", "text"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids as ORC files, read them back, and report each document."""
+    path = shared_path(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), path, tokenizer_path(FILES_TOKENIZER), FILES_END_ID)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", ids_crc32(F.col("ids")).alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_inner_products(vectors, F.col("vec_id") % QUERY_STEP == 0, NEAREST, VECTOR_SCALE)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language. A quarter of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    held_out = id_remainder(4) == 2
+    model = learn_languages(docs, ~held_out)
+    return docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("p")).select(
+        "doc_id", "held_out", "p.lang_pred", "p.score"
+    )

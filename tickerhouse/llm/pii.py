@@ -99,7 +99,8 @@ def _spell(value: str, key: bytes, kind: str) -> str:
     for char, alphabet in zip(reversed(value), reversed(alphabets)):
         if alphabet:
             number, digit = divmod(number, len(alphabet))
-            out.append(alphabet[digit].upper() if char.isupper() else alphabet[digit])
+            upper = value.isupper() if hexadecimal else char.isupper()
+            out.append(alphabet[digit].upper() if upper else alphabet[digit])
         else:
             out.append(char)
     return "".join(reversed(out))

@@ -98,6 +98,7 @@ def fit_quality_model(
     against it instead, which keeps the network from memorising the unlabelled texts.
     """
     every = np.r_[positive, unlabelled]
+    every = every if len(every) else np.zeros((1, N_FEATURES))
     rng = np.random.default_rng(7)
     model = QualityModel(
         every.mean(axis=0), every.std(axis=0) + 1e-3,
