@@ -35,8 +35,9 @@ PROBES = 4
 LEVEL_BASE = 1.5
 # How many tokens of evidence after a word outweigh the word-alone estimate.
 SMOOTHING = 50.0
-# Tokens counted together by a task, and n-grams merged together.
-CHUNK_TOKENS = 2_000_000
+# Tokens counted together by a task, n-grams merged together, and tokens scored together.
+CHUNK_TOKENS = 1_000_000
+SCORED_TOKENS = 200_000
 # Words whose exact counts are sent to all tasks.
 FREQUENT_WORDS = 1 << 20
 
@@ -268,7 +269,7 @@ def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
                 ids.append(doc_id)
                 held.append(token_hashes(data))
                 size += len(held[-1])
-                if size >= CHUNK_TOKENS // 2:
+                if size >= SCORED_TOKENS:
                     yield score_batch(ids, held, row)
                     row += len(ids)
                     ids, held, size = [], [], 0
