@@ -55,6 +55,31 @@ def test_parse_hand_document(spark):
     )
 
 
+def test_odd_lines_and_dates_are_rejected_and_do_not_stop_the_load(spark, warehouse):
+    head = "CIK|Company Name|Form Type|Date Filed|Filename\n"
+    # A carriage return does not end a line, so the first document's header is not at a line's start.
+    preamble = "note\rCIK|a|10-K|2024-01-02|b.txt\n"
+    dates = ["2024-01-02", "0000-01-01", "+12024-02-15", "2024-1-2", "2024-01-02\r", "99990101"]
+    body = preamble + head + "----\n----\r\n" + "\n".join(f"{i}|x|10-K|{d}|f{i}.txt" for i, d in enumerate(dates))
+    docs = pages(spark, [(200, body)])
+    assert rows(M.parse_master_index(docs), "cik", "date_filed") == [
+        ("0000000000", dt.date(2024, 1, 2)), ("0000000005", dt.date(9999, 1, 1))
+    ]
+    reasons = {r["line"]: r["reason"] for r in M.index_parse_rejects(docs).collect()}
+    assert reasons.pop("----\r") == "field_count"
+    assert set(reasons.values()) == {"bad_date"} and len(reasons) == 4
+    for _ in range(2):
+        load = load_filing_index(warehouse, docs, "2024-12-01")
+    assert load.count == 0
+
+
+def test_quarters_without_new_rows_are_reported(spark, warehouse):
+    ts, body = dt.datetime(2024, 4, 2), "CIK|\n1|x|10-K|2024-01-02|f.txt"
+    docs = spark.createDataFrame([(i, 2024, i, 1, 200, ts, body) for i in (1, 2)], schemas.INDEX_PAGES)
+    load = load_filing_index(warehouse, docs, "2024-12-01")
+    assert rows(load.per_quarter) == [(2024, 1, 1), (2024, 2, 0)]
+
+
 def test_no_header_and_failed_documents_give_nothing(spark):
     without_header = BODY.replace("CIK|Company Name", "Cik Company Name")
     parsed = M.parse_master_index(pages(spark, [(200, without_header), (404, BODY), (200, None)]))

@@ -14,6 +14,7 @@ from tickerhouse.functions import previous_weekday
 from tickerhouse.operators import prices as P
 from tickerhouse.operators.keyed import new_rows
 from tickerhouse.plans.common import landed
+from tickerhouse.plans.price_jobs import merge_into_current
 from tickerhouse.plans.prices import (
     landed_answers,
     load_prices,
@@ -22,7 +23,7 @@ from tickerhouse.plans.prices import (
     weekdays_in,
 )
 from tickerhouse.plans.reference import build_universe
-from tickerhouse.sinks.tables import append_counted, append_new, replace_table
+from tickerhouse.sinks.tables import append_counted, append_new
 from tickerhouse.warehouse import new_warehouse
 
 D = dt.date
@@ -112,25 +113,6 @@ def test_date_bounded_keyed_append_equals_the_unbounded_one(spark):
     assert results[1][0] == 2
 
 
-def test_lagging_watermark_table_stores_the_same_prices(spark, sf001):
-    listing = landed(spark, sf001).symbol_listing
-    answers = landed_answers(landed(spark, sf001).price_bars)
-    kept, lagging = new_warehouse(spark, "kept"), new_warehouse(spark, "lagging")
-    for wh in (kept, lagging):
-        build_universe(wh, listing)
-        load_prices(wh, wh.read("dim_ticker"), "2024-12-02", answers=answers, report=False)
-        assert rows(wh.read("raw_price_watermark")) == rows(P.price_watermarks(wh.read("raw_price")))
-    # A watermark table left behind by a run stopped before its last write:
-    # some tickers missing, the others a week behind the stored prices.
-    behind = lagging.read("raw_price_watermark").where(F.col("ticker") >= "M")
-    replace_table(lagging, "raw_price_watermark", behind.withColumn("max_date", F.date_sub("max_date", 7)))
-    for wh in (kept, lagging):
-        load_prices(wh, wh.read("dim_ticker"), "2025-01-02", answers=answers)
-    assert rows(kept.read("raw_price")) == rows(lagging.read("raw_price"))
-    for wh in (kept, lagging):
-        assert rows(wh.read("raw_price_watermark")) == rows(P.price_watermarks(wh.read("raw_price")))
-
-
 def test_second_load_adds_nothing_and_unlisted_tickers_stay_out(spark, sf001, warehouse):
     build_universe(warehouse, landed(spark, sf001).symbol_listing)
     answers = landed_answers(landed(spark, sf001).price_bars)
@@ -180,8 +162,87 @@ def test_one_pass_replay_equals_running_every_day(spark, sf001):
     replay_price_loads(loop, loop.read("dim_ticker"), bars, weekdays_in("2024-11-25", "2024-12-13"))
     replay_price_loads_in_one_pass(one, one.read("dim_ticker"), bars, "2024-11-25", "2024-12-13")
     assert rows(loop.read("raw_price")) == rows(one.read("raw_price"))
+
+
+def _answers(spark, bars):
+    """Landed answers from (ticker, day of January 2024, close, fetch id, day it arrived)."""
+    return spark.createDataFrame(
+        [(t, dt.datetime(2024, 1, d), c, c, c, c, 1, 0.0, 0.0, i, dt.datetime(2024, 1, at)) for t, d, c, i, at in bars],
+        schemas.PRICE_BARS,
+    )
+
+
+def test_a_late_day_stays_out(spark):
+    bars = _answers(spark, [("A", 2, 1.0, 1, 3), ("A", 4, 3.0, 2, 5), ("A", 3, 2.0, 3, 8), ("A", 8, 4.0, 4, 9)])
+    universe = spark.createDataFrame([("A",)], "symbol string")
+    expected = [(dt.date(2024, 1, d), c) for d, c in ((2, 1.0), (4, 3.0), (8, 4.0))]
+    loop, one = new_warehouse(spark, "late-loop"), new_warehouse(spark, "late-one")
     for wh in (loop, one):
-        assert rows(wh.read("raw_price_watermark")) == rows(P.price_watermarks(wh.read("raw_price")))
+        # Days 2 and 4 are stored before the replay begins; day 3 arrives during it.
+        replay_price_loads(wh, universe, bars, [dt.date(2024, 1, 4), dt.date(2024, 1, 5), dt.date(2024, 1, 8)])
+    replay_price_loads(loop, universe, bars, weekdays_in("2024-01-09", "2024-01-12"))
+    replay_price_loads_in_one_pass(one, universe, bars, "2024-01-09", "2024-01-12")
+    assert rows(loop.read("raw_price"), "date", "close") == expected
+    assert rows(one.read("raw_price"), "date", "close") == expected
+
+
+def test_loads_do_not_depend_on_the_session_time_zone(spark):
+    from tickerhouse.operators.filings import filing_records
+
+    bars = _answers(spark, [("A", 1, 1.0, 1, 2), ("A", 2, 2.0, 2, 3)])
+    fetched = spark.createDataFrame([("A", "1", "10-K", dt.date(2024, 1, 1), "x/a.txt", "text")],
+                                    "ticker string, cik string, form_type string, date_filed date, filename string, text string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert P.fetched_before(bars, "2024-01-03").count() == 1
+            stamped = filing_records(fetched, "2024-01-02").first()["downloaded_at"]
+            assert stamped == dt.datetime(2024, 1, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_latest_bar_is_a_hash_aggregate(spark):
+    bars = landed_answers(_answers(spark, [("A", 2, 1.0, 1, 3), ("A", 2, 5.0, 7, 4), ("A", 2, 4.0, 6, 4)]))
+    latest = P.latest_bar_per_day(bars)
+    assert rows(latest, "close", "fetch_id") == [(5.0, 7)]
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_a_failed_merge_keeps_the_old_prices(spark, monkeypatch):
+    wh = new_warehouse(spark, "merge-fails")
+    merge_into_current(wh, landed_answers(_answers(spark, [("A", 2, 1.0, 1, 3), ("A", 3, 2.0, 1, 4)])))
+    broken = F.udf(lambda day: 1 // 0, "double")("date")
+    later = landed_answers(_answers(spark, [("A", 3, 9.0, 2, 5)]))
+    with pytest.raises(Exception):
+        merge_into_current(wh, later.withColumn("close", broken))
+    assert rows(wh.read("current_price"), "close") == [(1.0,), (2.0,)]
+    merge_into_current(wh, later)
+    assert rows(wh.read("current_price"), "close") == [(1.0,), (9.0,)]
+    assert len(wh.old_versions("current_price")) == 1
+
+
+def test_live_load_stores_only_what_was_asked_and_reports_failures(spark):
+    wh = new_warehouse(spark, "live-load")
+    universe = spark.createDataFrame([("A",), ("BAD",), ("OLD",)], "symbol string")
+    append_counted(wh, "raw_price", spark.createDataFrame([("OLD", dt.date(2024, 1, 4), *[1.0] * 4, 1)], schemas.RAW_PRICE))
+
+    def vendor(ticker, start, end):
+        if ticker == "BAD":
+            raise RuntimeError("vendor down")
+        return pd.DataFrame({"date": pd.date_range("2024-01-02", "2024-01-09"), **dict.fromkeys(["open", "high", "low", "close"], 2.0), "volume": 3})
+
+    load = load_prices(wh, universe, "2024-01-05", vendor=vendor)
+    assert load.count == 3
+    day = dt.date(2024, 1, 2)
+    got = {r["ticker"]: tuple(r)[1:] for r in load.outcomes.collect()}
+    assert got == {
+        "A": ("full", "ok", None, 3, day, dt.date(2024, 1, 4)),
+        "BAD": ("full", "error", "RuntimeError: vendor down", 0, None, None),
+        "OLD": ("up_to_date", "ok", None, 0, None, None),
+    }
 
 
 def test_merge_latest_in_batches_equals_one_batch(spark, sf001):

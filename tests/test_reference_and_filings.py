@@ -15,9 +15,11 @@ from tickerhouse.operators.reference_data import ticker_cik_map, ticker_universe
 from tickerhouse.plans.filing_jobs import first_text_load, stored_inputs
 from tickerhouse.plans.filings import load_filing_texts
 from tickerhouse.plans.common import landed
+from tickerhouse.plans.index import load_filing_index
 from tickerhouse.plans.reference import load_companies
-from tickerhouse.sinks.tables import append_counted
+from tickerhouse.sinks.tables import append_counted, export_csv
 from tickerhouse.sources.company_file import flatten_company_entries, loadable_entries, read_company_file
+from tickerhouse.sources.listings import read_ticker_seed
 from tickerhouse.sources.master_index import parse_master_index
 from tickerhouse.warehouse import new_warehouse
 from tests.test_index import BODY, pages
@@ -192,3 +194,32 @@ def test_stale_filers_by_a_hand_count(spark):
         ("C1", "Gamma", D(2021, 3, 1), None, 2),
         ("F1", "Phi One", D(2024, 3, 1), None, 1),
     ]
+
+
+def test_seed_symbols_with_quotes_come_back(spark, warehouse):
+    path = warehouse.path("seeds/quotes")
+    export_csv(spark.createDataFrame([('A"B',), (" C ",), ('"D"',)], "symbol string"), path)
+    assert rows(read_ticker_seed(spark, path)) == [(" C ",), ('"D"',), ('A"B',)]
+
+
+def test_live_filing_load_reports_what_it_could_not_get(spark, warehouse):
+    def archive(url):
+        """A made-up archive with one index file and three filings, one broken and one empty."""
+        if "QTR" in url:
+            if "2024/QTR1" not in url:
+                raise TimeoutError("slow")
+            return 200, "CIK|\n" + "\n".join(f"{n}|x|10-K|2024-02-01|edgar/data/{n}/a{n}.txt" for n in (1, 2, 3))
+        if "data/1/" in url:
+            return 404, None
+        return 200, "" if "data/2/" in url else "text"
+
+    companies = [(str(n), n, ticker, "x") for n, ticker in ((1, "A"), (2, "B"), (3, "C"), (3, "D"))]
+    load_companies(warehouse, spark.createDataFrame(companies, "entry_key string, cik_str long, ticker string, title string"))
+    index = load_filing_index(warehouse, None, "2024-05-15", from_year=2024, fetcher=archive)
+    assert index.count == 3 and rows(index.failures, "year", "quarter") == [(2024, 2)]
+    load = load_filing_texts(warehouse, None, "2024-05-15", fetcher=archive)
+    assert rows(load.outcomes, "ticker", "accession", "status", "content") == [
+        ("A", "a1", "failed", None), ("B", "a2", "empty", None), ("C", "a3", "stored", "text"), ("D", "a3", "stored", "text")
+    ]
+    assert rows(warehouse.read("raw_filing"), "ticker", "content") == [("C", "text"), ("D", "text")]
+    assert load_filing_texts(warehouse, None, "2024-05-15", fetcher=archive).count == 0

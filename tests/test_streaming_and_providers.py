@@ -18,7 +18,9 @@ from tickerhouse.plans.prices import landed_answers
 from tickerhouse.sinks.tables import replace_table
 from tickerhouse.sources import providers
 from tickerhouse.streaming.fetch_status import current_status, start_fetch_status
-from tickerhouse.streaming.price_bars_store import start_bar_store
+from tickerhouse.streaming.filing_docs_store import start_text_store, streamed_filings
+from tickerhouse.streaming.index_pages_parse import start_index_parser, streamed_index
+from tickerhouse.streaming.price_bars_store import start_bar_store, streamed_prices
 from tickerhouse.streaming.price_profile import current_profile, start_profile
 from tickerhouse.warehouse import new_warehouse
 
@@ -46,22 +48,42 @@ def test_bar_store_keeps_first_arrival_across_batches_and_restart(spark):
     _bars(spark, second).coalesce(1).write.mode("append").parquet(landing)
     start_bar_store(spark, landing, wh, checkpoint, files_per_batch=1)
     start_bar_store(spark, landing, wh, checkpoint, files_per_batch=1)
-    got = rows(wh.read("raw_price"), "date", "close")
+    got = rows(streamed_prices(wh), "date", "close")
     assert got == [(D(2024, 1, 2), 1.0), (D(2024, 1, 3), 2.0), (D(2024, 1, 4), 3.0)]
 
 
-def test_bar_store_advances_a_kept_watermark_table(spark):
-    wh = new_warehouse(spark, "stream-mark")
-    landing = wh.path("landing")
-    checkpoint = wh.path("_checkpoints/bars")
-    replace_table(wh, "raw_price_watermark", spark.createDataFrame([("A", D(2024, 1, 1)), ("Z", D(2024, 1, 9))], schemas.RAW_PRICE_WATERMARK))
-    # Invented answers, one with no ticker.
-    first = [_bar("A", D(2024, 1, 2), 1.0, 1, T(2024, 1, 3)), _bar("B", D(2024, 1, 5), 2.0, 1, T(2024, 1, 6))]
-    second = [_bar("A", D(2024, 1, 8), 3.0, 2, T(2024, 1, 9)), _bar(None, D(2024, 1, 9), 3.0, 2, T(2024, 1, 9))]
-    for batch in (first, second):
-        _bars(spark, batch).coalesce(1).write.mode("append").parquet(landing)
-        start_bar_store(spark, landing, wh, checkpoint, files_per_batch=1)
-    assert rows(wh.read("raw_price_watermark")) == [("A", D(2024, 1, 8)), ("B", D(2024, 1, 5)), ("Z", D(2024, 1, 9))]
+def test_bar_store_takes_files_in_any_order(spark):
+    early = [_bar("A", D(2024, 1, 2), 1.0, 1, T(2024, 1, 3))]
+    late = [_bar("A", D(2024, 1, 2), 9.0, 2, T(2024, 1, 4)), _bar("A", D(2024, 1, 3), 9.0, 2, T(2024, 1, 4))]
+    for files_per_batch in (None, 1):
+        wh = new_warehouse(spark, "stream-order")
+        for bars in (late, early, late):
+            _bars(spark, bars).coalesce(1).write.mode("append").parquet(wh.path("landing"))
+            if files_per_batch:
+                start_bar_store(spark, wh.path("landing"), wh, wh.path("_checkpoints/bars"), files_per_batch=1)
+        start_bar_store(spark, wh.path("landing"), wh, wh.path("_checkpoints/bars"), files_per_batch=files_per_batch)
+        assert rows(streamed_prices(wh), "date", "close") == [(D(2024, 1, 2), 1.0), (D(2024, 1, 3), 9.0)]
+
+
+def test_index_and_text_stores_take_files_in_any_order(spark):
+    head = "CIK|Company Name|Form Type|Date Filed|Filename\n---\n"
+    line = "7|{}|10-K|2024-02-01|edgar/data/7/7-1.txt\n"
+    pages = [(2, 2024, 1, 1, 200, T(2024, 3, 2), head + line.format("LATER")), (1, 2024, 1, 1, 200, T(2024, 3, 1), head + line.format("First"))]
+    docs = [(2, "edgar/data/7/7-1.txt", 200, T(2024, 3, 2), "later"), (1, "edgar/data/7/7-1.txt", 200, T(2024, 3, 1), "first")]
+    queue = [("A", "0000000007", "10-K", D(2024, 2, 1), 2024, 1, "edgar/data/7/7-1.txt", "u")]
+    for together in (True, False):
+        wh = new_warehouse(spark, "stream-stores")
+        replace_table(wh, "stg_filing_download_queue", spark.createDataFrame(queue, schemas.FILING_QUEUE))
+        for i in range(2):
+            page = spark.createDataFrame(pages if together else pages[i : i + 1], schemas.INDEX_PAGES.fieldNames())
+            text = spark.createDataFrame(docs if together else docs[i : i + 1], schemas.FILING_DOCS.fieldNames())
+            for frame, schema, name in ((page, schemas.INDEX_PAGES, "pages"), (text, schemas.FILING_DOCS, "docs")):
+                cast = frame.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+                cast.coalesce(1).write.mode("append").parquet(wh.path(name))
+            start_index_parser(spark, wh.path("pages"), wh, wh.path("_checkpoints/pages"))
+            start_text_store(spark, wh.path("docs"), wh, wh.path("_checkpoints/docs"))
+        assert rows(streamed_index(wh), "cik", "company_name") == [("0000000007", "First")]
+        assert rows(streamed_filings(wh), "ticker", "content") == [("A", "first")]
 
 
 def test_profile_stream_equals_batch_profile(spark, sf001):

@@ -3,6 +3,7 @@
 from tickerhouse.functions.dates import (
     as_date,
     as_timestamp,
+    timestamp_literal,
     is_weekday,
     previous_weekday,
     quarter_number,
@@ -26,6 +27,7 @@ __all__ = [
     "archive_url",
     "as_date",
     "as_timestamp",
+    "timestamp_literal",
     "header_value",
     "is_weekday",
     "normalize_ticker",

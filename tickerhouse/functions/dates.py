@@ -30,6 +30,11 @@ def as_timestamp(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
+def timestamp_literal(value) -> Column:
+    """A literal without a zone. ``F.lit`` of a datetime would be an instant and shift with the session's zone."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def previous_weekday(as_of) -> dt.date:
     """The last Monday-to-Friday day strictly before ``as_of``; holidays are not known.
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerhouse.functions import accession_from_filename, archive_url, as_timestamp, header_value
+from tickerhouse.functions import accession_from_filename, archive_url, header_value, timestamp_literal
 
 # Form types the queue fetches: annual and quarterly reports, amendments excluded.
 REPORT_FORMS = ("10-K", "10-Q")
@@ -74,7 +74,10 @@ def fetch_documents(queue: DataFrame, filing_docs: DataFrame) -> DataFrame:
     """The text behind each distinct queued URL, once; null when no good fetch exists."""
     urls = queue.select("full_url", "filename").distinct()
     with_id = urls.join(text_winners(filing_docs), "filename", "left")
-    return attach_text(with_id, filing_docs).select("full_url", "filename", "text")
+    columns = ["full_url", "filename", "text"]
+    found = attach_text(with_id.where(F.col("fetch_id").isNotNull()), filing_docs, how="inner").select(*columns)
+    missing = with_id.where(F.col("fetch_id").isNull()).withColumn("text", F.lit(None).cast("string"))
+    return found.unionByName(missing.select(*columns))
 
 
 def filing_records(fetched: DataFrame, downloaded_at) -> DataFrame:
@@ -86,7 +89,7 @@ def filing_records(fetched: DataFrame, downloaded_at) -> DataFrame:
         "form_type",
         F.col("date_filed").alias("filing_date"),
         F.col("text").alias("content"),
-        F.lit(as_timestamp(downloaded_at)).cast("timestamp_ntz").alias("downloaded_at"),
+        timestamp_literal(downloaded_at).alias("downloaded_at"),
     )
 
 
@@ -118,7 +121,7 @@ def records_from_keys(keys: DataFrame, filing_docs: DataFrame, downloaded_at) ->
         "form_type",
         "filing_date",
         "content",
-        F.lit(as_timestamp(downloaded_at)).cast("timestamp_ntz").alias("downloaded_at"),
+        timestamp_literal(downloaded_at).alias("downloaded_at"),
     )
 
 

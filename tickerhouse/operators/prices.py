@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerhouse.functions import as_timestamp, is_weekday, previous_weekday, weekdays_between
+from tickerhouse.functions import is_weekday, previous_weekday, timestamp_literal, weekdays_between
 from tickerhouse.operators.keyed import one_per_key
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
@@ -42,7 +42,7 @@ def normalize_price_bars(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
 def fetched_before(bars: DataFrame, as_of) -> DataFrame:
     """Answers that had arrived before ``as_of`` (a date means its midnight)."""
-    return bars.where(F.col("fetched_at") < F.lit(as_timestamp(as_of)))
+    return bars.where(F.col("fetched_at") < timestamp_literal(as_of))
 
 
 def price_watermarks(raw_price: DataFrame) -> DataFrame:
@@ -73,8 +73,18 @@ def plan_price_fetch(tickers: DataFrame, watermarks: DataFrame, as_of) -> DataFr
 
 
 def latest_bar_per_day(bars: DataFrame) -> DataFrame:
-    """One bar per (ticker, date): the latest answer, ties to the larger fetch id."""
-    return one_per_key(bars, ["ticker", "date"], last=["fetched_at", "fetch_id"])
+    """One bar per (ticker, date): the latest answer, ties to the larger fetch id.
+
+    Arrival time and fetch id form one number, so the pick is a hash aggregate with a
+    partial step and no sort. Bars of one answer and day are copies of each other.
+    """
+    micros = F.timestamp_diff("MICROSECOND", timestamp_literal("1970-01-01"), F.col("fetched_at"))
+    arrival = micros.cast("decimal(18,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("fetch_id").cast("decimal(19,0)")
+    rest = [c for c in bars.columns if c not in ("ticker", "date")]
+    picked = bars.withColumn("_arrival", arrival).groupBy("ticker", "date").agg(
+        *[F.max_by(c, "_arrival").alias(c) for c in rest]
+    )
+    return picked.select(*bars.columns)
 
 
 def answer_price_plan(plan: DataFrame, bars: DataFrame, as_of) -> DataFrame:
@@ -108,6 +118,18 @@ def price_load_summary(tickers: DataFrame, inserted: DataFrame) -> DataFrame:
     )
 
 
+def live_load_outcomes(plan: DataFrame, fetched: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per planned ticker of a live load: action, status, message, rows_inserted, first_date and last_date.
+
+    A ticker that was up to date was not asked and counts as ``ok``.
+    """
+    answers = fetched.groupBy("ticker").agg(F.max("status").alias("status"), F.max("message").alias("message"))
+    return plan.select("ticker", "action").join(answers, "ticker", "left").join(summary, "ticker", "left").select(
+        "ticker", "action", F.coalesce("status", F.lit("ok")).alias("status"), "message",
+        F.coalesce("inserted", F.lit(0)).cast("long").alias("rows_inserted"), "first_date", "last_date",
+    )
+
+
 def price_load_totals(summary: DataFrame, first_n: int = 10) -> DataFrame:
     """One row: tickers visited, rows inserted, skipped tickers and the first ``first_n`` of them by name.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerhouse import schemas
-from tickerhouse.operators.checks import failed_checks, run_checks
+from tickerhouse.operators.checks import run_checks
 from tickerhouse.operators.keyed import one_per_key
 from tickerhouse.operators.prices import normalize_price_bars
 from tickerhouse.operators.reference_data import ticker_universe
@@ -60,9 +60,11 @@ def index_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_checks(tables: dict, rules) -> DataFrame:
-    """Run data checks and log every failed one; return all results."""
-    results = run_checks(tables, rules)
-    for row in failed_checks(results).collect():
+    """Run data checks once, log every failed one, and return all results, one row per rule."""
+    checked = run_checks(tables, rules)
+    rows = checked.collect()
+    results = checked.sparkSession.createDataFrame(rows, checked.schema)
+    for row in (row for row in rows if not row["passed"]):
         log.warning("data check failed: %s(%s) %s: %d", row["check"], row["columns"], row["table"], row["failures"])
     return results
 

@@ -32,7 +32,6 @@ from tickerhouse.plans.reference import load_companies
 from tickerhouse.sinks.tables import append_counted
 from tickerhouse.sources.company_file import flatten_company_entries
 from tickerhouse.sources.master_index import parse_master_index
-from tickerhouse.sources.providers import LandedTextArchive, fetch_texts_live
 from tickerhouse.warehouse import Warehouse, new_warehouse
 
 
@@ -136,24 +135,6 @@ def data_checks(spark: SparkSession, folder: str) -> DataFrame:
     return report_checks(tables, DECLARED_RULES)
 
 
-def filing_fetch_live(spark: SparkSession, folder: str, concurrency: int = 8) -> DataFrame:
-    """Fetch every queued URL once inside tasks, failures as rows, and land the results.
-
-    The fetcher here answers from the landed fetches (an archive mirror);
-    :class:`tickerhouse.sources.providers.HttpTextFetcher` fetches the live archive.
-    """
-    queue = first_run_queue(spark, folder)
-    prefix_len = len(ARCHIVE_ROOT)
-    mirror = LandedTextArchive(
-        landed(spark, folder).path("filing_docs"), "filename", lambda url: url[prefix_len:], order=("fetched_at", "fetch_id")
-    )
-    docs = fetch_texts_live(queue.select(queue.full_url.alias("url")), mirror, concurrency=concurrency)
-    wh = new_warehouse(spark, "live-filings")
-    path = wh.path("filing_documents")
-    docs.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # Reference SQL (DuckDB) of the jobs above; tests compare each job with it.
 _FILING_CTES = (SQL_INDEX, SQL_DIM_CIK, SQL_FILINGS)
 

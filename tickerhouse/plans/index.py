@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerhouse import schemas
-from tickerhouse.functions import as_date, as_timestamp
+from tickerhouse.functions import as_date, timestamp_literal
 from tickerhouse.operators.index import plan_index_quarters, watermark_number
 from tickerhouse.sinks.tables import append_new, ensure_table
 from tickerhouse.sources.master_index import parsed_with_documents, readable_documents
+from tickerhouse.sources.providers import fetch_texts_live
 from tickerhouse.warehouse import Warehouse, ensure_checkpoint_dir
 
 # Among parsed rows sharing a key, the row from the earliest document quarter
@@ -36,10 +37,19 @@ class IndexLoad:
     inserted: DataFrame  # appended rows with doc_year and doc_quarter
     count: int
     per_quarter: DataFrame  # (year, quarter, inserted) by document quarter
+    failures: DataFrame | None = None  # live loads: (year, quarter, url, http_status, message) of files not obtained
+
+
+def fetched_index_pages(plan: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Fetched master-index files as index documents: one page per planned quarter."""
+    return plan.select("year", "quarter", "url").join(fetched, "url").select(
+        (F.col("year") * 4 + F.col("quarter") - 1).cast("long").alias("page_id"), "year", "quarter",
+        F.lit(1).alias("page_no"), "http_status", "fetched_at", "body", "url", "message",
+    )
 
 
 def load_filing_index(
-    wh: Warehouse, pages: DataFrame, as_of, from_year: int = 1994, reopen_latest: bool = False
+    wh: Warehouse, pages: DataFrame | None, as_of, from_year: int = 1994, reopen_latest: bool = False, fetcher=None
 ) -> IndexLoad:
     """Run the index load for ``as_of`` over ``wh``'s ``raw_filing_index``.
 
@@ -47,6 +57,9 @@ def load_filing_index(
     headerless documents are skipped. The quarter plan is broadcast: it has
     at most one row per calendar quarter since ``from_year``.
 
+    Without ``pages``, ``fetcher``, a callable from a URL to (status, text), is
+    asked for the file of every planned quarter; failed ones are in ``failures``.
+
     Over a non-empty table the parsed rows are checkpointed, and the keyed
     append compares them only with stored rows filed within their range of
     filing dates (the date is part of the key, so nothing is missed).
@@ -59,7 +72,15 @@ def load_filing_index(
     stored = wh.read("raw_filing_index")
     watermark = watermark_number(stored)
     plan = plan_index_quarters(wh.spark, watermark, as_of, from_year, reopen_latest)
-    visible = readable_documents(pages).where(F.col("fetched_at") < F.lit(as_timestamp(as_of)))
+    failures = None
+    if fetcher is not None:
+        fetched = fetch_texts_live(plan.select("url"), fetcher)
+        asked = fetched_index_pages(plan, fetched).checkpoint(eager=True)
+        good = (F.col("http_status") == 200) & F.col("body").isNotNull()
+        failures = asked.where(~F.coalesce(good, F.lit(False))).select("year", "quarter", "url", "http_status", "message")
+        visible = readable_documents(asked)
+    else:
+        visible = readable_documents(pages).where(F.col("fetched_at") < timestamp_literal(as_of))
     docs = visible.join(F.broadcast(plan.select("year", "quarter")), ["year", "quarter"], "left_semi")
     parsed = parsed_with_documents(docs)
     low = high = None
@@ -77,10 +98,14 @@ def load_filing_index(
         stored_where=None if low is None else F.col("date_filed").between(F.lit(low), F.lit(high)),
         sort_by=FILED_ORDER,
     )
-    per_quarter = inserted.groupBy(F.col("doc_year").alias("year"), F.col("doc_quarter").alias("quarter")).agg(
-        F.count(F.lit(1)).alias("inserted")
+    # Quarters whose rows were all stored before, or count under an earlier quarter, show 0.
+    quarter = [F.col("doc_year").alias("year"), F.col("doc_quarter").alias("quarter")]
+    per_quarter = (
+        parsed.select(*quarter, F.lit(0).alias("n")).distinct()
+        .unionByName(inserted.select(*quarter, F.lit(1).alias("n")))
+        .groupBy("year", "quarter").agg(F.sum("n").alias("inserted"))
     )
-    return IndexLoad(inserted, count, per_quarter)
+    return IndexLoad(inserted, count, per_quarter, failures)
 
 
 def arrival_days(pages: DataFrame, start, end) -> list[dt.date]:
@@ -151,7 +176,7 @@ def replay_index_loads_in_one_pass(wh: Warehouse, pages: DataFrame, start, end,
     ensure_checkpoint_dir(wh.spark)
     first, last = as_date(start), as_date(end)
     watermark = watermark_number(wh.read("raw_filing_index"))
-    visible = readable_documents(pages).where(F.col("fetched_at") < F.lit(as_timestamp(last + dt.timedelta(days=1))))
+    visible = readable_documents(pages).where(F.col("fetched_at") < timestamp_literal(last + dt.timedelta(days=1)))
     quarter_begins = F.make_date("doc_year", F.col("doc_quarter") * 3 - 2, F.lit(1))
     run_day = F.greatest(F.lit(first), F.to_date("fetched_at"), F.date_sub(quarter_begins, 1))
     doc_q = F.col("doc_year") * 4 + F.col("doc_quarter") - 1
@@ -213,7 +238,7 @@ def lost_index_rows(stored: DataFrame, pages: DataFrame, as_of) -> DataFrame:
     many tasks.
     """
     key = list(schemas.RAW_FILING_INDEX_KEY)
-    visible = readable_documents(pages).where(F.col("fetched_at") < F.lit(as_timestamp(as_of)))
+    visible = readable_documents(pages).where(F.col("fetched_at") < timestamp_literal(as_of))
     lost = parsed_with_documents(visible).join(stored.select(*key), key, "left_anti")
     return lost.groupBy(F.col("doc_year").alias("year"), F.col("doc_quarter").alias("quarter")).agg(
         F.count_distinct("page_id").alias("documents"),

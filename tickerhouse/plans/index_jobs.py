@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerhouse import schemas
-from tickerhouse.functions import MASTER_INDEX_URL
+from tickerhouse.functions import timestamp_literal
 from tickerhouse.operators import approx
 from tickerhouse.operators import index as I
 from tickerhouse.plans.common import DEFAULT_AS_OF, SQL_INDEX, index_rows, landed, reference_sql
 from tickerhouse.plans.index import load_filing_index, lost_index_rows, replay_index_loads_in_one_pass
 from tickerhouse.sinks.tables import append_counted, append_new
 from tickerhouse.sources import master_index as M
-from tickerhouse.sources.providers import fetch_texts_live
 from tickerhouse.warehouse import new_warehouse
 
 # Cut time between the stored rows and the new batch of the keyed-append report.
@@ -97,51 +96,13 @@ def keyed_new_rows(spark: SparkSession, folder: str, cut=KEYED_CUT) -> DataFrame
     """
     pages = landed(spark, folder).index_pages
     wh = new_warehouse(spark, "keyed")
-    earlier = M.parse_master_index(pages.where(F.col("fetched_at") < F.lit(cut)))
+    earlier = M.parse_master_index(pages.where(F.col("fetched_at") < timestamp_literal(cut)))
     append_counted(wh, "raw_filing_index", earlier)
-    later = M.parse_master_index(pages.where(F.col("fetched_at") >= F.lit(cut)))
+    later = M.parse_master_index(pages.where(F.col("fetched_at") >= timestamp_literal(cut)))
     added, _ = append_new(wh, "raw_filing_index", later, schemas.RAW_FILING_INDEX_KEY, first=["company_name"])
     return added
 
 
-def index_fetch_live(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, from_year: int = 1994) -> DataFrame:
-    """Fetch the master index of every planned quarter inside tasks and land the documents.
-
-    The fetcher here answers from the landed documents (an archive mirror);
-    :class:`tickerhouse.sources.providers.HttpTextFetcher` fetches the live archive.
-    """
-    plan = I.plan_index_quarters(spark, None, as_of, from_year)
-    url_pattern = MASTER_INDEX_URL.format(year="(\\d+)", quarter="(\\d)")
-    pages_path = landed(spark, folder).path("index_pages")
-
-    docs = fetch_texts_live(plan.select("url"), _QuarterMirror(pages_path, url_pattern))
-    wh = new_warehouse(spark, "live-index")
-    path = wh.path("index_documents")
-    plan.join(docs, "url").write.parquet(path)
-    return spark.read.parquet(path)
-
-
-class _QuarterMirror:
-    """Answers a quarter's master-index URL with that quarter's landed documents joined in page order."""
-
-    def __init__(self, path: str, url_pattern: str):
-        self.path = path
-        self.url_pattern = url_pattern
-
-    def __call__(self, url: str):
-        import re
-
-        import pyarrow.parquet as pq
-
-        year, quarter = (int(x) for x in re.search(self.url_pattern, url).groups())
-        frame = pq.read_table(self.path, filters=[("year", "=", year), ("quarter", "=", quarter)]).to_pandas()
-        good = frame[(frame["http_status"] == 200) & frame["body"].notna()]
-        if good.empty:
-            return 404, None
-        latest = good.sort_values(["page_no", "fetched_at"]).drop_duplicates("page_no", keep="last")
-        return 200, "\n".join(latest["body"])
-
-
 # Reference SQL (DuckDB) of the jobs above; tests compare each job with it.
 MASTER_INDEX_PARSE_SQL = reference_sql(SQL_INDEX, body="SELECT * FROM idx")
 

@@ -28,7 +28,6 @@ from tickerhouse.plans.common import (
 from tickerhouse.plans.prices import landed_answers, load_prices, replay_price_loads_in_one_pass
 from tickerhouse.plans.reference import build_universe
 from tickerhouse.sinks.tables import replace_table
-from tickerhouse.sources.providers import LandedBarVendor, fetch_price_bars_live
 from tickerhouse.warehouse import Warehouse, new_warehouse
 
 # Cut time of the stored-table stand-in used by the watermark report.
@@ -209,35 +208,15 @@ def price_bars_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every landed answer into an empty current-price table; the merged table."""
     wh = new_warehouse(spark, "merge")
     merge_into_current(wh, landed_answers(landed(spark, folder).price_bars))
-    return read_current(wh).drop("fetched_at")
-
-
-CURRENT = "current_price"
-CURRENT_SCHEMA = (
-    "ticker string, date date, open double, high double, low double, close double, volume bigint, "
-    "fetch_id bigint, fetched_at timestamp_ntz"
-)
-
-
-def read_current(wh: Warehouse) -> DataFrame:
-    try:
-        return wh.spark.read.schema(CURRENT_SCHEMA).parquet(wh.path(CURRENT))
-    except Exception:
-        return wh.spark.createDataFrame([], CURRENT_SCHEMA)
+    return wh.read("current_price").drop("fetched_at")
 
 
 def merge_into_current(wh: Warehouse, answers: DataFrame) -> int:
     """Upsert answers into the current-price table; later answers replace stored bars.
 
-    The merged table is computed from the old one and the answers, written
-    complete to staging, and only then replaces the old table, so a failed
-    merge leaves the old table.
+    The merged table is written as a new version, so a failed merge leaves the old table.
     """
-    merged = P.merge_latest(read_current(wh), answers)
-    staged = wh.staging_path(CURRENT)
-    merged.write.parquet(staged)
-    wh.spark.read.schema(CURRENT_SCHEMA).parquet(staged).write.mode("overwrite").parquet(wh.path(CURRENT))
-    return read_current(wh).count()
+    return replace_table(wh, "current_price", P.merge_latest(wh.read("current_price", missing_ok=True), answers))
 
 
 def approx_daily_active_tickers(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,22 +227,6 @@ def approx_close_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_close_quantiles(price_points(spark, folder))
 
 
-def price_fetch_live(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, concurrency: int = 8) -> DataFrame:
-    """Fetch the first-run plan inside tasks from a vendor callable, here a replica of the landed answers.
-
-    The result holds the bars and one row per failed or empty request; a
-    real vendor is any callable with the same signature.
-    """
-    tickers = P.active_tickers(universe(spark, folder))
-    plan = P.plan_price_fetch(tickers, spark.createDataFrame([], "ticker string, max_date date"), as_of)
-    vendor = LandedBarVendor(landed(spark, folder).path("price_bars"), dt.datetime.combine(as_of, dt.time()))
-    fetched = fetch_price_bars_live(plan, vendor, concurrency=concurrency)
-    wh = new_warehouse(spark, "live-prices")
-    path = wh.path("fetched_bars")
-    fetched.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # Reference SQL (DuckDB) of the jobs above; tests compare each job with it.
 _QUALITY_BODY = """
 , q_base AS (SELECT ticker, date, close FROM {points})

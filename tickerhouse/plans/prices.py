@@ -6,20 +6,14 @@ only new (ticker, date) keys. Progress is read back from the stored table;
 there is no other checkpoint, so a run that stopped part-way is finished by
 running it again.
 
-The watermarks come from ``raw_price_watermark``, one row per ticker, which
-each load advances after its append; without that table they are computed
-from ``raw_price``. The table may lag the prices (a run stopped between the
-two writes, or rows appended by another writer) but never leads them, since
-it only ever takes dates already stored. A lagging watermark makes the next
-load ask the vendor for some stored days again; the keyed append drops them,
-so the stored table is the same either way. The two tables belong together:
-whoever removes or rebuilds ``raw_price`` must remove the watermark table
-with it, or the load would skip days that are no longer stored.
+The watermarks are the latest stored date per ticker, an aggregate over two
+columns of ``raw_price`` itself, so nothing else can disagree with the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -28,8 +22,8 @@ from pyspark.sql import functions as F
 from tickerhouse import schemas
 from tickerhouse.functions import as_date
 from tickerhouse.operators import prices as P
-from tickerhouse.operators.keyed import new_rows, one_per_key
-from tickerhouse.sinks.tables import append_new, append_rows, ensure_table, replace_table
+from tickerhouse.operators.keyed import one_per_key
+from tickerhouse.sinks.tables import append_new, append_rows, ensure_table
 from tickerhouse.warehouse import ensure_checkpoint_dir
 from tickerhouse.sources.providers import fetch_price_bars_live
 from tickerhouse.warehouse import Warehouse
@@ -42,6 +36,7 @@ class PriceLoad:
     inserted: DataFrame  # the appended rows, checkpointed
     count: int
     summary: DataFrame  # price_load_summary
+    outcomes: DataFrame | None  # per ticker of a live load: action, status, message, rows inserted
     totals: DataFrame  # price_load_totals
 
 
@@ -63,70 +58,50 @@ def load_prices(
 
     The vendor is either ``answers``, landed bars with ``fetch_id`` and
     ``fetched_at`` (see :func:`landed_answers`), or ``vendor``, a callable
-    ``(ticker, start, end) -> pandas.DataFrame`` run inside tasks.
+    ``(ticker, start, end) -> pandas.DataFrame`` run inside tasks. Its bars
+    outside the asked range are not stored, and ``outcomes`` reports every failure.
 
     With ``report=False`` the rows are appended the same way but no report
     is built and nothing is returned.
     """
     ensure_table(wh, "raw_price")
     tickers = P.active_tickers(dim_ticker)
-    watermarks = stored_watermarks(wh)
+    watermarks = P.price_watermarks(wh.read("raw_price"))
     plan = P.plan_price_fetch(tickers, watermarks, as_of)
     if answers is not None:
         bars = P.answer_price_plan(plan, answers, as_of)
     elif vendor is not None:
-        fetched = fetch_price_bars_live(plan, vendor, concurrency=concurrency)
+        # Kept once: the bars and the outcomes both come from it, and a vendor is asked once.
+        ensure_checkpoint_dir(wh.spark)
+        plan = plan.checkpoint(eager=True)
+        fetched = fetch_price_bars_live(plan, vendor, concurrency=concurrency).checkpoint(eager=True)
         bars = P.normalize_price_bars(fetched.where(F.col("status") == "ok"))
     else:
         raise ValueError("a price load needs landed answers or a vendor callable")
-    inserted, count = append_prices(wh, watermarks, bars)
+    inserted, count = append_prices(wh, bars)
     if not report:
         return None
     summary = P.price_load_summary(tickers, inserted)
-    return PriceLoad(inserted, count, summary, P.price_load_totals(summary))
+    outcomes = None if answers is not None else P.live_load_outcomes(plan, fetched, summary)
+    return PriceLoad(inserted, count, summary, outcomes, P.price_load_totals(summary))
 
 
-def append_prices(wh: Warehouse, watermarks: DataFrame, bars: DataFrame) -> tuple[DataFrame, int]:
-    """Keyed append of ``bars`` (one bar per (ticker, date)) to ``raw_price``, then advance the watermarks.
+def append_prices(wh: Warehouse, bars: DataFrame) -> tuple[DataFrame, int]:
+    """Keyed append of ``bars`` to ``raw_price``; returns the appended rows and their count.
 
     The bars are checkpointed once. The anti join reads only stored rows on
     or after their first date: a stored row with the same key has the same
     date, and each append writes files holding only its own dates, so a
-    daily load reads a few days of the table, not all of it. Every bar is
-    stored once the append is done, whether it was new or not, so the
-    watermarks move up to the bars' dates, which also repairs a lagging
-    watermark table. Returns the appended rows and their count.
+    daily load reads a few days of the table, not all of it.
     """
     ensure_checkpoint_dir(wh.spark)
-    key = list(schemas.RAW_PRICE_KEY)
-    batch = one_per_key(bars.dropna(subset=key), key).checkpoint(eager=True)
+    batch = bars.checkpoint(eager=True)
     first_date = batch.agg(F.min("date")).first()[0]
     if first_date is None:
-        inserted, count = batch.limit(0), 0
-    else:
-        inserted, count = append_new(wh, "raw_price", batch, key, stored_where=F.col("date") >= F.lit(first_date))
-    advance_watermarks(wh, watermarks, batch)
-    return inserted, count
-
-
-def stored_watermarks(wh: Warehouse) -> DataFrame:
-    """The latest stored date per ticker: the kept watermark table, else computed from ``raw_price``."""
-    if wh.exists("raw_price_watermark"):
-        return wh.read("raw_price_watermark")
-    return P.price_watermarks(wh.read("raw_price"))
-
-
-def advance_watermarks(wh: Warehouse, watermarks: DataFrame, appended: DataFrame) -> None:
-    """Replace ``raw_price_watermark`` with ``watermarks`` moved up to the dates of ``appended``.
-
-    Call it once every key of ``appended`` is stored. One row per ticker is
-    read and written, however large the price table is.
-    """
-    keyed = appended.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
-    moved = watermarks.select("ticker", "max_date").unionByName(
-        keyed.groupBy("ticker").agg(F.max("date").alias("max_date"))
+        return batch.limit(0), 0
+    return append_new(
+        wh, "raw_price", batch, schemas.RAW_PRICE_KEY, stored_where=F.col("date") >= F.lit(first_date)
     )
-    replace_table(wh, "raw_price_watermark", moved.groupBy("ticker").agg(F.max("max_date").alias("max_date")))
 
 
 def replay_price_loads(wh: Warehouse, dim_ticker: DataFrame, price_bars: DataFrame, run_days) -> None:
@@ -155,7 +130,9 @@ def _weekday_on_or_after(day):
     return F.when(F.weekday(day) == 5, F.date_add(day, 2)).when(F.weekday(day) == 6, F.date_add(day, 1)).otherwise(day)
 
 
-def replayed_price_rows(dim_ticker: DataFrame, answers: DataFrame, first_day, last_day) -> DataFrame:
+def replayed_price_rows(
+    dim_ticker: DataFrame, answers: DataFrame, first_day, last_day, watermarks: DataFrame
+) -> DataFrame:
     """The rows a daily load run on every weekday from ``first_day`` to ``last_day`` stores, in one pass.
 
     Returns raw_price rows plus ``run_day``, the run that appends each row.
@@ -168,9 +145,9 @@ def replayed_price_rows(dim_ticker: DataFrame, answers: DataFrame, first_day, la
     * a run appends exactly its eligible dates that are later than the stored
       maximum, and that maximum is the latest date eligible on any earlier
       run day (a date that was not appended lies below one that was);
-    * so a date is stored iff it is later than every date that became
-      eligible on an earlier run day, with the latest bar that had arrived
-      before its run day.
+    * so a date is stored iff it is later than the table's first maximum
+      (``watermarks``) and than every date that became eligible on an earlier
+      run day, with the latest bar that had arrived before its run day.
 
     The work is an aggregate by (ticker, date), one window per ticker over
     its distinct dates (bounded by the calendar, so a heavy ticker does not
@@ -194,7 +171,8 @@ def replayed_price_rows(dim_ticker: DataFrame, answers: DataFrame, first_day, la
         .orderBy(F.unix_date("run_day"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    stored_keys = eligible.withColumn("_before", F.max("date").over(earlier)).where(
+    before = F.greatest(F.max("date").over(earlier), F.col("max_date"))
+    stored_keys = eligible.join(watermarks, "ticker", "left").withColumn("_before", before).where(
         F.col("_before").isNull() | (F.col("date") > F.col("_before"))
     ).select("ticker", "date", "run_day")
     seen = bars.join(stored_keys, ["ticker", "date"]).where(F.col("fetched_at") < F.col("run_day").cast("timestamp_ntz"))
@@ -211,22 +189,22 @@ def replay_price_loads_in_one_pass(
 ) -> list[dt.date]:
     """Store what the daily loads from ``first_day`` to ``last_day`` store, one keyed append per run day.
 
-    The rows come from :func:`replayed_price_rows`, checkpointed once; each
-    run day's rows are then appended in run-day order with the keyed append.
-    The replayed rows hold one row per key, so rows of different run days
-    never share a key, and the keyed test of every run day reduces to one
-    anti join against the table as it was before the replay, done once up
-    front; each run day's append is then a plain write of its new rows. The
-    watermark table is advanced once at the end. Returns the run days that
+    The rows come from :func:`replayed_price_rows`, written once in a folder
+    per run day, so each append reads its own day alone. They are all later
+    than their ticker's stored rows and hold one row per key, which
+    makes every append a keyed one. Returns the run days that
     appended rows (only the distinct run days reach the driver).
     """
     ensure_table(wh, "raw_price")
+    watermarks = P.price_watermarks(wh.read("raw_price"))
+    rows = replayed_price_rows(dim_ticker, landed_answers(price_bars), first_day, last_day, watermarks)
+    path = wh.path(f"_replays/{uuid.uuid4().hex}")
+    # Ranges spread a heavy first day over several tasks and keep small days in few files.
     ensure_checkpoint_dir(wh.spark)
-    watermarks = stored_watermarks(wh)
-    rows = replayed_price_rows(dim_ticker, landed_answers(price_bars), first_day, last_day).checkpoint(eager=True)
-    fresh = new_rows(rows, wh.read("raw_price"), schemas.RAW_PRICE_KEY).checkpoint(eager=True)
-    days = sorted(r["run_day"] for r in fresh.select("run_day").distinct().collect())
+    ranged = rows.checkpoint(eager=True).repartitionByRange("run_day", "ticker")
+    ranged.write.partitionBy("run_day").parquet(path)
+    by_day = wh.spark.read.schema(rows.schema).parquet(path)
+    days = sorted(r["run_day"] for r in by_day.select("run_day").distinct().collect())
     for day in days:
-        append_rows(wh, "raw_price", fresh.where(F.col("run_day") == F.lit(day)), sort_by=schemas.RAW_PRICE_KEY)
-    advance_watermarks(wh, watermarks, rows)
+        append_rows(wh, "raw_price", by_day.where(F.col("run_day") == F.lit(day)), sort_by=schemas.RAW_PRICE_KEY)
     return days

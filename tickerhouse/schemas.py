@@ -35,11 +35,9 @@ RAW_PRICE_KEY = ("ticker", "date")
 
 # The latest stored date per ticker, kept by the price load so planning
 # reads one row per ticker instead of the whole price table.
-RAW_PRICE_WATERMARK = T.StructType(
-    [
-        T.StructField("ticker", T.StringType()),
-        T.StructField("max_date", T.DateType()),
-    ]
+# A bar with the answer that brought it.
+CURRENT_PRICE = T.StructType(
+    [*RAW_PRICE.fields, T.StructField("fetch_id", T.LongType()), T.StructField("fetched_at", T.TimestampNTZType())]
 )
 
 RAW_FILING_INDEX = T.StructType(
@@ -213,13 +211,27 @@ FETCH_STATUS_TICKERS = T.StructType(
     ]
 )
 
+# Rows stored by the streams, with what orders their arrival.
+INDEX_ARRIVALS = T.StructType(
+    [
+        *RAW_FILING_INDEX.fields,
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("line_no", T.IntegerType()),
+    ]
+)
+FILING_ARRIVALS = T.StructType([*RAW_FILING.fields, T.StructField("fetch_id", T.LongType())])
+
 # Name of each stored table and its schema.
 STORED = {
     "dim_ticker": DIM_TICKER,
     "dim_cik": DIM_CIK,
     "dim_ticker_cik": DIM_TICKER_CIK,
     "raw_price": RAW_PRICE,
-    "raw_price_watermark": RAW_PRICE_WATERMARK,
+    "current_price": CURRENT_PRICE,
+    "price_arrivals": CURRENT_PRICE,
+    "index_arrivals": INDEX_ARRIVALS,
+    "filing_arrivals": FILING_ARRIVALS,
     "raw_filing_index": RAW_FILING_INDEX,
     "raw_filing": RAW_FILING,
     "stg_filing_download_queue": FILING_QUEUE,

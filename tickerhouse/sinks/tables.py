@@ -15,15 +15,16 @@ def ensure_table(wh: Warehouse, name: str) -> None:
     """Create an empty stored table if it does not exist; an existing one is left alone."""
     if wh.exists(name):
         return
-    wh.spark.createDataFrame([], wh.schema(name)).write.mode("ignore").parquet(wh.path(name))
+    wh.spark.createDataFrame([], wh.schema(name)).write.parquet(wh.new_version(name))
 
 
 def append_rows(wh: Warehouse, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
     """Append already-checked rows; files are sorted by ``sort_by`` for min/max pruning."""
+    ensure_table(wh, name)
     out = rows.select(*wh.schema(name).fieldNames())
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    out.write.mode("append").parquet(wh.path(name))
+    out.write.mode("append").parquet(wh.versions(name)[-1])
 
 
 def append_counted(wh: Warehouse, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> tuple[DataFrame, int]:
@@ -78,15 +79,11 @@ def append_new(
 def replace_table(wh: Warehouse, name: str, df: DataFrame) -> int:
     """Replace a stored table in full and return its row count.
 
-    The new rows are first written complete to a staging folder; only then is
-    the table overwritten from that copy. A failure while computing the rows
-    leaves the old table untouched, and a failure during the final overwrite
-    leaves a complete copy in staging.
+    The rows are written once, as a new version, which becomes the table when
+    it is complete. Until then, and after a failure at any point, readers see
+    the old table. ``df`` may read the table that it replaces.
     """
-    staged_path = wh.staging_path(name)
-    df.select(*wh.schema(name).fieldNames()).write.mode("errorifexists").parquet(staged_path)
-    staged = wh.spark.read.schema(wh.schema(name)).parquet(staged_path)
-    staged.write.mode("overwrite").parquet(wh.path(name))
+    df.select(*wh.schema(name).fieldNames()).write.mode("errorifexists").parquet(wh.new_version(name))
     return wh.read(name).count()
 
 

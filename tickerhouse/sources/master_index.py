@@ -15,13 +15,14 @@ from tickerhouse.functions import pad_cik
 
 INDEX_COLUMNS = ("cik", "company_name", "form_type", "date_filed", "filename", "year", "quarter")
 
-# Header line that starts the filing lines of a master index.
-HEADER_PATTERN = r"(?m)^CIK\|"
+# Header line that starts the filing lines of a master index; only a line feed ends a line.
+HEADER_PATTERN = r"(?md)^CIK\|"
 
 
 def index_date(text):
-    """A real calendar day written ``yyyy-MM-dd`` or ``yyyyMMdd``, else null."""
-    return F.coalesce(F.try_to_date(text, "yyyy-MM-dd"), F.try_to_date(text, "yyyyMMdd"))
+    """A real calendar day of the years 1 to 9999, written ``yyyy-MM-dd`` or ``yyyyMMdd``, else null."""
+    written = F.when(text.rlike(r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})\z"), text)
+    return F.coalesce(F.try_to_date(written, "yyyy-MM-dd"), F.try_to_date(written, "yyyyMMdd"))
 
 
 def readable_documents(pages: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def index_parse_rejects(pages: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("line"),
         F.lit("no_header").alias("reason"),
     )
-    lines = index_lines(docs, keep=("page_id",)).where((F.col("line") != "") & ~F.col("line").rlike("^-+$"))
+    lines = index_lines(docs, keep=("page_id",)).where((F.col("line") != "") & ~F.col("line").rlike(r"\A-+\z"))
     fields = F.split(F.col("line"), r"\|", -1)
     reason = F.when(F.size(fields) != 5, "field_count").when(index_date(fields[3]).isNull(), "bad_date")
     bad = lines.select("page_id", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())

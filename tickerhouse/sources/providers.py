@@ -2,8 +2,8 @@
 
 A provider is a plain Python callable. Spark spreads the requests over
 ``concurrency`` tasks with ``repartition`` and calls the provider from
-``mapInPandas``, one Arrow batch at a time, so at most ``concurrency``
-requests are in flight and memory stays bounded by the batch size. Every
+``mapInPandas``, so at most ``concurrency`` requests are in flight. Each
+answer leaves the task before the next request, so a task holds one at a time. Every
 failure comes back as a row with a status and a message instead of
 stopping the job.
 
@@ -52,32 +52,28 @@ def _bars_from_answer(ticker: str, answer: pd.DataFrame | None) -> tuple[pd.Data
 def fetch_price_bars_live(plan: DataFrame, vendor: PriceVendor, concurrency: int = 8) -> DataFrame:
     """Ask ``vendor`` for every planned ticker's range inside tasks; bars and failures as rows.
 
-    A ticker with no bars, missing columns or an error gives one row with a
+    A ticker with no bars in its range, missing columns or an error gives one row with a
     null date and its status. ``vendor(ticker, start, end)`` gets inclusive
-    dates; ``start`` is None for a full-history request.
+    dates; ``start`` is None for a full-history request. Bars outside the asked
+    range are dropped: storing a later one would make the next load skip the days before it.
     """
     asked = plan.where(F.col("action") != "up_to_date").select("ticker", "range_start", "range_end")
 
+    columns = ["ticker", *REQUIRED_BAR_COLUMNS, "status", "message"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
             for ticker, start, end in batch[["ticker", "range_start", "range_end"]].itertuples(index=False):
                 start = None if pd.isna(start) else start
                 try:
                     bars, status, message = _bars_from_answer(ticker, vendor(ticker, start, end))
+                    if status == "ok":
+                        bars = bars[(bars["date"] <= end) & (start is None or bars["date"] >= start)]
                 except Exception as exc:  # a failed request is a row, not a failed job
                     bars, status, message = pd.DataFrame(), "error", f"{type(exc).__name__}: {exc}"
-                if status != "ok":
-                    bars = pd.DataFrame({"ticker": [ticker]})
-                bars["status"] = status
-                bars["message"] = message
-                parts.append(bars)
-            if parts:
-                out = pd.concat(parts, ignore_index=True)
-                for c in ("date", "open", "high", "low", "close", "volume"):
-                    if c not in out.columns:
-                        out[c] = None
-                yield out[["ticker", "date", "open", "high", "low", "close", "volume", "status", "message"]]
+                if bars.empty:
+                    bars = pd.DataFrame({"ticker": [ticker], "date": [None]})
+                yield bars.assign(status=status, message=message).reindex(columns=columns)
 
     return asked.repartition(concurrency).mapInPandas(run, LIVE_BAR_SCHEMA)
 
@@ -88,24 +84,35 @@ def fetch_texts_live(urls: DataFrame, fetcher: TextFetcher, concurrency: int = 8
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for url in batch["url"]:
                 try:
                     status, body = fetcher(url)
                     message = None
                 except Exception as exc:  # a failed request is a row, not a failed job
                     status, body, message = None, None, f"{type(exc).__name__}: {exc}"
-                rows.append((url, status, body, dt.datetime.utcnow().replace(tzinfo=None), message))
-            yield pd.DataFrame(rows, columns=["url", "http_status", "body", "fetched_at", "message"]).astype(
-                {"http_status": "Int32"}
-            )
+                now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                row = pd.DataFrame(
+                    [(url, status, body, now, message)], columns=["url", "http_status", "body", "fetched_at", "message"]
+                )
+                yield row.astype({"http_status": "Int32"})
 
     return distinct.repartition(concurrency).mapInPandas(run, LIVE_DOC_SCHEMA)
 
 
+def decoded(data: bytes, charset: str | None) -> str:
+    """A text by the first of its declared charset, UTF-8 and Latin-1 that fits."""
+    for name in (charset, "utf-8"):
+        try:
+            return data.decode(name) if name else data.decode("ascii")
+        except (UnicodeDecodeError, LookupError):
+            continue
+    return data.decode("latin-1")
+
+
 class HttpTextFetcher:
-    """GET a URL with a timeout, a few retries on 429/5xx, and a pause between requests.
+    """GET a URL with a timeout, a few retries on 429, 5xx and lost connections, and a pause between requests.
 
+    Text is decoded by the answer's own charset, else as UTF-8, else as Latin-1, which fits any bytes.
     The archive asks clients to identify themselves, so a ``user_agent`` is required.
     """
 
@@ -121,67 +128,14 @@ class HttpTextFetcher:
             request = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
             try:
                 with urllib.request.urlopen(request, timeout=self.timeout) as response:
-                    body = response.read().decode("utf-8", errors="replace")
+                    body = decoded(response.read(), response.headers.get_content_charset())
                     time.sleep(self.pause)
                     return response.status, body
             except urllib.error.HTTPError as err:
-                if err.code in (429, 500, 502, 503, 504) and attempt < self.retries:
-                    attempt += 1
-                    time.sleep(self.pause * (2**attempt))
-                    continue
-                return err.code, None
-
-
-class LandedTextArchive:
-    """A fetcher answering from a landed Parquet table of earlier fetches (a local archive mirror).
-
-    ``key_of(url)`` maps a URL to the table's key column value. Each call
-    reads only the matching rows, with a Parquet filter. The latest fetch
-    wins; a missing key answers 404.
-    """
-
-    def __init__(self, path: str, key_column: str, key_of: Callable[[str], object], order=("fetched_at",)):
-        self.path = path
-        self.key_column = key_column
-        self.key_of = key_of
-        self.order = list(order)
-
-    def __call__(self, url: str) -> tuple[int, str | None]:
-        import pyarrow.parquet as pq
-
-        key = self.key_of(url)
-        table = pq.read_table(self.path, filters=[(self.key_column, "=", key)])
-        frame = table.to_pandas()
-        if frame.empty:
-            return 404, None
-        last = frame.sort_values(self.order).iloc[-1]
-        body = last["body"]
-        return int(last["http_status"]), (None if pd.isna(body) else body)
-
-
-class LandedBarVendor:
-    """A price vendor answering from landed vendor bars (a replica of earlier answers).
-
-    Answers a ticker's bars inside the range from answers that arrived before
-    ``as_of``, the latest answer per day. Each call reads one ticker's rows
-    with a Parquet filter.
-    """
-
-    def __init__(self, path: str, as_of: dt.datetime):
-        self.path = path
-        self.as_of = as_of
-
-    def __call__(self, ticker: str, start, end) -> pd.DataFrame:
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(self.path, filters=[("ticker", "=", ticker)])
-        frame = table.to_pandas()
-        frame = frame[frame["fetched_at"] < pd.Timestamp(self.as_of)]
-        if frame.empty:
-            return frame
-        frame["date"] = pd.to_datetime(frame["bar_time"]).dt.date
-        frame = frame[frame["date"] <= end]
-        if start is not None:
-            frame = frame[frame["date"] >= start]
-        frame = frame.sort_values(["fetched_at", "fetch_id"]).drop_duplicates("date", keep="last")
-        return frame[["date", "open", "high", "low", "close", "volume"]].rename(columns=str.capitalize)
+                if err.code not in (429, 500, 502, 503, 504) or attempt >= self.retries:
+                    return err.code, None
+            except OSError:  # a timeout or a lost connection
+                if attempt >= self.retries:
+                    raise
+            attempt += 1
+            time.sleep(self.pause * (2**attempt))

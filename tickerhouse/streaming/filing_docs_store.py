@@ -9,32 +9,41 @@ from tickerhouse import schemas
 from tickerhouse.functions import accession_from_filename
 from tickerhouse.operators.filings import good_fetches
 from tickerhouse.plans.filing_jobs import first_run_queue
-from tickerhouse.sinks.tables import append_new, replace_table
+from tickerhouse.sinks.tables import append_rows, replace_table
 from tickerhouse.sources.landed import landed_path
-from tickerhouse.streaming.common import file_stream, run_available
+from tickerhouse.streaming.common import file_stream, first_arrivals, new_arrivals, run_available
 from tickerhouse.warehouse import Warehouse, new_warehouse
 
 
-def store_texts(wh: Warehouse, batch: DataFrame) -> int:
-    """Records of the batch's good fetches for every queue row of their filename; new keys appended.
+ARRIVAL = ("downloaded_at", "fetch_id")
 
-    ``downloaded_at`` is the fetch's arrival time. Among records sharing
-    (ticker, accession), the earliest fetch wins (ties: smaller fetch id).
+
+def store_texts(wh: Warehouse, batch: DataFrame) -> None:
+    """Append records of the batch's good fetches to ``filing_arrivals``, for every queue row of their filename.
+
+    ``downloaded_at`` is the fetch's arrival time. The records are chosen by
+    key and fetch id; only those that are appended get their text.
     """
     queue = wh.read("stg_filing_download_queue").select("ticker", "cik", "form_type", "date_filed", "filename")
-    fetched = good_fetches(batch).select("filename", "fetch_id", "fetched_at", "body")
-    records = queue.join(fetched, "filename").select(
+    fetched = good_fetches(batch)
+    records = queue.join(fetched.select("filename", "fetch_id", "fetched_at"), "filename").select(
         "ticker",
         "cik",
         accession_from_filename(F.col("filename")).alias("accession"),
         "form_type",
         F.col("date_filed").alias("filing_date"),
-        F.col("body").alias("content"),
         F.col("fetched_at").alias("downloaded_at"),
         "fetch_id",
     )
-    _, count = append_new(wh, "raw_filing", records, schemas.RAW_FILING_KEY, first=["downloaded_at", "fetch_id"])
-    return count
+    new = new_arrivals(wh, "filing_arrivals", records, schemas.RAW_FILING_KEY, ARRIVAL)
+    texts = fetched.select("fetch_id", F.col("body").alias("content")).dropDuplicates(["fetch_id"])
+    append_rows(wh, "filing_arrivals", new.join(texts, "fetch_id"), sort_by=schemas.RAW_FILING_KEY)
+
+
+def streamed_filings(wh: Warehouse) -> DataFrame:
+    """raw_filing as the stream has it: the text of each (ticker, accession) that arrived first."""
+    first = first_arrivals(wh, "filing_arrivals", schemas.RAW_FILING_KEY, ARRIVAL)
+    return first.select(*schemas.RAW_FILING.fieldNames())
 
 
 def start_text_store(
@@ -47,9 +56,9 @@ def start_text_store(
 
 
 def filing_docs_stream_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the first-run queue, then stream the landed fetches of ``folder`` into raw_filing."""
+    """Store the first-run queue, then stream the landed fetches of ``folder`` into the store; the first arrivals."""
     wh = new_warehouse(spark, "text-stream")
     replace_table(wh, "stg_filing_download_queue", first_run_queue(spark, folder))
     source = landed_path(folder, "filing_docs").rsplit("/", 1)
     start_text_store(spark, source[0], wh, wh.path("_checkpoints/filing_docs"), glob=source[1])
-    return wh.read("raw_filing")
+    return streamed_filings(wh)

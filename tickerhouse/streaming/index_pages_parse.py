@@ -11,27 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerhouse import schemas
-from tickerhouse.sinks.tables import append_new
+from tickerhouse.sinks.tables import append_new, append_rows
 from tickerhouse.sources.landed import landed_path
 from tickerhouse.sources.master_index import parsed_with_documents, readable_documents, with_header
-from tickerhouse.streaming.common import file_stream, run_available
+from tickerhouse.streaming.common import file_stream, first_arrivals, new_arrivals, run_available
 from tickerhouse.warehouse import Warehouse, new_warehouse
 
 # Among rows sharing a key, the one from the earliest document wins.
 EARLIEST_DOCUMENT = ("fetched_at", "page_id", "line_no")
 
 
-def parse_batch(wh: Warehouse, batch: DataFrame) -> int:
+def parse_batch(wh: Warehouse, batch: DataFrame) -> None:
     """Quarantine headerless documents and append the batch's new index keys."""
     docs = readable_documents(batch)
     headerless = with_header(docs).where(F.col("header_at") == 0).select(
         "page_id", "year", "quarter", "page_no", "fetched_at", F.lit("no_header").alias("reason")
     )
     append_new(wh, "index_quarantine", headerless, ["page_id"])
-    _, count = append_new(
-        wh, "raw_filing_index", parsed_with_documents(docs), schemas.RAW_FILING_INDEX_KEY, first=list(EARLIEST_DOCUMENT)
+    new = new_arrivals(
+        wh, "index_arrivals", parsed_with_documents(docs), schemas.RAW_FILING_INDEX_KEY, EARLIEST_DOCUMENT, "date_filed"
     )
-    return count
+    append_rows(wh, "index_arrivals", new, sort_by=("date_filed", "cik"))
+
+
+def streamed_index(wh: Warehouse) -> DataFrame:
+    """raw_filing_index as the stream has it: the row of each key from the earliest document."""
+    first = first_arrivals(wh, "index_arrivals", schemas.RAW_FILING_INDEX_KEY, EARLIEST_DOCUMENT)
+    return first.select(*schemas.RAW_FILING_INDEX.fieldNames())
 
 
 def start_index_parser(
@@ -43,8 +49,8 @@ def start_index_parser(
 
 
 def index_pages_stream_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed index documents of ``folder`` into raw_filing_index; the stored table."""
+    """Stream the landed index documents of ``folder`` into the store; the rows of the earliest documents."""
     wh = new_warehouse(spark, "index-stream")
     source = landed_path(folder, "index_pages").rsplit("/", 1)
     start_index_parser(spark, source[0], wh, wh.path("_checkpoints/index_pages"), glob=source[1])
-    return wh.read("raw_filing_index")
+    return streamed_index(wh)

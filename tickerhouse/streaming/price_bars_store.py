@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerhouse import schemas
-from tickerhouse.plans.prices import advance_watermarks, landed_answers
-from tickerhouse.sinks.tables import append_new
+from tickerhouse.plans.prices import landed_answers
+from tickerhouse.sinks.tables import append_rows
 from tickerhouse.sources.landed import landed_path
-from tickerhouse.streaming.common import file_stream, run_available
+from tickerhouse.streaming.common import file_stream, first_arrivals, new_arrivals, run_available
 from tickerhouse.warehouse import Warehouse, new_warehouse
 
 
-def store_bars(wh: Warehouse, batch: DataFrame) -> int:
-    """Append a batch of landed answers: per new (ticker, date) the earliest answer (ties: smaller fetch id).
+ARRIVAL = ("fetched_at", "fetch_id")
 
-    When the warehouse keeps ``raw_price_watermark``, it is advanced to the
-    batch's dates, all of which are stored once the append is done, so the
-    daily load does not ask the vendor again for days the stream stored.
-    Without that table nothing more is written: it is built by the load.
-    """
-    answers = landed_answers(batch)
-    _, count = append_new(wh, "raw_price", answers, schemas.RAW_PRICE_KEY, first=["fetched_at", "fetch_id"])
-    if wh.exists("raw_price_watermark"):
-        advance_watermarks(wh, wh.read("raw_price_watermark"), answers.select("ticker", "date"))
-    return count
+
+def store_bars(wh: Warehouse, batch: DataFrame) -> None:
+    """Append a batch of landed answers to ``price_arrivals``: per (ticker, date) the earliest answer not stored yet."""
+    new = new_arrivals(wh, "price_arrivals", landed_answers(batch), schemas.RAW_PRICE_KEY, ARRIVAL, bound_by="date")
+    append_rows(wh, "price_arrivals", new, sort_by=schemas.RAW_PRICE_KEY)
+
+
+def streamed_prices(wh: Warehouse) -> DataFrame:
+    """raw_price as the stream has it: the bar of each (ticker, date) that arrived first."""
+    first = first_arrivals(wh, "price_arrivals", schemas.RAW_PRICE_KEY, ARRIVAL)
+    return first.select(*schemas.RAW_PRICE.fieldNames())
 
 
 def start_bar_store(
@@ -37,8 +37,8 @@ def start_bar_store(
 
 
 def price_bars_stream_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed bars of ``folder`` into raw_price; the stored table."""
+    """Stream the landed bars of ``folder`` into the store; the first arrivals."""
     wh = new_warehouse(spark, "bar-stream")
     source = landed_path(folder, "price_bars").rsplit("/", 1)
     start_bar_store(spark, source[0], wh, wh.path("_checkpoints/price_bars"), glob=source[1])
-    return wh.read("raw_price")
+    return streamed_prices(wh)

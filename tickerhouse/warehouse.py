@@ -2,8 +2,10 @@
 
 A :class:`Warehouse` is a root folder on any Hadoop-compatible file system
 (HDFS, object store, or a local folder in tests). Each stored table is a
-Parquet folder named after it. Staged copies go under ``_staging``, which
-Parquet readers skip because the name starts with an underscore.
+folder of versions, and each version a Parquet folder. Spark marks a version
+that was written to the end with a ``_SUCCESS`` file; the newest such
+version is the table. A write that fails half-way leaves no mark, so readers keep the version before it.
+Old versions stay until someone deletes them; :meth:`Warehouse.old_versions` lists them.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from tickerhouse import schemas
 
@@ -27,28 +28,37 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def staging_path(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
+    def versions(self, name: str) -> list[str]:
+        """The folders of a table's complete versions, oldest first."""
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/v*/_SUCCESS")
+        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
+        return sorted(status.getPath().getParent().toString() for status in found or [])
+
+    def old_versions(self, name: str) -> list[str]:
+        """Versions that no new reader uses and that may be deleted once running readers have ended."""
+        return self.versions(name)[:-1]
+
+    def new_version(self, name: str) -> str:
+        """The folder for a table's next version."""
+        last = self.versions(name)[-1:]
+        number = int(last[0].rsplit("/v", 1)[1].split("-")[0]) + 1 if last else 1
+        return f"{self.path(name)}/v{number:08d}-{uuid.uuid4().hex[:8]}"
 
     def schema(self, name: str) -> StructType:
         return schemas.STORED[name]
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.schema(self.schema(name)).parquet(self.path(name))
-        except AnalysisException:
-            return False
-        return True
+        return bool(self.versions(name))
 
     def read(self, name: str, missing_ok: bool = False, schema: StructType | None = None) -> DataFrame:
         """Scan a stored table; a missing one is an error unless ``missing_ok``."""
         schema = schema or self.schema(name)
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
-            if not missing_ok:
-                raise
-            return self.spark.createDataFrame([], schema)
+        versions = self.versions(name)
+        if versions:
+            return self.spark.read.schema(schema).parquet(versions[-1])
+        if not missing_ok:
+            raise LookupError(f"the warehouse {self.root} has no table {name}")
+        return self.spark.createDataFrame([], schema)
 
 
 def scratch_root(spark: SparkSession, purpose: str) -> str:
