@@ -58,7 +58,7 @@ def write_token_files(
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
     ordered.mapInArrow(encode, _SCHEMA).write.options(**{
         "orc.stripe.size": stripe_bytes, "orc.row.index.stride": ROWS_PER_INDEX_ENTRY, "orc.create.index": "true",
-        "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": 0.01, "compression": "zstd",
+        "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": 0.01, "compression": "lz4",
     }).orc(path)
 
 

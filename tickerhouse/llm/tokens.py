@@ -19,7 +19,7 @@ _PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _CUT = re.compile(rf"(?<=[^{_SPACE}])(?= [^{_SPACE}])")
 _BLOCK = 1 << 20
 # Pieces remembered by a Python worker. Rarer ones that come later are encoded each time.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 
 _encoders: dict[str, Callable[[str | None], bytes]] = {}
 
@@ -55,7 +55,17 @@ def text_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
     tokenizer.encode_special_tokens = True
     known: dict[str, bytes] = {}
 
+    line_end = tokenizer.encode("\n", add_special_tokens=False).ids
+
     def learn(new: list[str]) -> dict[str, bytes]:
+        # Where a line end is a token of its own, it parts the pieces of one text, which is encoded faster.
+        if len(line_end) == 1 and not any("\n" in piece or piece[-1].isspace() for piece in new):
+            ids = np.array(tokenizer.encode_batch_fast(["\n".join(new)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.flatnonzero(ids == line_end[0])
+            if len(cuts) == len(new) - 1:
+                data, cuts = ids.tobytes(), (4 * cuts).tolist()
+                starts = [0, *(cut + 4 for cut in cuts)]
+                return {piece: data[start:end] for piece, start, end in zip(new, starts, [*cuts, len(data)])}
         encoded = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, "<u4").tobytes()
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new))
