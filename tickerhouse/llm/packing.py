@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,13 +132,14 @@ def pack(
 
     def pack_group(group: pa.Table) -> pa.Table:
         number = group.column("bin_group")[0].as_py()
-        group = group.drop_columns(["bin_group"]).sort_by(
-            [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")]
-        )
-        bins, places = best_fit(group.column("length").to_numpy(), capacity)
-        return group.append_column("sequence_id", pa.array(bins + (number << 32))).append_column(
-            "offset", pa.array(places)
-        )
+        order = pc.sort_indices(group.select(["length", "doc_id", "piece", "ids_crc32"]), sort_keys=[
+            ("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")
+        ]).to_numpy()
+        # The rows stay as they came, so that long columns of ids are not copied.
+        placed = np.empty((2, len(order)), np.int64)
+        placed[:, order] = best_fit(group.column("length").to_numpy()[order], capacity)
+        group = group.drop_columns(["bin_group"]).append_column("sequence_id", pa.array(placed[0] + (number << 32)))
+        return group.append_column("offset", pa.array(placed[1]))
 
     return dealt.groupBy("bin_group").applyInArrow(pack_group, schema)
 
