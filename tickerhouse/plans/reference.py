@@ -35,7 +35,7 @@ def load_companies(wh: Warehouse, entries: DataFrame | None, export_path: str |
     """Replace ``dim_cik`` from company entries; entries without number or ticker are quarantined.
 
     Missing or empty input keeps the old table. The new table is written in
-    full to staging before it replaces the old one.
+    full as a new version before it replaces the old one.
     """
     spark = wh.spark
     if entries is None or entries.isEmpty():
