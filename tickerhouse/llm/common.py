@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerhouse.warehouse import ensure_checkpoint_dir, scratch_root
 
@@ -41,6 +42,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def may_be_drawn(column: str, size: int, total: int | Column) -> Column:
+    """Whether a row can be among the ``size`` smallest hashes of a mostly unique column with ``total`` rows.
+
+    It leaves about twice ``size`` rows, however large the table, so the
+    one task that then ranks them has little to do. Small tables pass whole.
+    """
+    place = F.xxhash64(column) / F.lit(2.0**64) + 0.5
+    return place * total < 2 * size + 100
+
+
 def word_table(separators: bytes) -> bytes:
     """A ``bytes.translate`` table that lower-cases A-Z and turns every separator into a space."""
     table = bytearray(range(256))

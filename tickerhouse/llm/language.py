@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerhouse.llm.common import may_be_drawn
+
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 24
@@ -149,17 +151,19 @@ def learn_languages(docs: DataFrame, in_training: Column, sample: int = TRAINING
     of each, spread over the text. Rows without an id, text or language are not learned from.
     """
     usable = docs.where(in_training & F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & (F.length("text") > 0))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = usable.select("doc_id", "lang").withColumn("drawn", F.row_number().over(order))
-    chosen = ranked.where(F.col("drawn") <= sample).select("doc_id").distinct()
+    # One row for each language, which the model holds as well.
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("texts"))
     at = (F.length("text") - WINDOW_BYTES) / max(TRAINING_WINDOWS - 1, 1)
     parts = F.array(*[
         F.substring("text", F.greatest(F.lit(1), F.floor(at * i).cast("int") + 1), F.lit(WINDOW_BYTES))
         for i in range(TRAINING_WINDOWS)
     ])
-    rows = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "lang", parts.alias("parts")
-    ).toPandas().sort_values(["doc_id", "lang"])
+    drawn = usable.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang").where(
+        may_be_drawn("doc_id", sample, F.col("texts"))
+    ).select("doc_id", "lang", parts.alias("parts"))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "parts")
+    rows = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample).toPandas()
+    rows = rows.sort_values(["doc_id", "lang", "place"])
     languages = sorted(set(rows.lang))
     windows, labels = [], []
     for lang, texts in zip(rows.lang, rows.parts):

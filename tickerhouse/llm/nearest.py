@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerhouse.llm.common import stored
+from tickerhouse.llm.common import may_be_drawn, stored
 
 PIVOTS = 16
 PIVOT_SAMPLE = 2_000
@@ -91,8 +91,9 @@ def top_inner_products(
     usable = vectors.where(F.col("vec_id").isNotNull() & x.isNotNull() & finite).select(
         F.col("vec_id").cast("long"), whole.alias("vector")
     )
-    width = usable.agg(F.max(F.size("vector"))).first()[0] or 0
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).toArrow()
+    width, total = usable.agg(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count("*")).first()
+    possible = usable.where(may_be_drawn("vec_id", PIVOT_SAMPLE, total))
+    sample = possible.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).toArrow()
     chosen = choose_pivots(_matrix(sample.column("vector").combine_chunks(), width), pivots)
 
     def measure(batches):

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerhouse.llm.common import may_be_drawn
+
 # At most so many good texts, and as many unlabelled ones, are used to fit the model.
 TRAINING_TEXTS = 20_000
 THRESHOLD = 0.3
@@ -142,13 +144,15 @@ def learn_quality(
     in_training = F.lit(True) if in_training is None else in_training
     ids = docs.select("doc_id").where(in_training & F.col("doc_id").isNotNull())
     known = labels.select("doc_id", "quality").where(in_training & F.col("quality").isNotNull())
-    prior = known.agg(F.avg("quality")).first()[0]
+    prior, n_good = known.agg(F.avg("quality"), F.count_if(F.col("quality") == 1)).first()
     prior = min(max(0.5 if prior is None else float(prior), 0.01), 0.99)
 
-    def drawn(rows, trusted):
-        return rows.orderBy(F.xxhash64("doc_id")).limit(sample).select("doc_id", F.lit(trusted).alias("trusted"))
+    def drawn(rows, total, trusted):
+        first = rows.where(may_be_drawn("doc_id", sample, total)).orderBy(F.xxhash64("doc_id")).limit(sample)
+        return first.select("doc_id", F.lit(trusted).alias("trusted")).distinct()
 
-    chosen = drawn(known.where("quality = 1").select("doc_id"), True).unionByName(drawn(ids, False))
+    good = known.where("quality = 1").select("doc_id")
+    chosen = drawn(good, n_good, True).unionByName(drawn(ids, ids.count(), False))
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
