@@ -111,6 +111,22 @@ def _check_digit(digits: str) -> int:
     return -sum(d // 10 + d % 10 for d in doubled) % 10
 
 
+def _other_name(name: str, gender: str, key: bytes) -> str:
+    """Another name of the same list for a known given name; for any other, a new spelling that is no known name."""
+    places = {
+        known.lower(): (names, place) for (_, g), names in GIVEN_NAMES.items() if g == gender
+        for place, known in enumerate(names)
+    }
+    if name.lower() in places:
+        names, place = places[name.lower()]
+        new = names[_permuted(place, len(names), key, gender.encode())]
+        return new.upper() if name.isupper() else new
+    new = _spell(name, key, "name")
+    while new.lower() in places:
+        new = _spell(new, key, "name")
+    return new
+
+
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The surrogate of one detected value: same kind, same form, different for different values (ignoring case)."""
     if kind == "ip":
@@ -128,12 +144,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "name":
         title, *names = value.split(" ")
         gender = next(g for g, titles in TITLES.items() if title.rstrip(".") in titles)
-        given = {name: names_of for (_, g), names_of in GIVEN_NAMES.items() if g == gender for name in names_of}
-        changed = [
-            given[n][_permuted(given[n].index(n), len(given[n]), key, gender.encode())]
-            if n in given else _spell(n, key, kind) for n in names
-        ]
-        return " ".join([title, *changed])
+        return " ".join([title, *(_other_name(name, gender, key) for name in names)])
     if kind == "phone":
         kept = re.match(r"(?:\+\d{1,3}(?=\D))?", value).end()
         return value[:kept] + _spell(value[kept:], key, kind)
