@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tickerhouse.llm.tokens import text_encoder
 
 SEQUENCE_TOKENS = 4096
+# A group has about so many documents, or fewer if they are long: its texts have about so many bytes at most.
 GROUP_DOCUMENTS = 20_000
+GROUP_BYTES = 128 << 20
 
 
 class OpenBins:
@@ -125,7 +127,8 @@ def pack(
     token alone. Repeated rows are packed once each; a null doc_id stays null.
     No documents give no rows. Other columns of ``docs`` are ignored.
     """
-    groups = max(1, -(-docs.count() // group_documents))
+    count, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(1, -(-count // group_documents), -(-size // GROUP_BYTES))
     pieces = token_pieces(docs, tokenizer, end_id, capacity, keep_ids)
     dealt = pieces.withColumn("bin_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
