@@ -9,7 +9,9 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-LANDED_TABLES = ("symbol_listing", "company_entries", "price_bars", "price_fetches", "index_pages", "filing_docs")
+LANDED_TABLES = (
+    "symbol_listing", "company_entries", "price_bars", "price_fetches", "corporate_actions", "index_pages", "filing_docs"
+)
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ lives beside each job's code; this module only gathers it.
 
 from __future__ import annotations
 
-from tickerhouse.plans import filing_jobs, index_jobs, price_jobs, reference_jobs
+from tickerhouse.plans import filing_jobs, index_jobs, price_jobs, reference_jobs, research_jobs
 
 
 def _gather(module, names: dict[str, str]) -> dict[str, str]:
@@ -100,4 +100,15 @@ ORACLE_SQL: dict[str, str] = {
             "filing_docs_stream_store": "FILING_DOCS_STREAM_STORE_SQL",
         },
     ),
+    **_gather(
+        research_jobs,
+        {
+            "price_history_restate": "PRICE_HISTORY_RESTATE_SQL",
+            "split_event_check": "SPLIT_EVENT_CHECK_SQL",
+            "research_panel": "RESEARCH_PANEL_SQL",
+            "filing_event_returns": "FILING_EVENT_RETURNS_SQL",
+            "momentum_backtest": "MOMENTUM_BACKTEST_SQL",
+            "filing_text_changes": "FILING_TEXT_CHANGES_SQL",
+        },
+    ),
 }

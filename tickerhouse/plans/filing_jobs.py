@@ -108,9 +108,15 @@ def filing_fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
 def filings_refresh(
     spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, downloaded_at=DEFAULT_DOWNLOADED_AT
 ) -> DataFrame:
-    """The filings job: companies, index load, queue over the stored index, text load, data tests."""
-    wh = new_warehouse(spark, "filings-refresh")
-    inputs = landed(spark, folder)
+    """The filings job, from empty tables; the stored filings."""
+    return refresh_filings(new_warehouse(spark, "filings-refresh"), folder, as_of, downloaded_at)
+
+
+def refresh_filings(
+    wh: Warehouse, folder: str, as_of=DEFAULT_AS_OF, downloaded_at=DEFAULT_DOWNLOADED_AT
+) -> DataFrame:
+    """Companies, index load, queue over the stored index, text load, data tests."""
+    inputs = landed(wh.spark, folder)
     load_companies(wh, inputs.company_entries, export_path=wh.path("exports/dim_cik"))
     load_filing_index(wh, inputs.index_pages, as_of)
     load = load_filing_texts(wh, inputs.filing_docs, downloaded_at)

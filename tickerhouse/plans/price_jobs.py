@@ -153,8 +153,13 @@ def price_daily_replay(spark: SparkSession, folder: str, end=DEFAULT_AS_OF) -> D
 
 
 def market_data_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The daily market job: universe, price load, quality report over stored prices, data tests."""
-    wh = new_warehouse(spark, "market")
+    """The daily market job, from empty tables; the stored quality report."""
+    return refresh_market_data(new_warehouse(spark, "market"), folder, as_of)
+
+
+def refresh_market_data(wh: Warehouse, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Universe, price load, quality report over stored prices, data tests."""
+    spark = wh.spark
     build_universe(wh, landed(spark, folder).symbol_listing, seed_path=wh.path("seeds/dim_ticker"))
     load_prices(wh, wh.read("dim_ticker"), as_of, answers=landed_answers(landed(spark, folder).price_bars))
     report = store_quality_report(wh, wh.read("raw_price"), as_of)

@@ -33,13 +33,20 @@ RAW_PRICE = T.StructType(
 )
 RAW_PRICE_KEY = ("ticker", "date")
 
-# The latest stored date per ticker, kept by the price load so planning
-# reads one row per ticker instead of the whole price table.
 # A bar with the answer that brought it.
 CURRENT_PRICE = T.StructType(
     [*RAW_PRICE.fields, T.StructField("fetch_id", T.LongType()), T.StructField("fetched_at", T.TimestampNTZType())]
 )
 
+# Prices and volumes in today's shares, with the factor that they were changed by.
+RESTATED_PRICE = T.StructType(
+    [
+        *RAW_PRICE.fields[:6],
+        T.StructField("volume", T.DoubleType()),
+        T.StructField("split_factor", T.DoubleType()),
+    ]
+)
+
 RAW_FILING_INDEX = T.StructType(
     [
         T.StructField("cik", T.StringType()),
@@ -127,6 +134,17 @@ PRICE_FETCHES = T.StructType(
     ]
 )
 
+CORPORATE_ACTIONS = T.StructType(
+    [
+        T.StructField("action_id", T.LongType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("ex_date", T.DateType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("announced_at", T.TimestampNTZType()),
+    ]
+)
+
 INDEX_PAGES = T.StructType(
     [
         T.StructField("page_id", T.LongType()),
@@ -229,6 +247,7 @@ STORED = {
     "dim_ticker_cik": DIM_TICKER_CIK,
     "raw_price": RAW_PRICE,
     "current_price": CURRENT_PRICE,
+    "restated_price": RESTATED_PRICE,
     "price_arrivals": CURRENT_PRICE,
     "index_arrivals": INDEX_ARRIVALS,
     "filing_arrivals": FILING_ARRIVALS,

@@ -16,6 +16,7 @@ LANDED = {
     "company_entries": schemas.COMPANY_ENTRIES,
     "price_bars": schemas.PRICE_BARS,
     "price_fetches": schemas.PRICE_FETCHES,
+    "corporate_actions": schemas.CORPORATE_ACTIONS,
     "index_pages": schemas.INDEX_PAGES,
     "filing_docs": schemas.FILING_DOCS,
 }
