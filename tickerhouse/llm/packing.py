@@ -20,8 +20,10 @@ from tickerhouse.llm.tokens import text_encoder
 
 SEQUENCE_TOKENS = 4096
 # A group has about so many documents, or fewer if they are long: its texts have about so many bytes at most.
-GROUP_DOCUMENTS = 20_000
-GROUP_BYTES = 128 << 20
+GROUP_DOCUMENTS = 8_000
+GROUP_BYTES = 48 << 20
+# Documents tokenised before their pieces are passed on.
+TOKENISED_AT_ONCE = 256
 
 
 class OpenBins:
@@ -92,7 +94,7 @@ def token_pieces(
 
     def cut(batches):
         encode = text_encoder(tokenizer_json)
-        for batch in batches:
+        for batch in (b.slice(at, TOKENISED_AT_ONCE) for b in batches for at in range(0, b.num_rows, TOKENISED_AT_ONCE)):
             rows, kept = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = encode(text) + end
