@@ -36,13 +36,27 @@ def test_the_filter_gives_back_counts_within_a_level():
     rng = np.random.default_rng(1)
     grams = np.unique(rng.integers(0, 2**63, 40_000, dtype=np.uint64) * np.uint64(2))
     counts = np.ceil(rng.pareto(1, len(grams)) + 1e-9).astype(np.int64)
-    packed, size = bloom_lm.filter_block(grams, counts, 1.0)
-    kept = bloom_lm.CountFilter(np.frombuffer(packed, np.uint8), np.array([0]), np.array([size]), 1.0)
+    packed, size = bloom_lm.filter_block(grams, counts)
+    kept = bloom_lm.CountFilter(np.frombuffer(packed, np.uint8), np.array([0]), np.array([size]))
     estimate = kept.counts(grams)
     assert (estimate >= counts / 1.5).all() and np.mean(estimate <= counts * 1.5) > 0.97
     assert np.mean(kept.counts(grams + np.uint64(1)) > 0) < 0.03
 
 
+def test_a_filter_too_large_to_share_gives_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(bloom_lm, "CHUNK_TOKENS", 500)
+    monkeypatch.setattr(bloom_lm, "SCORED_TOKENS", 300)
+    docs = documents(spark, [(i, sentence(i // 2, 20 + i)) for i in range(60)] + [(60, None), (61, ""), (62, "the"), (62, "the")])
+
+    def scores():
+        got = bloom_lm.score_documents(docs, F.col("doc_id") % 3 != 0).collect()
+        return sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in got)
+
+    shared = scores()
+    monkeypatch.setattr(bloom_lm, "SHARED_BYTES", 100)
+    assert scores() == shared and len(shared) == 64
+
+
 def test_nothing_to_learn_from(spark):
     got = bloom_lm.score_documents(documents(spark, [(1, "a b"), (2, None)]), F.col("doc_id") < 0).orderBy("doc_id").collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got] == [(3, 0, 0, 0.0), (1, 0, 0, 0.0)]

@@ -5,10 +5,10 @@ filter holds the entries (n-gram, 1) to (n-gram, j), so a count is read by probi
 level after level until one is missing. Rare n-grams, which are most of
 them, need one entry each.
 
-Every n-gram of the learned texts is counted. The counting is shuffled by n-gram in
-blocks that each make a piece of the filter; the joined pieces are sent to all
-tasks. Their size has a bound: n-grams rarer than one in ``RAREST`` tokens are not
-put in, and of the others there are at most ``2 * RAREST``. Below ``RAREST`` tokens of text nothing is rarer than that.
+Every n-gram of the learned texts is counted and kept. The counting is shuffled by n-gram
+in blocks that each make a piece of the filter. Up to ``SHARED_BYTES`` the joined
+pieces are sent to all tasks. A larger filter stays in its blocks, and the n-grams
+of the texts are sent to them and the answers back; the scores are the same.
 
 Beside the model's score, each text gets a plain one from exact word counts.
 The most frequent words' counts are sent to all tasks, the others are joined.
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from tickerhouse.llm.common import WHITE_SPACE, stored, word_blocks, word_table
 
-RAREST = 1 << 27
+# The largest filter that is sent to all tasks.
+SHARED_BYTES = 320 << 20
 BITS_PER_ENTRY = 10
 PROBES = 4
 # Each level stands for counts half as large again as the level below.
@@ -75,14 +76,20 @@ def _positions(grams: np.ndarray, level: int | np.ndarray, probe: int, sizes: np
     return (_mixed(grams + seed) % sizes.astype(np.uint64)).astype(np.int64)
 
 
-def levels_of(counts: np.ndarray, least: float) -> np.ndarray:
-    return 1 + np.floor(np.log(np.maximum(counts / least, 1)) / math.log(LEVEL_BASE) + 1e-9).astype(np.int64)
+def levels_of(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.floor(np.log(counts) / math.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
-def filter_block(grams: np.ndarray, counts: np.ndarray, least: float) -> tuple[bytes, int]:
-    """The packed bits of one block's n-grams that occur at least ``least`` times, and their number."""
-    grams, counts = grams[counts >= least], counts[counts >= least]
-    levels = levels_of(counts, least)
+def counts_of_levels(levels: np.ndarray) -> np.ndarray:
+    """The middle of each level's counts, 0 for level 0."""
+    low = np.ceil(LEVEL_BASE ** (levels - 1.0) - 1e-9)
+    high = np.maximum(np.ceil(LEVEL_BASE ** (levels + 0.0) - 1e-9) - 1, low)
+    return np.where(levels > 0, (low + high) / 2, 0.0)
+
+
+def filter_block(grams: np.ndarray, counts: np.ndarray) -> tuple[bytes, int]:
+    """The packed bits of one block's n-grams, and their number."""
+    levels = levels_of(counts)
     size = max(64, int(levels.sum()) * BITS_PER_ENTRY)
     bits = np.zeros(size, bool)
     level = 1
@@ -101,10 +108,9 @@ class CountFilter:
     bits: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
-    least: float
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The estimated count of each n-gram: the middle of its level, 0 if it is not in the filter."""
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The level of each n-gram, 0 if it is not in the filter."""
         block = _block_of(grams, len(self.sizes))
         starts, sizes = self.starts[block], self.sizes[block]
         levels = np.zeros(len(grams), np.int64)
@@ -116,30 +122,40 @@ class CountFilter:
                 live = live[(self.bits[starts[live] + (at >> 3)] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1]
             levels[live] = level
             level += 1
-        low = np.ceil(self.least * LEVEL_BASE ** (levels - 1) - 1e-9)
-        high = np.maximum(np.ceil(self.least * LEVEL_BASE**levels - 1e-9) - 1, low)
-        return np.where(levels > 0, (low + high) / 2, 0.0)
+        return levels
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        """The estimated count of each n-gram."""
+        return counts_of_levels(self.levels(grams))
+
+
+@dataclass
+class AnsweredCounts:
+    """The levels of some n-grams, sorted by hash, as the filter's blocks answered them."""
+
+    grams: np.ndarray
+    levels: np.ndarray
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        return counts_of_levels(self.levels[np.searchsorted(self.grams, grams)])
 
 
-def count_ngrams(texts: DataFrame, n_tokens: int) -> DataFrame:
+def count_ngrams(texts: DataFrame, n_blocks: int) -> DataFrame:
     """Count all words and word pairs of column ``text``, and build the filter's blocks.
 
     Returns one row per block: its filter ``bits`` and ``n_bits``, and its
     ``words`` (sorted hashes) with their exact ``counts``, as packed numbers.
     """
-    blocks = max(1, -(-n_tokens // CHUNK_TOKENS))
-    least = max(1.0, n_tokens / RAREST)
-
     def emit(held):
         tokens = np.concatenate(held)
         pairs = np.concatenate([pair_hashes(t) for t in held])
         columns = []
         for grams in (tokens, pairs):
             grams, counts = np.unique(grams, return_counts=True)
-            cuts = np.searchsorted(_block_of(grams, blocks), np.arange(blocks + 1))
+            cuts = np.searchsorted(_block_of(grams, n_blocks), np.arange(n_blocks + 1))
             columns += [[part[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for part in (grams, counts.astype("<u4"))]
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(blocks)), *(pa.array(c, pa.binary()) for c in columns)], ["block", "w", "wn", "p", "pn"]
+            [pa.array(np.arange(n_blocks)), *(pa.array(c, pa.binary()) for c in columns)], ["block", "w", "wn", "p", "pn"]
         )
 
     def count(batches):
@@ -165,7 +181,7 @@ def count_ngrams(texts: DataFrame, n_tokens: int) -> DataFrame:
     def build(block: pa.Table) -> pa.Table:
         words, word_counts = merged(block["w"], block["wn"])
         pairs, pair_counts = merged(block["p"], block["pn"])
-        bits, size = filter_block(np.r_[words, pairs], np.r_[word_counts, pair_counts], least)
+        bits, size = filter_block(np.r_[words, pairs], np.r_[word_counts, pair_counts])
         return pa.table({
             "block": block["block"][:1], "bits": pa.array([bits], pa.binary()), "n_bits": pa.array([size]),
             "words": pa.array([words.tobytes()], pa.binary()), "counts": pa.array([word_counts.tobytes()], pa.binary()),
@@ -177,6 +193,44 @@ def count_ngrams(texts: DataFrame, n_tokens: int) -> DataFrame:
     )
 
 
+def _hashed(texts: pa.ChunkedArray) -> list[np.ndarray]:
+    return [token_hashes(data) for data in texts.cast(pa.large_binary()).to_pylist()]
+
+
+def _different_grams(held: list[np.ndarray]) -> np.ndarray:
+    return np.unique(np.concatenate([*held, *map(pair_hashes, held)]))
+
+
+def ask_blocks(texts: DataFrame, blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Look up the n-grams of ``texts`` (``chunk``, ``text``) where they are kept, without gathering the filter.
+
+    Returns one row per chunk and block, with the ``levels`` of the chunk's different n-grams
+    in that block, one byte each in the order of their hashes.
+    """
+
+    def ask(chunk: pa.Table) -> pa.Table:
+        grams = _different_grams(_hashed(chunk["text"]))
+        cuts = np.searchsorted(_block_of(grams, n_blocks), np.arange(n_blocks + 1))
+        return pa.table({
+            "chunk": np.full(n_blocks, chunk["chunk"][0].as_py()), "block": np.arange(n_blocks),
+            "grams": pa.array([grams[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        })
+
+    def answer(asked: pa.Table, block: pa.Table) -> pa.Table:
+        grams = asked["grams"].to_pylist()
+        bits = np.frombuffer(block["bits"][0].as_py(), np.uint8)
+        kept = CountFilter(bits, np.array([0]), np.array([block["n_bits"][0].as_py()]))
+        levels = kept.levels(np.frombuffer(b"".join(grams), "<u8")).astype(np.uint8)
+        ends = np.cumsum([len(g) // 8 for g in grams])
+        parts = [levels[a:b].tobytes() for a, b in zip(np.r_[0, ends], ends)]
+        return pa.table({"chunk": asked["chunk"], "block": asked["block"], "levels": pa.array(parts, pa.binary())})
+
+    asked = texts.groupBy("chunk").applyInArrow(ask, "chunk long, block long, grams binary")
+    return asked.groupBy("block").cogroup(blocks.select("block", "bits", "n_bits").groupBy("block")).applyInArrow(
+        answer, "chunk long, block long, levels binary"
+    )
+
+
 def word_count_rows(blocks: DataFrame, wanted=None) -> DataFrame:
     """The exact counts as rows ``word`` (signed hash) and ``n``; ``wanted`` picks by an array of counts."""
 
@@ -203,6 +257,13 @@ def frequent_from(blocks: DataFrame, limit: int) -> float:
     return least
 
 
+def _joined(blocks: DataFrame) -> CountFilter:
+    pieces = sorted(blocks.select("block", "bits", "n_bits").toLocalIterator(), key=lambda row: row.block)
+    sizes = np.array([p.n_bits for p in pieces] or [64], np.int64)
+    bits = np.frombuffer(b"".join(p.bits for p in pieces) or bytes(8), np.uint8)
+    return CountFilter(bits, np.r_[0, np.cumsum((sizes + 7) // 8)][:-1], sizes)
+
+
 def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
     """Learn from the documents that meet ``in_training`` (a condition on doc_id) and score all of them.
 
@@ -216,28 +277,29 @@ def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
     """
     learned = docs.where(in_training)
     n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    n_tokens = int(learned.agg(F.sum(n_words + 1)).first()[0] or 0)
-    blocks = stored(count_ngrams(learned, n_tokens), "ngram-counts")
+    all_tokens, n_tokens = (
+        int(n or 0) for n in docs.agg(F.sum(n_words + 1), F.sum(F.when(in_training, n_words + 1))).first()
+    )
+    n_blocks = max(1, -(-all_tokens // CHUNK_TOKENS))
+    blocks = stored(count_ngrams(learned, n_blocks), "ngram-counts")
     limit = frequent_from(blocks, FREQUENT_WORDS)
-    n_types = blocks.agg(F.sum(F.length("words") / 8)).first()[0]
+    n_types, n_bits = blocks.agg(F.sum(F.length("words") / 8), F.sum("n_bits")).first()
     total = n_tokens + int(n_types or 0) + 1
 
-    pieces = sorted(blocks.select("block", "bits", "n_bits").toLocalIterator(), key=lambda row: row.block)
-    sizes = np.array([p.n_bits for p in pieces] or [64], np.int64)
-    bits = np.frombuffer(b"".join(p.bits for p in pieces) or bytes(8), np.uint8)
-    starts = np.r_[0, np.cumsum((sizes + 7) // 8)][:-1]
-    del pieces
+    is_shared = (n_bits or 0) <= 8 * SHARED_BYTES
+    whole = _joined(blocks) if is_shared else None
     frequent = word_count_rows(blocks, lambda counts: counts >= limit).toArrow()
     words, counts = (frequent.column(c).to_numpy() for c in ("word", "n"))
     words = words.view(np.uint64)
     order = np.argsort(words)
-    shared = docs.sparkSession.sparkContext.broadcast((
-        CountFilter(bits, starts, sizes, max(1.0, n_tokens / RAREST)),
-        np.r_[words[order], np.uint64(2**64 - 1)], np.r_[counts[order], 0],
-    ))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (whole, np.r_[words[order], np.uint64(2**64 - 1)], np.r_[counts[order], 0])
+    )
+    del whole
 
-    def score_batch(ids, held, first_row):
-        counts_of, words, exact = shared.value
+    def score_batch(ids, held, first_row, answered=None):
+        whole, words, exact = shared.value
+        counts_of = answered or whole
         lengths = np.array([len(t) for t in held])
         firsts = np.r_[0, np.cumsum(lengths)][:-1]
         tokens, place = np.unique(np.concatenate(held), return_inverse=True)
@@ -277,12 +339,23 @@ def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
                 yield score_batch(ids, held, row)
                 row += len(ids)
 
-    scored = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            score, "row long, doc_id long, n_tokens long, n_frequent long, log_counts double, score double, rare array<long>"
-        ),
-        "scored-texts",
-    )
+    def score_chunk(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        held = _hashed(texts["text"])
+        levels = np.frombuffer(b"".join(answers.sort_by("block")["levels"].to_pylist()), np.uint8)
+        answered = AnsweredCounts(_different_grams(held), levels)
+        first_row = texts["chunk"][0].as_py() << 40
+        return pa.Table.from_batches([score_batch(texts["doc_id"].to_pylist(), held, first_row, answered)])
+
+    schema = "row long, doc_id long, n_tokens long, n_frequent long, log_counts double, score double, rare array<long>"
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    if is_shared:
+        scored = texts.mapInArrow(score, schema)
+    else:
+        chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(-(-all_tokens // SCORED_TOKENS)))
+        texts = texts.withColumn("chunk", chunk)
+        answers = ask_blocks(texts.select("chunk", "text"), blocks, n_blocks)
+        scored = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score_chunk, schema)
+    scored = stored(scored, "scored-texts")
     rare = scored.select("row", F.explode("rare").alias("word"))
     rare_counts = word_count_rows(blocks, lambda counts: counts < limit)
     more = rare.join(rare_counts, "word").groupBy("row").agg(
