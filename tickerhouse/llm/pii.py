@@ -42,13 +42,28 @@ _HEX = "0123456789abcdef"
 
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
 _NAME = r"[^\W\d_a-zà-öø-ÿа-яё][^\W\d_]+"
+_GAP = "[ \u00a0\u202f./-]"
+_PHONES = (
+    # International, in one piece or in groups.
+    rf"(?<![\w+])\+(?:{_GAP}?\(?\d\)?){{8,15}}(?!\w)",
+    # North American.
+    r"(?<![\w+])(?:\(\d{2,4}\)[ .-]?|\d{3}[.-]|[2-9]\d\d[ \u00a0])\d{3}[ \u00a0.-]\d{4}(?!\w)",
+    # National with a leading 0, as in French, German and British numbers. One kind of gap tells them from dates with a time.
+    r"(?<![\w+.,/-])\(0\d{1,4}\) ?\d(?:[ \u00a0./-]?\d){5,9}(?!\w)",
+    rf"(?<![\w+.,/-])0\d\d?(?P<gap>{_GAP})\d(?:(?P=gap)?\d){{6,9}}(?!\w)",
+    rf"(?<![\w+.,/-])0\d{{3,4}}(?P<wide>{_GAP})\d(?:(?P=wide)?\d){{5,9}}(?!\w)",
+    # Spanish.
+    r"(?<![\w+.,/-])(?:[6-9]\d\d(?:(?:[ \u00a0.-]\d\d){3}|(?:[ \u00a0-]\d{3}){2})|[89]\d[ \u00a0.-]\d{3}(?:[ \u00a0.-]\d\d){2})"
+    r"(?![\w-]|[ \u00a0.,]\d)",
+)
+# The first kind that fits at a place is taken: a card or national id can begin like a phone number.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}(?!\w)",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w.-])(?:\d{4}[ -]){3}\d{4}(?![\w-])|(?<![\w.])\d{13,19}(?!\w)",
+    "phone": "|".join(_PHONES),
     "name": rf"(?<!\w)(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items() if kind != "email"))
@@ -146,7 +161,8 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         gender = next(g for g, titles in TITLES.items() if title.rstrip(".") in titles)
         return " ".join([title, *(_other_name(name, gender, key) for name in names)])
     if kind == "phone":
-        kept = re.match(r"(?:\+\d{1,3}(?=\D))?", value).end()
+        # The country code stays, or the first digit of a national number, which tells its kind.
+        kept = re.match(r"(?:\+\d{1,3}(?=\D)|\(?\d)?", value).end()
         return value[:kept] + _spell(value[kept:], key, kind)
     return _spell(value, key, kind)
 
