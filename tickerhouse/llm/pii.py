@@ -1,5 +1,7 @@
 """Replace personal data in texts by keyed surrogates of the same type and form.
 
+A person's name is found after a title; its words are then replaced wherever the same text has them.
+
 A value becomes a number: its place among all values of its form, where a digit may
 become any digit, a vowel any vowel of its script and a consonant any
 consonant. A keyed permutation of these numbers, with no fixed point,
@@ -35,13 +37,26 @@ GIVEN_NAMES = {
     ("cyrillic", "female"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Татьяна"),
     ("cyrillic", "male"): ("Алексей", "Борис", "Иван", "Михаил", "Николай", "Павел", "Пётр", "Сергей"),
 }
+_KNOWN_NAMES = {
+    name.lower(): (group, place) for group, names in GIVEN_NAMES.items() for place, name in enumerate(names)
+}
+# Small words inside family names. Alone they are no mention of a person.
+PARTICLES = frozenset("al bin da de del della den der des di do dos du el la las le los van von y zu".split())
+# Words that may follow a name with a capital letter and are none.
+_NO_NAMES = (
+    "The|This|That|He|She|It|We|You|They|His|Her|And|But|In|On|At|If|When|Der|Die|Das|Er|Sie|Es|Und|Il|Elle|Les|Et|Ella|Y|"
+    "Он|Она|Это|Но"
+)
 # Characters that may stand for each other.
 ALPHABETS = ("0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "áéíóúàèùâêîôûäöü")
 _PLACE = {char: (alphabet, alphabet.index(char)) for alphabet in ALPHABETS for char in alphabet}
 _HEX = "0123456789abcdef"
 
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
-_NAME = r"[^\W\d_a-zà-öø-ÿа-яё][^\W\d_]+"
+_UPPER = r"[^\W\d_a-zà-öø-ÿа-яё]"
+_INITIALS = rf"{_UPPER}\.(?:[ -]?{_UPPER}\.)*"
+_WORD = rf"(?!(?:{_NO_NAMES})\b)(?:{_UPPER}['’])?{_UPPER}[^\W\d_]+(?:['’-]{_UPPER}[^\W\d_]+)*"
+_PART = rf"(?:(?:{'|'.join(sorted(PARTICLES))}) |[dl]['’]){{0,3}}(?:{_WORD}|{_INITIALS}|{_UPPER}(?= {_UPPER}[^\W\d_]))"
 _GAP = "[ \u00a0\u202f./-]"
 _PHONES = (
     # International, in one piece or in groups.
@@ -64,10 +79,14 @@ KINDS = {
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w.-])(?:\d{4}[ -]){3}\d{4}(?![\w-])|(?<![\w.])\d{13,19}(?!\w)",
     "phone": "|".join(_PHONES),
-    "name": rf"(?<!\w)(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
+    "name": rf"(?<!\w)(?:{_TITLE})\.? {_PART}(?:(?: |(?<=\.)){_PART})*",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items() if kind != "email"))
 _EMAIL = re.compile(KINDS["email"])
+_TITLED = re.compile(rf"(?:{_TITLE})\.? ")
+_LETTERS = re.compile(r"[^\W\d_]+")
+# A word that may be a name's, with the initials before it.
+_MENTION = re.compile(rf"(?<!\w)(?:{_INITIALS} ?)?(?:{_UPPER}['’])?({_UPPER}[^\W\d_]+)")
 
 
 def _permuted(number: int, size: int, key: bytes, form: bytes) -> int:
@@ -126,18 +145,15 @@ def _check_digit(digits: str) -> int:
     return -sum(d // 10 + d % 10 for d in doubled) % 10
 
 
-def _other_name(name: str, gender: str, key: bytes) -> str:
+def _other_name(name: str, key: bytes) -> str:
     """Another name of the same list for a known given name; for any other, a new spelling that is no known name."""
-    places = {
-        known.lower(): (names, place) for (_, g), names in GIVEN_NAMES.items() if g == gender
-        for place, known in enumerate(names)
-    }
-    if name.lower() in places:
-        names, place = places[name.lower()]
-        new = names[_permuted(place, len(names), key, gender.encode())]
+    if name.lower() in _KNOWN_NAMES:
+        group, place = _KNOWN_NAMES[name.lower()]
+        names = GIVEN_NAMES[group]
+        new = names[_permuted(place, len(names), key, group[1].encode())]
         return new.upper() if name.isupper() else new
     new = _spell(name, key, "name")
-    while new.lower() in places:
+    while new.lower() in _KNOWN_NAMES:
         new = _spell(new, key, "name")
     return new
 
@@ -157,9 +173,9 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         kept = re.search(r"(?:(?<=[@.])example)?\.[^.]+$", value, re.IGNORECASE).start()
         return _spell(value[:kept], key, kind) + value[kept:]
     if kind == "name":
-        title, *names = value.split(" ")
-        gender = next(g for g, titles in TITLES.items() if title.rstrip(".") in titles)
-        return " ".join([title, *(_other_name(name, gender, key) for name in names)])
+        title = _TITLED.match(value)
+        kept = title.end() if title else 0
+        return value[:kept] + _LETTERS.sub(lambda part: _other_name(part.group(), key), value[kept:])
     if kind == "phone":
         # The country code stays, or the first digit of a national number, which tells its kind.
         kept = re.match(r"(?:\+\d{1,3}(?=\D)|\(?\d)?", value).end()
@@ -167,6 +183,15 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return _spell(value, key, kind)
 
 
+def _later_mentions(text: str, names: list[str]) -> list[re.Match]:
+    """Where the words of the titled ``names`` stand in the text, with or without their title."""
+    words = set()
+    for name in names:
+        *first, last = _LETTERS.findall(name[_TITLED.match(name).end() :].lower())
+        words |= {last, *first} - (PARTICLES - {last})
+    return [m for m in _MENTION.finditer(text) if m.group(1).lower() in words]
+
+
 def replace_entities(text: str | None, key: bytes) -> tuple[str | None, list[dict]]:
     """The text with every detected value replaced, and the replacements (kind, place and length in the new text)."""
     if not text:
@@ -175,6 +200,9 @@ def replace_entities(text: str | None, key: bytes) -> tuple[str | None, list[dic
     found += [(m.lastgroup, m) for m in _ANY.finditer(text)]
     if not found:
         return text, []
+    names = [m.group() for kind, m in found if kind == "name"]
+    if names:
+        found += [("name", m) for m in _later_mentions(text, names)]
     parts, entities, at, length = [], [], 0, 0
     for kind, match in sorted(found, key=lambda f: (f[1].start(), -f[1].end())):
         if match.start() < at:
