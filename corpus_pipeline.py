@@ -14,7 +14,7 @@ from tickerhouse.llm.common import read_table, stored
 from tickerhouse.llm.decontaminate import contamination
 from tickerhouse.llm.jobs import PACKING_END_ID, PACKING_TOKENIZER, pii_key
 from tickerhouse.llm.packing import pack
-from tickerhouse.llm.pii import with_surrogates
+from tickerhouse.llm.pii import verified, with_surrogates
 from tickerhouse.llm.quality import THRESHOLD, learn_quality
 from tickerhouse.llm.simhash import one_per_group
 from tickerhouse.llm.tokens import tokenizer_path
@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by surrogates, and count the characters anew."""
-    changed = with_surrogates(docs, pii_key())
+    changed = verified(with_surrogates(docs, pii_key()))
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

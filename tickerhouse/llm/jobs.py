@@ -17,7 +17,7 @@ from tickerhouse.llm.decontaminate import contamination
 from tickerhouse.llm.language import learn_languages
 from tickerhouse.llm.nearest import top_inner_products
 from tickerhouse.llm.packing import pack
-from tickerhouse.llm.pii import with_surrogates
+from tickerhouse.llm.pii import verified, with_surrogates
 from tickerhouse.llm.quality import THRESHOLD, learn_quality
 from tickerhouse.llm.simhash import near_duplicate_groups
 from tickerhouse.llm.token_files import ids_crc32, read_token_files, write_token_files
@@ -73,7 +73,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced, and where the replacements are."""
-    return with_surrogates(read_table(spark, folder, "documents").select("doc_id", "text"), pii_key())
+    return verified(with_surrogates(read_table(spark, folder, "documents").select("doc_id", "text"), pii_key()))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ become any digit, a vowel any vowel of its script and a consonant any
 consonant. A keyed permutation of these numbers, with no fixed point,
 gives the surrogate. As a permutation never sends two numbers to one, different
 values keep different surrogates and equal values equal ones, in all
-documents and without a shared table. ``surrogate_collisions`` checks this on stored results.
+documents and without a shared table. ``verified`` checks this on the stored result.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerhouse.llm.common import stored
+
 # Titles that announce a person's name, by the gender that they imply.
 TITLES = {
     "female": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа"),
@@ -171,7 +173,10 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "email":
         # The top-level domain and the reserved example domains stay.
         kept = re.search(r"(?:(?<=[@.])example)?\.[^.]+$", value, re.IGNORECASE).start()
-        return _spell(value[:kept], key, kind) + value[kept:]
+        new = _spell(value[:kept], key, kind)
+        while re.search(r"[@.]example$", new, re.IGNORECASE):
+            new = _spell(new, key, kind)
+        return new + value[kept:]
     if kind == "name":
         title = _TITLED.match(value)
         kept = title.end() if title else 0
@@ -217,6 +222,9 @@ def replace_entities(text: str | None, key: bytes) -> tuple[str | None, list[dic
 
 
 def _digest(kind: str, value: str, key: bytes) -> str:
+    if kind == "ip":
+        # Leading zeros make no other address.
+        value = ".".join(str(int(part)) for part in value.split("."))
     return hashlib.blake2b(f"{kind} {value.lower()}".encode(), key=key, digest_size=16).hexdigest()
 
 
@@ -257,3 +265,12 @@ def surrogate_collisions(replaced: DataFrame) -> DataFrame:
         "e.kind", F.lower(F.expr("substr(text, int(e.start) + 1, int(e.length))")).alias("surrogate"), "e.digest"
     )
     return each.distinct().groupBy("kind", "surrogate").count().where("count > 1").drop("count")
+
+
+def verified(replaced: DataFrame) -> DataFrame:
+    """Store the result of ``with_surrogates`` and return it; fail if a surrogate stands for more than one original."""
+    kept = stored(replaced, "surrogates")
+    found = surrogate_collisions(kept).take(5)
+    if found:
+        raise ValueError(f"Surrogates that stand for more than one original: {[tuple(row) for row in found]}")
+    return kept
