@@ -12,16 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerhouse.llm.bloom_lm import score_documents
-from tickerhouse.llm.common import read_table, shared_path
+from tickerhouse.llm.common import read_table, shared_path, stored
 from tickerhouse.llm.decontaminate import contamination
+from tickerhouse.llm.importance import resample
 from tickerhouse.llm.language import learn_languages
 from tickerhouse.llm.nearest import top_inner_products
 from tickerhouse.llm.packing import pack
+from tickerhouse.llm.passages import without_repeats
 from tickerhouse.llm.pii import verified, with_surrogates
 from tickerhouse.llm.quality import THRESHOLD, learn_quality
 from tickerhouse.llm.simhash import near_duplicate_groups
 from tickerhouse.llm.token_files import ids_crc32, read_token_files, write_token_files
 from tickerhouse.llm.tokens import tokenizer_path
+from tickerhouse.llm.vector_codes import vector_codes
 from tickerhouse.llm.warc import read_archives, write_archives
 
 # The key of the surrogates. Set PII_KEY to a secret of your own in production.
@@ -121,3 +124,33 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("p")).select(
         "doc_id", "held_out", "p.lang_pred", "p.score"
     )
+
+
+def vector_code_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code and coding error, and the error of all vectors with its label."""
+    coded, books = vector_codes(read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    # Stored, so that the errors are computed once, and a label of many vectors can be split in the join.
+    coded = stored(coded, "vector-codes")
+    totals = stored(
+        coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors"
+    )
+    code = F.lower(F.concat_ws("", F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0"))))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-word passages that earlier documents have."""
+    cleaned = without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("kept.removed", F.lit(0).cast("long"), lambda total, s: total + s["past"] - s["first"])
+    return cleaned.select(
+        "doc_id", F.col("kept.n_words").alias("n_words"), removed.alias("n_removed"),
+        F.sha2(F.col("kept.text"), 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble the benchmark's."""
+    drawn = resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
