@@ -42,6 +42,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_step(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`stored`, and the shuffle files behind ``df`` are deleted once it is written.
+
+    Spark otherwise keeps them until its driver collects garbage, so that a
+    chain of large steps would need disk for all of them at once.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    conf = df.sparkSession.conf
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    try:
+        return stored(df, purpose)
+    finally:
+        conf.set(setting, before)
+
+
 def may_be_drawn(column: str, size: int, total: int | Column) -> Column:
     """Whether a row can be among the ``size`` smallest hashes of a mostly unique column with ``total`` rows.
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerhouse.llm.common import WHITE_SPACE, stored, word_blocks
+from tickerhouse.llm.common import WHITE_SPACE, stored_step, word_blocks
 
 WINDOW_WORDS = 50
 # Every remainder by 21 is the difference of exactly one pair of these numbers.
@@ -158,14 +158,14 @@ def repeated_windows(docs: DataFrame, shared: DataFrame, window: int, length: in
 
     lists = shared.groupBy("doc_id").agg(F.collect_list(F.struct("place", "partner", "partner_place")).alias("anchors"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    compared = stored(
+    compared = stored_step(
         texts.join(lists, "doc_id").mapInArrow(
             compare, "hash long, check long, doc_id long, place long, windows long"
         ), "windows",
     )
     known, open_ones = compared.where("windows > 0"), compared.where("windows = 0")
     # Stored, so that both sides of the join are plain shuffles, which Spark splits where one window is hot.
-    firsts = stored(
+    firsts = stored_step(
         open_ones.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last").drop("last"), "first-windows",
     )
@@ -188,8 +188,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     if window < 2 * PERIOD - 1:
         raise ValueError(f"a window needs at least {2 * PERIOD - 1} words")
     length = window - PERIOD + 1
-    found = repeated_windows(docs, anchors(docs, length), window, length)
-    runs = found.groupBy("doc_id").agg(F.collect_list(F.struct("place", "windows")).alias("_runs"))
+    found = repeated_windows(docs, stored_step(anchors(docs, length), "shared-anchors"), window, length)
+    runs = stored_step(found.groupBy("doc_id").agg(F.collect_list(F.struct("place", "windows")).alias("_runs")), "repeats")
     span = pa.struct([("first", pa.int64()), ("past", pa.int64())])
     result = pa.struct([("n_words", pa.int64()), ("removed", pa.list_(span)), ("text", pa.string())])
 
