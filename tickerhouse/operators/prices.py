@@ -73,18 +73,8 @@ def plan_price_fetch(tickers: DataFrame, watermarks: DataFrame, as_of) -> DataFr
 
 
 def latest_bar_per_day(bars: DataFrame) -> DataFrame:
-    """One bar per (ticker, date): the latest answer, ties to the larger fetch id.
-
-    Arrival time and fetch id form one number, so the pick is a hash aggregate with a
-    partial step and no sort. Bars of one answer and day are copies of each other.
-    """
-    micros = F.timestamp_diff("MICROSECOND", timestamp_literal("1970-01-01"), F.col("fetched_at"))
-    arrival = micros.cast("decimal(18,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("fetch_id").cast("decimal(19,0)")
-    rest = [c for c in bars.columns if c not in ("ticker", "date")]
-    picked = bars.withColumn("_arrival", arrival).groupBy("ticker", "date").agg(
-        *[F.max_by(c, "_arrival").alias(c) for c in rest]
-    )
-    return picked.select(*bars.columns)
+    """One bar per (ticker, date): the latest answer, ties to the larger fetch id."""
+    return one_per_key(bars, ("ticker", "date"), last=("fetched_at", "fetch_id"))
 
 
 def answer_price_plan(plan: DataFrame, bars: DataFrame, as_of) -> DataFrame:

@@ -17,7 +17,7 @@ from tickerhouse import schemas
 from tickerhouse.functions import ARCHIVE_ROOT, accession_from_filename
 from tickerhouse.operators.checks import Rule, run_checks
 from tickerhouse.operators.filings import filing_download_queue, record_keys, records_from_keys
-from tickerhouse.operators.keyed import new_rows
+from tickerhouse.operators.keyed import new_rows, one_per_key
 from tickerhouse.sinks.tables import append_counted, ensure_table, replace_table
 from tickerhouse.sources.providers import fetch_texts_live
 from tickerhouse.warehouse import Warehouse, ensure_checkpoint_dir
@@ -51,14 +51,25 @@ def fetched_filing_docs(fetched: DataFrame) -> DataFrame:
 
 
 def live_text_outcomes(queue: DataFrame, fetched: DataFrame) -> DataFrame:
-    """What became of each queued (ticker, accession): ``stored`` with its text, ``empty`` or ``failed``."""
+    """What became of each queued (ticker, accession): ``stored`` with its text, ``empty`` or ``failed``.
+
+    If several queued files share a (ticker, accession), the outcome is that of the file whose text is
+    stored. It is ``empty`` or ``failed`` only if none could be stored. Files are compared without their texts.
+    """
     got = F.coalesce((F.col("http_status") == 200) & F.col("body").isNotNull(), F.lit(False))
     status = F.when(~got, "failed").when(F.length("body") == 0, "empty").otherwise("stored")
-    return queue.join(fetched, "filename").select(
-        "ticker", "cik", accession_from_filename(F.col("filename")).alias("accession"),
-        F.col("date_filed").alias("filing_date"), status.alias("status"), "message",
-        F.when(status == "stored", F.col("body")).alias("content"),
-    ).dropDuplicates(["ticker", "accession"])
+    answers = fetched.select("filename", "fetch_id", "message", status.alias("status"))
+    tried = queue.join(answers, "filename").select(
+        "ticker", "cik", accession_from_filename(F.col("filename")).alias("accession"), "form_type",
+        F.col("date_filed").alias("filing_date"), "status", "message", "filename", "fetch_id",
+    )
+    order = F.array_position(F.array(F.lit("stored"), F.lit("empty"), F.lit("failed")), F.col("status"))
+    chosen = one_per_key(tried, schemas.RAW_FILING_KEY, first=[order, *RECORD_PREFERENCE])
+    texts = fetched.select("filename", "body")
+    return chosen.join(texts, "filename").select(
+        "ticker", "cik", "accession", "form_type", "filing_date", "status", "message",
+        F.when(F.col("status") == "stored", F.col("body")).alias("content"),
+    )
 
 
 def load_filing_texts(wh: Warehouse, filing_docs: DataFrame | None, downloaded_at, fetcher=None) -> FilingLoad:

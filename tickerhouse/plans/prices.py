@@ -78,7 +78,7 @@ def load_prices(
         bars = P.normalize_price_bars(fetched.where(F.col("status") == "ok"))
     else:
         raise ValueError("a price load needs landed answers or a vendor callable")
-    inserted, count = append_prices(wh, bars)
+    inserted, count = append_prices(wh, bars, unique=answers is not None)
     if not report:
         return None
     summary = P.price_load_summary(tickers, inserted)
@@ -86,8 +86,8 @@ def load_prices(
     return PriceLoad(inserted, count, summary, outcomes, P.price_load_totals(summary))
 
 
-def append_prices(wh: Warehouse, bars: DataFrame) -> tuple[DataFrame, int]:
-    """Keyed append of ``bars`` to ``raw_price``; returns the appended rows and their count.
+def append_prices(wh: Warehouse, bars: DataFrame, unique: bool = False) -> tuple[DataFrame, int]:
+    """Keyed append of ``bars`` to ``raw_price``; returns the appended rows and their count. ``unique`` bars have no key twice.
 
     The bars are checkpointed once. The anti join reads only stored rows on
     or after their first date: a stored row with the same key has the same
@@ -100,7 +100,7 @@ def append_prices(wh: Warehouse, bars: DataFrame) -> tuple[DataFrame, int]:
     if first_date is None:
         return batch.limit(0), 0
     return append_new(
-        wh, "raw_price", batch, schemas.RAW_PRICE_KEY, stored_where=F.col("date") >= F.lit(first_date)
+        wh, "raw_price", batch, schemas.RAW_PRICE_KEY, stored_where=F.col("date") >= F.lit(first_date), unique=unique
     )
 
 
@@ -189,6 +189,8 @@ def replay_price_loads_in_one_pass(
 ) -> list[dt.date]:
     """Store what the daily loads from ``first_day`` to ``last_day`` store, one keyed append per run day.
 
+    Where only the final table matters, :func:`store_replayed_prices` writes it at once.
+
     The rows come from :func:`replayed_price_rows`, written once in a folder
     per run day, so each append reads its own day alone. They are all later
     than their ticker's stored rows and hold one row per key, which
@@ -208,3 +210,11 @@ def replay_price_loads_in_one_pass(
     for day in days:
         append_rows(wh, "raw_price", by_day.where(F.col("run_day") == F.lit(day)), sort_by=schemas.RAW_PRICE_KEY)
     return days
+
+
+def store_replayed_prices(wh: Warehouse, dim_ticker: DataFrame, price_bars: DataFrame, first_day, last_day) -> None:
+    """Store in a single append what the daily loads from ``first_day`` to ``last_day`` store together."""
+    ensure_table(wh, "raw_price")
+    watermarks = P.price_watermarks(wh.read("raw_price"))
+    rows = replayed_price_rows(dim_ticker, landed_answers(price_bars), first_day, last_day, watermarks)
+    append_rows(wh, "raw_price", rows, sort_by=schemas.RAW_PRICE_KEY)

@@ -19,12 +19,15 @@ def ensure_table(wh: Warehouse, name: str) -> None:
 
 
 def append_rows(wh: Warehouse, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
-    """Append already-checked rows; files are sorted by ``sort_by`` for min/max pruning."""
+    """Append already-checked rows, all or none; files are sorted by ``sort_by`` for min/max pruning.
+
+    They go to a folder of their own, which readers use once it is complete.
+    """
     ensure_table(wh, name)
     out = rows.select(*wh.schema(name).fieldNames())
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    out.write.mode("append").parquet(wh.versions(name)[-1])
+    out.write.mode("errorifexists").parquet(wh.new_append(name))
 
 
 def append_counted(wh: Warehouse, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> tuple[DataFrame, int]:
@@ -53,6 +56,7 @@ def append_new(
     extra: Sequence[str] = (),
     stored_where: Column | None = None,
     sort_by: Sequence[str] | None = None,
+    unique: bool = False,
 ) -> tuple[DataFrame, int]:
     """Append the rows of ``batch`` whose key is new to table ``name``; return them and their count.
 
@@ -65,6 +69,7 @@ def append_new(
     passes it, as a bound on a date key at the batch's first date does; the
     filter then reaches the Parquet scan, which skips files whose footers
     lie outside it. ``sort_by`` orders the written files (default: the key).
+    ``unique`` says that the batch has no key twice, which saves an aggregation.
     """
     ensure_table(wh, name)
     existing = wh.read(name)
@@ -72,7 +77,7 @@ def append_new(
         existing = existing.where(stored_where)
     own = list(wh.schema(name).fieldNames())
     columns = own + [c for c in extra if c not in own]
-    added = new_rows(batch, existing, keys, first=first, last=last).select(*columns)
+    added = new_rows(batch, existing, keys, first=first, last=last, unique=unique).select(*columns)
     return append_counted(wh, name, added, sort_by=keys if sort_by is None else sort_by)
 
 

@@ -44,7 +44,11 @@ def _bars_from_answer(ticker: str, answer: pd.DataFrame | None) -> tuple[pd.Data
     if missing:
         return pd.DataFrame(), "missing_columns", "missing " + ",".join(missing)
     out = frame[list(REQUIRED_BAR_COLUMNS)].copy()
+    # Values of other types raise here, where the failure is still the ticker's own.
     out["date"] = pd.to_datetime(out["date"]).dt.date
+    for column in ("open", "high", "low", "close"):
+        out[column] = pd.to_numeric(out[column]).astype("float64")
+    out["volume"] = pd.to_numeric(out["volume"]).astype("Int64")
     out.insert(0, "ticker", ticker)
     return out, "ok", None
 
@@ -87,7 +91,9 @@ def fetch_texts_live(urls: DataFrame, fetcher: TextFetcher, concurrency: int = 8
             for url in batch["url"]:
                 try:
                     status, body = fetcher(url)
-                    message = None
+                    status, message = None if status is None else int(status), None
+                    if body is not None:
+                        body.encode()  # raises if it is not a text that can be stored
                 except Exception as exc:  # a failed request is a row, not a failed job
                     status, body, message = None, None, f"{type(exc).__name__}: {exc}"
                 now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -2,9 +2,9 @@
 
 A :class:`Warehouse` is a root folder on any Hadoop-compatible file system
 (HDFS, object store, or a local folder in tests). Each stored table is a
-folder of versions, and each version a Parquet folder. Spark marks a version
+folder of Parquet folders: versions, and appends to them. Spark marks a folder
 that was written to the end with a ``_SUCCESS`` file; the newest such
-version is the table. A write that fails half-way leaves no mark, so readers keep the version before it.
+version and its marked appends are the table. A write that fails half-way leaves no mark, so none of its rows are seen.
 Old versions stay until someone deletes them; :meth:`Warehouse.old_versions` lists them.
 """
 
@@ -28,15 +28,24 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[str]:
-        """The folders of a table's complete versions, oldest first."""
+    def _complete_folders(self, name: str) -> list[str]:
         marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/v*/_SUCCESS")
         found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
         return sorted(status.getPath().getParent().toString() for status in found or [])
 
+    def versions(self, name: str) -> list[str]:
+        """The folders of a table's complete versions, oldest first, without what was appended to them."""
+        return [folder for folder in self._complete_folders(name) if "+" not in folder.rsplit("/", 1)[1]]
+
+    def folders(self, name: str) -> list[str]:
+        """All folders that make up the table now: its newest version and the complete appends to it."""
+        last = self.versions(name)[-1:]
+        return [folder for folder in self._complete_folders(name) if last and folder.split("+")[0] == last[0]]
+
     def old_versions(self, name: str) -> list[str]:
-        """Versions that no new reader uses and that may be deleted once running readers have ended."""
-        return self.versions(name)[:-1]
+        """Folders that no new reader uses and that may be deleted once running readers have ended."""
+        used = set(self.folders(name))
+        return [folder for folder in self._complete_folders(name) if folder not in used]
 
     def new_version(self, name: str) -> str:
         """The folder for a table's next version."""
@@ -44,6 +53,10 @@ class Warehouse:
         number = int(last[0].rsplit("/v", 1)[1].split("-")[0]) + 1 if last else 1
         return f"{self.path(name)}/v{number:08d}-{uuid.uuid4().hex[:8]}"
 
+    def new_append(self, name: str) -> str:
+        """The folder for rows added to a table's newest version."""
+        return f"{self.versions(name)[-1]}+{uuid.uuid4().hex[:12]}"
+
     def schema(self, name: str) -> StructType:
         return schemas.STORED[name]
 
@@ -53,9 +66,9 @@ class Warehouse:
     def read(self, name: str, missing_ok: bool = False, schema: StructType | None = None) -> DataFrame:
         """Scan a stored table; a missing one is an error unless ``missing_ok``."""
         schema = schema or self.schema(name)
-        versions = self.versions(name)
-        if versions:
-            return self.spark.read.schema(schema).parquet(versions[-1])
+        folders = self.folders(name)
+        if folders:
+            return self.spark.read.schema(schema).parquet(*folders)
         if not missing_ok:
             raise LookupError(f"the warehouse {self.root} has no table {name}")
         return self.spark.createDataFrame([], schema)
