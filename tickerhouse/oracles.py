@@ -6,7 +6,7 @@ lives beside each job's code; this module only gathers it.
 
 from __future__ import annotations
 
-from tickerhouse.plans import filing_jobs, index_jobs, price_jobs, reference_jobs, research_jobs
+from tickerhouse.plans import filing_jobs, index_jobs, monitoring_jobs, price_jobs, reference_jobs, research_jobs
 
 
 def _gather(module, names: dict[str, str]) -> dict[str, str]:
@@ -48,6 +48,7 @@ ORACLE_SQL: dict[str, str] = {
             "fetch_status_by_hour_stream": "FETCH_STATUS_BY_HOUR_SQL",
         },
     ),
+    **_gather(monitoring_jobs, {"trading_day_coverage": "TRADING_DAY_COVERAGE_SQL"}),
     **_gather(
         reference_jobs,
         {

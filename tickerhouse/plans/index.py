@@ -48,6 +48,14 @@ def fetched_index_pages(plan: DataFrame, fetched: DataFrame) -> DataFrame:
     )
 
 
+def fetch_quarters(plan: DataFrame, fetcher) -> tuple[DataFrame, DataFrame]:
+    """Ask ``fetcher`` for the index file of every planned quarter: the documents, and the failures with their errors."""
+    ensure_checkpoint_dir(plan.sparkSession)
+    asked = fetched_index_pages(plan, fetch_texts_live(plan.select("url"), fetcher)).checkpoint(eager=True)
+    good = F.coalesce((F.col("http_status") == 200) & F.col("body").isNotNull(), F.lit(False))
+    return asked, asked.where(~good).select("year", "quarter", "url", "http_status", "message")
+
+
 def load_filing_index(
     wh: Warehouse, pages: DataFrame | None, as_of, from_year: int = 1994, reopen_latest: bool = False, fetcher=None
 ) -> IndexLoad:
@@ -74,10 +82,7 @@ def load_filing_index(
     plan = plan_index_quarters(wh.spark, watermark, as_of, from_year, reopen_latest)
     failures = None
     if fetcher is not None:
-        fetched = fetch_texts_live(plan.select("url"), fetcher)
-        asked = fetched_index_pages(plan, fetched).checkpoint(eager=True)
-        good = (F.col("http_status") == 200) & F.col("body").isNotNull()
-        failures = asked.where(~F.coalesce(good, F.lit(False))).select("year", "quarter", "url", "http_status", "message")
+        asked, failures = fetch_quarters(plan, fetcher)
         visible = readable_documents(asked)
     else:
         visible = readable_documents(pages).where(F.col("fetched_at") < timestamp_literal(as_of))

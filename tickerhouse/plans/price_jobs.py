@@ -26,7 +26,7 @@ from tickerhouse.plans.common import (
     universe,
 )
 from tickerhouse.plans.prices import landed_answers, load_prices, replay_price_loads_in_one_pass
-from tickerhouse.plans.reference import build_universe
+from tickerhouse.plans.reference import build_universe, fetch_universe
 from tickerhouse.sinks.tables import replace_table
 from tickerhouse.warehouse import Warehouse, new_warehouse
 
@@ -157,10 +157,17 @@ def market_data_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
     return refresh_market_data(new_warehouse(spark, "market"), folder, as_of)
 
 
-def refresh_market_data(wh: Warehouse, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Universe, price load, quality report over stored prices, data tests."""
+def refresh_market_data(wh: Warehouse, folder: str, as_of=DEFAULT_AS_OF, listing_fetcher=None) -> DataFrame:
+    """Universe, price load, quality report over stored prices, data tests.
+
+    ``listing_fetcher``, a callable from a URL to (status, text), gets the exchange listings from the exchanges
+    instead of the landed ones; if it fails, the job goes on with the stored universe.
+    """
     spark = wh.spark
-    build_universe(wh, landed(spark, folder).symbol_listing, seed_path=wh.path("seeds/dim_ticker"))
+    if listing_fetcher is None:
+        build_universe(wh, landed(spark, folder).symbol_listing, seed_path=wh.path("seeds/dim_ticker"))
+    else:
+        fetch_universe(wh, listing_fetcher, seed_path=wh.path("seeds/dim_ticker"))
     load_prices(wh, wh.read("dim_ticker"), as_of, answers=landed_answers(landed(spark, folder).price_bars))
     report = store_quality_report(wh, wh.read("raw_price"), as_of)
     report_checks(

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerhouse.operators.reference_data import ticker_cik_map, ticker_universe
-from tickerhouse.sinks.tables import export_csv, replace_table
+from tickerhouse.sinks.tables import ensure_table, export_csv, replace_table
 from tickerhouse.sources.company_file import flatten_company_entries, loadable_entries
+from tickerhouse.sources.listings import LISTING_URLS, SYMBOL_COLUMNS, read_symbol_directory
+from tickerhouse.sources.providers import TextFetcher, fetch_texts_live
 from tickerhouse.warehouse import Warehouse
 
+log = logging.getLogger("tickerhouse")
+
 
 def build_universe(wh: Warehouse, *listings: DataFrame, seed_path: str | None = None) -> int:
     """Store the ticker universe of the listings as ``dim_ticker`` and export the seed CSV.
@@ -24,6 +30,49 @@ def build_universe(wh: Warehouse, *listings: DataFrame, seed_path: str | None =
     return count
 
 
+@dataclass
+class UniverseFetch:
+    replaced: bool  # whether dim_ticker was replaced
+    failures: dict[str, str]  # URL and error of each listing that could not be had
+
+
+def fetch_universe(
+    wh: Warehouse, fetcher: TextFetcher, urls: dict[str, str] = LISTING_URLS, seed_path: str | None = None
+) -> UniverseFetch:
+    """Build the ticker universe from listings fetched by URL.
+
+    Each listing is stored as it came and read back as a listing file. If one fails, or lacks its symbol column or any
+    symbol, ``dim_ticker`` stays as it is.
+    """
+    spark = wh.spark
+    asked = spark.createDataFrame([(url,) for url in urls.values()], "url string")
+    path = wh.path(f"listings/{uuid.uuid4().hex}")
+    fetch_texts_live(asked, fetcher, concurrency=len(urls)).write.parquet(path)
+    answers = {row.url: row for row in spark.read.parquet(path).drop("body").collect()}
+    listings, failures = [], {}
+    for name, url in urls.items():
+        if answers[url].http_status != 200:
+            failures[url] = answers[url].message or f"status {answers[url].http_status}"
+            continue
+        text_path = f"{path}-{name}"
+        text = F.coalesce("body", F.lit("")).alias("value")
+        spark.read.parquet(path).where(F.col("url") == url).select(text).coalesce(1).write.text(text_path)
+        try:
+            symbols = read_symbol_directory(spark, text_path, SYMBOL_COLUMNS[name])
+            if symbols.where("symbol IS NOT NULL").isEmpty():
+                raise ValueError("the listing has no symbols")
+            listings.append(symbols)
+        except ValueError as error:
+            failures[url] = str(error)
+    for url, error in failures.items():
+        log.warning("listing %s failed, the stored universe stays: %s", url, error)
+    if failures:
+        ensure_table(wh, "dim_ticker")
+    else:
+        build_universe(wh, *listings, seed_path=seed_path)
+    return UniverseFetch(not failures, failures)
+
+
 @dataclass
 class CompanyLoad:
     loaded: int  # rows stored in dim_cik, or 0 when the old table was kept

@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerhouse.plans.common import DEFAULT_AS_OF, landed
-from tickerhouse.plans.filing_jobs import refresh_filings
 from tickerhouse.plans.index import replay_index_loads_in_one_pass
 from tickerhouse.plans.index_jobs import REPLAY_FIRST_DAY, REPLAY_LAST_DAY
-from tickerhouse.plans.price_jobs import REPLAY_START, refresh_market_data
-from tickerhouse.plans.prices import replay_price_loads_in_one_pass
+from tickerhouse.plans.price_jobs import REPLAY_START
+from tickerhouse.plans.prices import store_replayed_prices
 from tickerhouse.plans.reference import build_universe
 from tickerhouse.plans.repair import backfill_index, repair_prices
-from tickerhouse.sinks.backups import back_up, restore
 from tickerhouse.warehouse import Warehouse, new_warehouse
 
 
@@ -27,32 +24,14 @@ def index_quarter_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_history_repair(spark: SparkSession, folder: str, end=DEFAULT_AS_OF) -> DataFrame:
     """The bars that the daily price loads missed or stored without a close and the repair then stores."""
+    wh = warehouse_after_daily_loads(spark, folder, end)
+    return repair_prices(wh, landed(spark, folder).price_bars).repaired
+
+
+def warehouse_after_daily_loads(spark: SparkSession, folder: str, end=DEFAULT_AS_OF) -> Warehouse:
+    """A new warehouse whose ``raw_price`` is as the daily loads through ``end`` leave it."""
     wh = new_warehouse(spark, "price-repair")
     inputs = landed(spark, folder)
     build_universe(wh, inputs.symbol_listing)
-    replay_price_loads_in_one_pass(wh, wh.read("dim_ticker"), inputs.price_bars, REPLAY_START, end)
-    return repair_prices(wh, inputs.price_bars).repaired
-
-
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two tables have the same columns, types and rows, repeats counted. Rows are compared by digest."""
-    if a.dtypes != b.dtypes:
-        return False
-    digests = [
-        df.select(F.sha2(F.to_json(F.struct(*df.columns)), 256).alias("row"), F.lit(sign).alias("n"))
-        for df, sign in ((a, 1), (b, -1))
-    ]
-    return digests[0].unionByName(digests[1]).groupBy("row").agg(F.sum("n").alias("n")).where("n <> 0").isEmpty()
-
-
-def warehouse_backup_restore(spark: SparkSession, folder: str) -> DataFrame:
-    """A restore drill: fill a warehouse, back it up, restore into an empty one, and compare every table."""
-    wh = new_warehouse(spark, "backed-up")
-    refresh_market_data(wh, folder)
-    refresh_filings(wh, folder)
-    backups = wh.path("_backups")
-    name = back_up(wh, backups)
-    fresh: Warehouse = new_warehouse(spark, "restored")
-    counts = restore(fresh, backups, name)
-    rows = [(table, count, same_rows(wh.read(table), fresh.read(table))) for table, count in counts.items()]
-    return spark.createDataFrame(rows, "table string, rows long, identical boolean")
+    store_replayed_prices(wh, wh.read("dim_ticker"), inputs.price_bars, REPLAY_START, end)
+    return wh

@@ -105,6 +105,59 @@ TICKER_DATA_QUALITY = T.StructType(
     ]
 )
 
+# The report as it was after each load that touched a ticker.
+QUALITY_HISTORY = T.StructType([T.StructField("load_date", T.DateType()), *TICKER_DATA_QUALITY.fields])
+
+# What the report needs to know of a ticker's earlier prices; day_bits has one bit for each day from first_day on.
+QUALITY_STATE = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("load_date", T.DateType()),
+        T.StructField("first_day", T.LongType()),
+        T.StructField("day_bits", T.BinaryType()),
+        T.StructField("points", T.LongType()),
+        T.StructField("zeros", T.LongType()),
+        T.StructField("lowest", T.DoubleType()),
+        T.StructField("highest", T.DoubleType()),
+        T.StructField("center", T.DoubleType()),
+        T.StructField("offsets", T.DoubleType()),
+        T.StructField("squares", T.DoubleType()),
+    ]
+)
+
+TRADING_DAY = T.StructType([T.StructField("date", T.DateType())])
+
+LOAD_SKETCH = T.StructType(
+    [
+        T.StructField("load_date", T.DateType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("missing_count", T.LongType()),
+        T.StructField("sketch", T.BinaryType()),
+    ]
+)
+
+VENDOR_ALERT = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("since", T.TimestampNTZType()),
+        T.StructField("alerted_at", T.TimestampNTZType()),
+    ]
+)
+
+# Where each ticker stands between two batches of the request log.
+VENDOR_WATCH = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("quiet_since", T.TimestampNTZType()),
+        T.StructField("failures", T.LongType()),
+        T.StructField("failing_since", T.TimestampNTZType()),
+        T.StructField("latest", T.TimestampNTZType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
 # Landed inputs: what the vendor, the archive and the listing files deliver.
 PRICE_BARS = T.StructType(
     [
@@ -255,6 +308,13 @@ STORED = {
     "raw_filing": RAW_FILING,
     "stg_filing_download_queue": FILING_QUEUE,
     "fct_ticker_data_quality": TICKER_DATA_QUALITY,
+    "quality_history": QUALITY_HISTORY,
+    "quality_state": QUALITY_STATE,
+    "trading_day": TRADING_DAY,
+    "clean_price": RAW_PRICE,
+    "load_sketch": LOAD_SKETCH,
+    "vendor_alert": VENDOR_ALERT,
+    "vendor_watch": VENDOR_WATCH,
     "index_quarantine": INDEX_QUARANTINE,
     "price_profile_rows": PRICE_PROFILE,
     "price_profile_days": TICKER_DAYS,

@@ -116,7 +116,7 @@ def decoded(data: bytes, charset: str | None) -> str:
 
 
 class HttpTextFetcher:
-    """GET a URL with a timeout, a few retries on 429, 5xx and lost connections, and a pause between requests.
+    """GET a URL (http, https or ftp) with a timeout, a few retries on 429, 5xx and lost connections, and a pause between requests.
 
     Text is decoded by the answer's own charset, else as UTF-8, else as Latin-1, which fits any bytes.
     The archive asks clients to identify themselves, so a ``user_agent`` is required.
@@ -136,7 +136,7 @@ class HttpTextFetcher:
                 with urllib.request.urlopen(request, timeout=self.timeout) as response:
                     body = decoded(response.read(), response.headers.get_content_charset())
                     time.sleep(self.pause)
-                    return response.status, body
+                    return response.status or 200, body  # FTP has no status
             except urllib.error.HTTPError as err:
                 if err.code not in (429, 500, 502, 503, 504) or attempt >= self.retries:
                     return err.code, None
