@@ -110,6 +110,8 @@ ORACLE_SQL: dict[str, str] = {
             "filing_event_returns": "FILING_EVENT_RETURNS_SQL",
             "momentum_backtest": "MOMENTUM_BACKTEST_SQL",
             "filing_text_changes": "FILING_TEXT_CHANGES_SQL",
+            "factor_evaluation": "FACTOR_EVALUATION_SQL",
+            "return_forecast": "RETURN_FORECAST_SQL",
         },
     ),
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerhouse.operators.bad_ticks import judged_closes
+from tickerhouse.operators.dependencies import column_dependencies as dependencies
 from tickerhouse.operators.drift import load_sketches, value_drift
 from tickerhouse.operators.trading_days import trading_calendar
 from tickerhouse.operators.trading_days import trading_day_coverage as coverage
@@ -13,6 +14,7 @@ from tickerhouse.plans.common import SQL_NORM, landed, price_points, reference_s
 from tickerhouse.plans.prices import landed_answers
 from tickerhouse.plans.quality_history import update_quality
 from tickerhouse.sinks.tables import append_new, replace_table
+from tickerhouse.sources.master_index import parse_master_index
 from tickerhouse.warehouse import Warehouse, ensure_checkpoint_dir, new_warehouse
 
 
@@ -55,6 +57,16 @@ def clean_price_history(wh: Warehouse, prices: DataFrame) -> DataFrame:
     return judged.where("is_bad_tick").select("ticker", "date", "close", "median_close", "spread")
 
 
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the landed tables and the parsed index identify rows or determine other columns."""
+    inputs = landed(spark, folder)
+    tables = {name: getattr(inputs, name) for name in ("symbol_listing", "company_entries", "price_fetches", "corporate_actions")}
+    ensure_checkpoint_dir(spark)
+    tables["raw_filing_index"] = parse_master_index(inputs.index_pages).checkpoint(eager=True)
+    found = [(name, ",".join(some), what) for name, df in tables.items() for some, what in dependencies(df)]
+    return spark.createDataFrame(found, "table_name string, columns string, determines string")
+
+
 # Reference SQL (DuckDB) of the trading-day job; tests compare the job with it.
 TRADING_DAY_COVERAGE_SQL = reference_sql(
     SQL_NORM,

@@ -137,6 +137,34 @@ LOAD_SKETCH = T.StructType(
     ]
 )
 
+# Each passage of filing texts once, with the report that it was first stored for.
+FILING_PASSAGE = T.StructType(
+    [
+        T.StructField("digest", T.BinaryType()),
+        T.StructField("passage", T.StringType()),
+        T.StructField("cik", T.StringType()),
+        T.StructField("accession", T.StringType()),
+    ]
+)
+
+FILING_PASSAGE_LIST = T.StructType(
+    [
+        T.StructField("cik", T.StringType()),
+        T.StructField("accession", T.StringType()),
+        T.StructField("passages", T.ArrayType(T.BinaryType())),
+    ]
+)
+
+FORECAST_MODEL = T.StructType(
+    [
+        T.StructField("month", T.DateType()),
+        T.StructField("a", T.DoubleType()),
+        T.StructField("b", T.DoubleType()),
+        T.StructField("c", T.DoubleType()),
+        T.StructField("learned_from", T.LongType()),
+    ]
+)
+
 VENDOR_ALERT = T.StructType(
     [
         T.StructField("ticker", T.StringType()),
@@ -313,6 +341,9 @@ STORED = {
     "trading_day": TRADING_DAY,
     "clean_price": RAW_PRICE,
     "load_sketch": LOAD_SKETCH,
+    "filing_passage": FILING_PASSAGE,
+    "filing_passage_list": FILING_PASSAGE_LIST,
+    "forecast_model": FORECAST_MODEL,
     "vendor_alert": VENDOR_ALERT,
     "vendor_watch": VENDOR_WATCH,
     "index_quarantine": INDEX_QUARANTINE,
