@@ -32,7 +32,7 @@ def test_groups_match_all_pairs(spark):
     rows = list(enumerate(texts))
     rows += [(100 + i, texts[i % 8].replace("river", "lake", i // 8)) for i in range(40)]
     rows += [(200, None), (201, ""), (202, " \n"), (203, "One"), (204, "one"), (205, "ONE two\tthree"), (206, texts[0])]
-    rows += [(207, sentence(99, 300_000))]
+    rows += [(207, sentence(99, 300_000)), (208, "a" * (1 << 20) + "a b c d e")]
     prints = {i: plain_fingerprint(t) for i, t in rows}
     groups = plain_groups(prints)
     got = simhash.near_duplicate_groups(documents(spark, rows)).collect()

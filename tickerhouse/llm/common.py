@@ -82,18 +82,22 @@ def word_blocks(data: bytes | None, table: bytes, overlap: int = 0, block: int =
     """Split a whole text into words, about ``block`` bytes at a time.
 
     Each list after the first begins with the last ``overlap`` words of the
-    text before it, so that word sequences across a cut are seen once. Null
-    and wordless texts give no list.
+    text before it, so that word sequences across a cut are seen once. A list has more than ``overlap``
+    words, however long they are, unless the whole text has no more. Null and wordless texts give no list.
     """
     data = (data or b"").translate(table)
-    before: list[bytes] = []
-    start = 0
+    words: list[bytes] = []
+    start, waiting = 0, False
     while start < len(data):
         end = len(data) if len(data) - start <= block else data.find(b" ", start + block)
         end = len(data) if end < 0 else end
         new = data[start:end].split()
         start = end
         if new:
-            words = before + new
-            yield words
-            before = words[-overlap:] if overlap else []
+            words = words + new
+            waiting = len(words) <= overlap
+            if not waiting:
+                yield words
+                words = words[-overlap:] if overlap else []
+    if waiting:
+        yield words
