@@ -20,7 +20,6 @@ ROWS = [
 
 def plain_encoder(name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -30,7 +29,8 @@ def crc(ids):
 
 def test_remembered_pieces_give_the_same_ids():
     rng = random.Random(3)
-    texts = ["".join(rng.choice(ODD) for _ in range(rng.randint(0, 60))) for _ in range(3000)] + [t for _, t in ROWS]
+    texts = ["a <|endoftext|> b", "a  <|endoftext|>\n c<|endoftext|>d", "<pad> <unk> </s>"]
+    texts += ["".join(rng.choice(ODD) for _ in range(rng.randint(0, 60))) for _ in range(3000)] + [t for _, t in ROWS]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         with open(tokenizer_path(name), encoding="utf-8") as file:
             encode = text_encoder(file.read())

@@ -43,8 +43,9 @@ def _pieces(text: str) -> list[str]:
 def text_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
     """A function from a text to its ids, as little-endian unsigned 32-bit numbers.
 
-    No special tokens are added, and their strings in a text are ordinary
-    text. Null is an empty text. One encoder per tokenizer serves all tasks of a worker.
+    The ids are those that the tokenizers library gives for the whole text without adding special tokens. A text that
+    spells one of the tokenizer's own added tokens is encoded whole, as such a token also
+    changes how the text around it is cut. Null is an empty text. One encoder per tokenizer serves all tasks of a worker.
     """
     if tokenizer_json in _encoders:
         return _encoders[tokenizer_json]
@@ -52,7 +53,8 @@ def text_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    has_added = re.compile("|".join(map(re.escape, added)) or "(?!)").search
     known: dict[str, bytes] = {}
 
     line_end = tokenizer.encode("\n", add_special_tokens=False).ids
@@ -73,6 +75,8 @@ def text_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
         return {piece: ids[start:end] for piece, start, end in zip(new, [0, *ends], ends)}
 
     def encode(text: str | None) -> bytes:
+        if text and has_added(text):
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         ids: list[bytes] = []
         for block in _blocks(text or ""):
             pieces = _pieces(block)
