@@ -6,7 +6,10 @@ Each reads whole tables (``documents``, ``pages``, ``embeddings``, ``benchmark``
 
 from __future__ import annotations
 
+import functools
+import logging
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +30,10 @@ from tickerhouse.llm.tokens import tokenizer_path
 from tickerhouse.llm.vector_codes import vector_codes
 from tickerhouse.llm.warc import read_archives, write_archives
 
-# The key of the surrogates. Set PII_KEY to a secret of your own in production.
-PII_KEY_VARIABLE, PII_DEFAULT_KEY = "PII_KEY", "surrogates"
+log = logging.getLogger("tickerhouse")
+
+# Names the secret that surrogates are made with. Whoever knows it can turn them back.
+PII_KEY_VARIABLE = "PII_KEY"
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 FILES_TOKENIZER, FILES_END_ID = "byte_bpe_50k.json", 2
 # The pages have no fetch time, so their archive records all bear this one.
@@ -41,8 +46,15 @@ def id_remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
 
 
+@functools.cache
+def _random_key() -> str:
+    log.warning("%s is not set: this run's surrogates are made with a random key and will not recur", PII_KEY_VARIABLE)
+    return secrets.token_hex(32)
+
+
 def pii_key() -> str:
-    return os.environ.get(PII_KEY_VARIABLE, PII_DEFAULT_KEY)
+    """The key from the environment, or one drawn at random for this run."""
+    return os.environ.get(PII_KEY_VARIABLE) or _random_key()
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

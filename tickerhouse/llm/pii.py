@@ -12,8 +12,10 @@ documents and without a shared table. ``verified`` checks this on the stored res
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
+import unicodedata
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,11 +23,11 @@ from pyspark.sql import functions as F
 
 from tickerhouse.llm.common import stored
 
-# Titles that announce a person's name, by the gender that they imply.
-TITLES = {
-    "female": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа"),
-    "male": ("Mr", "Herr", "Monsieur", "Señor", "Господин"),
-}
+# Titles that announce a person's name.
+TITLES = (
+    "Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин",
+    "Dr", "Prof", "Κύριος", "Κυρία",
+)
 # Given names by script and gender. A known name is replaced by another of its list.
 GIVEN_NAMES = {
     ("latin", "female"): (
@@ -50,14 +52,19 @@ _NO_NAMES = (
     "Он|Она|Это|Но"
 )
 # Characters that may stand for each other.
-ALPHABETS = ("0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "áéíóúàèùâêîôûäöü")
+ALPHABETS = (
+    "0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "áéíóúàèùâêîôûäöü",
+    "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ", "ćčďłńňřśšťźż",
+)
 _PLACE = {char: (alphabet, alphabet.index(char)) for alphabet in ALPHABETS for char in alphabet}
 _HEX = "0123456789abcdef"
 
-_TITLE = "|".join(title for titles in TITLES.values() for title in titles)
+# The French M. is a title only with its dot.
+_TITLE = "|".join([*TITLES, r"M(?=\.)"])
+_CAPITALS = "|".join(title.upper() for title in TITLES)
 _UPPER = r"[^\W\d_a-zà-öø-ÿа-яё]"
 _INITIALS = rf"{_UPPER}\.(?:[ -]?{_UPPER}\.)*"
-_WORD = rf"(?!(?:{_NO_NAMES})\b)(?:{_UPPER}['’])?{_UPPER}[^\W\d_]+(?:['’-]{_UPPER}[^\W\d_]+)*"
+_WORD = rf"(?!(?:{_NO_NAMES}|{_TITLE})\b)(?:{_UPPER}['’])?{_UPPER}[^\W\d_]+(?:['’-]{_UPPER}[^\W\d_]+)*"
 _PART = rf"(?:(?:{'|'.join(sorted(PARTICLES))}) |[dl]['’]){{0,3}}(?:{_WORD}|{_INITIALS}|{_UPPER}(?= {_UPPER}[^\W\d_]))"
 _GAP = "[ \u00a0\u202f./-]"
 _PHONES = (
@@ -74,23 +81,46 @@ _PHONES = (
     r"(?![\w-]|[ \u00a0.,]\d)",
 )
 # The first kind that fits at a place is taken: a card or national id can begin like a phone number.
+_GROUP = "[0-9A-Fa-f]{1,4}"
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}(?!\w)",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
+    # Access keys with a known beginning.
+    "access_key": r"(?<![0-9A-Za-z])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_[0-9A-Za-z]{36,})(?![0-9A-Za-z])",
+    # Global, local and link-local addresses.
+    "ip6": rf"(?<![\w:.])(?:[23][0-9A-Fa-f]{{3}}|[Ff][C-Ec-e][0-9A-Fa-f]{{2}})"
+           rf"(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{0,6}}::(?:{_GROUP}(?::{_GROUP}){{0,5}})?)(?![\w:])",
+    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w.-])(?:\d{4}[ -]){3}\d{4}(?![\w-])|(?<![\w.])\d{13,19}(?!\w)",
     "phone": "|".join(_PHONES),
-    "name": rf"(?<!\w)(?:{_TITLE})\.? {_PART}(?:(?: |(?<=\.)){_PART})*",
+    # In capitals, where every word looks like a name, two words are taken.
+    "name": rf"(?<!\w)(?:(?:(?:{_TITLE})\.? )+{_PART}(?:(?: |(?<=\.)){_PART})*|(?:{_CAPITALS})\.? {_UPPER}+(?: {_UPPER}{{2,}})?(?!\w))",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items() if kind != "email"))
 _EMAIL = re.compile(KINDS["email"])
-_TITLED = re.compile(rf"(?:{_TITLE})\.? ")
+_TITLED = re.compile(rf"(?:(?:{_TITLE}|{_CAPITALS})\.? )+")
 _LETTERS = re.compile(r"[^\W\d_]+")
+_SHORT_NAME = re.compile(rf"({_UPPER})\. ?([^\W\d_]+)")
 # A word that may be a name's, with the initials before it.
 _MENTION = re.compile(rf"(?<!\w)(?:{_INITIALS} ?)?(?:{_UPPER}['’])?({_UPPER}[^\W\d_]+)")
 
 
+@functools.cache
+def _alphabet(char: str) -> str:
+    """The characters that may stand for a lower-case one: its alphabet, or digits or letters near it in its script."""
+    if char in _PLACE:
+        return _PLACE[char][0]
+    if char.isdecimal():
+        return "".join(chr(ord(char) - unicodedata.decimal(char) + i) for i in range(10))
+    if not char.isalpha():
+        return ""
+    near = map(chr, range(ord(char) // 32 * 32, ord(char) // 32 * 32 + 32))
+    alike = [c for c in near if c.isalpha() and c not in _PLACE and len(c.upper()) == 1 and c.upper().lower() == c]
+    return "".join(alike) if char in alike else ""
+
+
 def _permuted(number: int, size: int, key: bytes, form: bytes) -> int:
     """Send 0..size-1 to itself by a keyed permutation without fixed points (size 2 or more).
 
@@ -120,8 +150,8 @@ def _permuted(number: int, size: int, key: bytes, form: bytes) -> int:
 def _spell(value: str, key: bytes, kind: str) -> str:
     """Replace each letter and digit by one of its alphabet; case and other characters stay."""
     lower = [char.lower() for char in value]
-    hexadecimal = kind == "secret"
-    alphabets = [_HEX if hexadecimal else _PLACE.get(char, ("",))[0] for char in lower]
+    hexadecimal = kind in ("secret", "ip6")
+    alphabets = [_HEX if hexadecimal and char in _HEX else _alphabet(char) for char in lower]
     number, size = 0, 1
     for char, alphabet in zip(lower, alphabets):
         if alphabet:
@@ -135,7 +165,7 @@ def _spell(value: str, key: bytes, kind: str) -> str:
     for char, alphabet in zip(reversed(value), reversed(alphabets)):
         if alphabet:
             number, digit = divmod(number, len(alphabet))
-            upper = value.isupper() if hexadecimal else char.isupper()
+            upper = any(map(str.isupper, value)) if hexadecimal else char.isupper()
             out.append(alphabet[digit].upper() if upper else alphabet[digit])
         else:
             out.append(char)
@@ -169,7 +199,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         # The last digit keeps its distance from the check digit, so valid numbers stay valid.
         body, last = _spell(value[:-1], key, kind), int(value[-1])
         digits = ["".join(filter(str.isdigit, text)) for text in (value[:-1], body)]
-        return body + str((last - _check_digit(digits[0]) + _check_digit(digits[1])) % 10)
+        return body + _alphabet(value[-1])[(last - _check_digit(digits[0]) + _check_digit(digits[1])) % 10]
     if kind == "email":
         # The top-level domain and the reserved example domains stay.
         kept = re.search(r"(?:(?<=[@.])example)?\.[^.]+$", value, re.IGNORECASE).start()
@@ -181,6 +211,10 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         title = _TITLED.match(value)
         kept = title.end() if title else 0
         return value[:kept] + _LETTERS.sub(lambda part: _other_name(part.group(), key), value[kept:])
+    if kind in ("access_key", "ip6", "iban"):
+        # The known beginning stays: of a key, an address block or a country.
+        kept = {"access_key": 4, "ip6": value.find(":"), "iban": 2}[kind]
+        return value[:kept] + _spell(value[kept:], key, kind)
     if kind == "phone":
         # The country code stays, or the first digit of a national number, which tells its kind.
         kept = re.match(r"(?:\+\d{1,3}(?=\D)|\(?\d)?", value).end()
@@ -197,6 +231,15 @@ def _later_mentions(text: str, names: list[str]) -> list[re.Match]:
     return [m for m in _MENTION.finditer(text) if m.group(1).lower() in words]
 
 
+def _initials(names: list[str], key: bytes) -> dict[tuple[str, str], str]:
+    """The new initial for each initial and last name that abbreviate one of the titled ``names``."""
+    found = {}
+    for name in names:
+        *first, last = _LETTERS.findall(name[_TITLED.match(name).end() :])
+        found |= {(f[0].lower(), last.lower()): _other_name(f, key)[0].upper() for f in first if len(f) > 1}
+    return found
+
+
 def replace_entities(text: str | None, key: bytes) -> tuple[str | None, list[dict]]:
     """The text with every detected value replaced, and the replacements (kind, place and length in the new text)."""
     if not text:
@@ -208,11 +251,16 @@ def replace_entities(text: str | None, key: bytes) -> tuple[str | None, list[dic
     names = [m.group() for kind, m in found if kind == "name"]
     if names:
         found += [("name", m) for m in _later_mentions(text, names)]
+    initials = _initials(names, key)
     parts, entities, at, length = [], [], 0, 0
     for kind, match in sorted(found, key=lambda f: (f[1].start(), -f[1].end())):
         if match.start() < at:
             continue
         new = surrogate(kind, match.group(), key)
+        short = _SHORT_NAME.fullmatch(match.group()) if kind == "name" and initials else None
+        if short and (short.group(1).lower(), short.group(2).lower()) in initials:
+            # The same person's new initial. Several names may share it, so it is a kind of its own.
+            kind, new = "short_name", initials[short.group(1).lower(), short.group(2).lower()] + new[1:]
         parts += [text[at : match.start()], new]
         length += match.start() - at
         entities.append({"kind": kind, "start": length, "length": len(new), "original": match.group()})
@@ -260,10 +308,13 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
 
 def surrogate_collisions(replaced: DataFrame) -> DataFrame:
-    """Surrogates (``kind``, ``surrogate``) that stand for more than one original; no rows if all is well."""
+    """Surrogates (``kind``, ``surrogate``) that stand for more than one original; no rows if all is well.
+
+    Names shortened to an initial are left out, as they stand for several names before and after.
+    """
     each = replaced.select("text", F.explode("entities").alias("e")).select(
         "e.kind", F.lower(F.expr("substr(text, int(e.start) + 1, int(e.length))")).alias("surrogate"), "e.digest"
-    )
+    ).where("kind <> 'short_name'")
     return each.distinct().groupBy("kind", "surrogate").count().where("count > 1").drop("count")
 
 
