@@ -57,6 +57,20 @@ def test_a_filter_too_large_to_share_gives_the_same_scores(spark, monkeypatch):
     assert scores() == shared and len(shared) == 64
 
 
+def test_counts_reach_their_blocks_in_several_steps(spark, monkeypatch):
+    monkeypatch.setattr(bloom_lm, "MOST_WAYS", 3)
+    monkeypatch.setattr(bloom_lm, "CHUNK_TOKENS", 150)
+    steps, ways = bloom_lm.steps_to_blocks(20)
+    assert (steps, ways) == (3, 3) and bloom_lm.steps_to_blocks(0) == (1, 1) and bloom_lm.steps_to_blocks(4) == (2, 2)
+    texts = [sentence(i, 40) for i in range(80)]
+    blocks = bloom_lm.count_ngrams(documents(spark, list(enumerate(texts))), steps, ways).collect()
+    assert sorted(b.block for b in blocks) == list(range(27))
+    got = Counter()
+    for b in blocks:
+        got.update(dict(zip(np.frombuffer(b.words, "<u8").tolist(), np.frombuffer(b.counts, "<i8").tolist())))
+    assert got == Counter(h for text in texts for h in bloom_lm.token_hashes(text.encode()).tolist())
+
+
 def test_nothing_to_learn_from(spark):
     got = bloom_lm.score_documents(documents(spark, [(1, "a b"), (2, None)]), F.col("doc_id") < 0).orderBy("doc_id").collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got] == [(3, 0, 0, 0.0), (1, 0, 0, 0.0)]

@@ -5,8 +5,10 @@ filter holds the entries (n-gram, 1) to (n-gram, j), so a count is read by probi
 level after level until one is missing. Rare n-grams, which are most of
 them, need one entry each.
 
-Every n-gram of the learned texts is counted and kept. The counting is shuffled by n-gram
-in blocks that each make a piece of the filter. Up to ``SHARED_BYTES`` the joined
+Every n-gram of the learned texts is counted and kept. The counts are shuffled by n-gram to
+blocks that each make a piece of the filter. This takes a few steps, each of which parts the counts
+among at most ``MOST_WAYS`` receivers, so that what is sent grows as the texts do and not as
+texts times blocks. Up to ``SHARED_BYTES`` the joined
 pieces are sent to all tasks. A larger filter stays in its blocks, and the n-grams
 of the texts are sent to them and the answers back; the scores are the same.
 
@@ -39,6 +41,8 @@ SMOOTHING = 50.0
 # Tokens counted together by a task, n-grams merged together, and tokens scored together.
 CHUNK_TOKENS = 1_000_000
 SCORED_TOKENS = 200_000
+# Receivers that one packet of counts is parted among in a step.
+MOST_WAYS = 32
 # Words whose exact counts are sent to all tasks.
 FREQUENT_WORDS = 1 << 20
 
@@ -140,25 +144,53 @@ class AnsweredCounts:
         return counts_of_levels(self.levels[np.searchsorted(self.grams, grams)])
 
 
-def count_ngrams(texts: DataFrame, n_blocks: int) -> DataFrame:
-    """Count all words and word pairs of column ``text``, and build the filter's blocks.
+def steps_to_blocks(wanted: int) -> tuple[int, int]:
+    """The number of steps, and of ways at each, that lead to at least ``wanted`` blocks."""
+    steps = 1
+    while MOST_WAYS**steps < wanted:
+        steps += 1
+    ways = next(n for n in range(1, MOST_WAYS + 1) if n**steps >= wanted)
+    return steps, ways
+
+
+def _merged(grams: pa.ChunkedArray, counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Packed n-grams and counts of several packets as one, each n-gram once."""
+    grams = np.concatenate([np.frombuffer(g, "<u8") for g in grams.to_pylist()])
+    counts = np.concatenate([np.frombuffer(c, "<i8") for c in counts.to_pylist()])
+    order = np.argsort(grams, kind="stable")
+    grams, counts = grams[order], counts[order]
+    first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]][: len(grams)])
+    return grams[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def count_ngrams(texts: DataFrame, steps: int, ways: int) -> DataFrame:
+    """Count all words and word pairs of column ``text``, and build the filter's ``ways ** steps`` blocks.
 
     Returns one row per block: its filter ``bits`` and ``n_bits``, and its
     ``words`` (sorted hashes) with their exact ``counts``, as packed numbers.
     """
-    def emit(held):
-        tokens = np.concatenate(held)
-        pairs = np.concatenate([pair_hashes(t) for t in held])
+    n_blocks = ways**steps
+    schema = "packet long, part long, w binary, wn binary, p binary, pn binary"
+
+    def parted(packet: int, part: int, step: int, *counted: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+        """One row for each of the ``ways`` parts that ``part`` has after this step."""
+        parts = part * ways + np.arange(ways + 1)
         columns = []
-        for grams in (tokens, pairs):
-            grams, counts = np.unique(grams, return_counts=True)
-            cuts = np.searchsorted(_block_of(grams, n_blocks), np.arange(n_blocks + 1))
-            columns += [[part[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for part in (grams, counts.astype("<u4"))]
+        for grams, counts in counted:
+            cuts = np.searchsorted(_block_of(grams, ways**step), parts)
+            columns += [[c[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for c in (grams, counts.astype("<i8"))]
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(n_blocks)), *(pa.array(c, pa.binary()) for c in columns)], ["block", "w", "wn", "p", "pn"]
+            [pa.array(np.full(ways, packet)), pa.array(parts[:-1]), *(pa.array(c, pa.binary()) for c in columns)],
+            ["packet", "part", "w", "wn", "p", "pn"],
         )
 
     def count(batches):
+        packet = TaskContext.get().partitionId() << 32
+
+        def emit(held):
+            pairs = np.concatenate([pair_hashes(t) for t in held])
+            return parted(packet, 0, 1, *(np.unique(g, return_counts=True) for g in (np.concatenate(held), pairs)))
+
         held, size = [], 0
         for batch in batches:
             for data in batch.column(0).cast(pa.large_binary()).to_pylist():
@@ -166,29 +198,33 @@ def count_ngrams(texts: DataFrame, n_blocks: int) -> DataFrame:
                 size += len(held[-1])
                 if size >= CHUNK_TOKENS:
                     yield emit(held)
-                    held, size = [], 0
+                    held, size, packet = [], 0, packet + 1
         if held:
             yield emit(held)
 
-    def merged(grams, counts):
-        grams = np.concatenate([np.frombuffer(g, "<u8") for g in grams.to_pylist()])
-        counts = np.concatenate([np.frombuffer(c, "<u4") for c in counts.to_pylist()])
-        order = np.argsort(grams, kind="stable")
-        grams, counts = grams[order], counts[order].astype(np.int64)
-        first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]][: len(grams)])
-        return grams[first], np.add.reduceat(counts, first) if len(first) else counts
+    def part_again(step: int):
+        def again(key: tuple, rows: pa.Table) -> pa.Table:
+            part, packet = (k.as_py() for k in key)
+            counted = _merged(rows["w"], rows["wn"]), _merged(rows["p"], rows["pn"])
+            return pa.Table.from_batches([parted(packet, part, step, *counted)])
+
+        return again
 
     def build(block: pa.Table) -> pa.Table:
-        words, word_counts = merged(block["w"], block["wn"])
-        pairs, pair_counts = merged(block["p"], block["pn"])
+        words, word_counts = _merged(block["w"], block["wn"])
+        pairs, pair_counts = _merged(block["p"], block["pn"])
         bits, size = filter_block(np.r_[words, pairs], np.r_[word_counts, pair_counts])
         return pa.table({
-            "block": block["block"][:1], "bits": pa.array([bits], pa.binary()), "n_bits": pa.array([size]),
+            "block": block["part"][:1], "bits": pa.array([bits], pa.binary()), "n_bits": pa.array([size]),
             "words": pa.array([words.tobytes()], pa.binary()), "counts": pa.array([word_counts.tobytes()], pa.binary()),
         })
 
-    parts = texts.select("text").mapInArrow(count, "block long, w binary, wn binary, p binary, pn binary")
-    return parts.groupBy("block").applyInArrow(
+    packets = texts.select("text").mapInArrow(count, schema)
+    for step in range(2, steps + 1):
+        # Packets of one part are merged in bundles, each about as large as one packet was before it was parted.
+        bundle = F.pmod(F.xxhash64("packet", F.lit(step)), F.lit(n_blocks // ways ** (step - 1)))
+        packets = packets.groupBy("part", bundle.alias("bundle")).applyInArrow(part_again(step), schema)
+    return packets.groupBy("part").applyInArrow(
         build, "block long, bits binary, n_bits long, words binary, counts binary"
     )
 
@@ -204,16 +240,16 @@ def _different_grams(held: list[np.ndarray]) -> np.ndarray:
 def ask_blocks(texts: DataFrame, blocks: DataFrame, n_blocks: int) -> DataFrame:
     """Look up the n-grams of ``texts`` (``chunk``, ``text``) where they are kept, without gathering the filter.
 
-    Returns one row per chunk and block, with the ``levels`` of the chunk's different n-grams
-    in that block, one byte each in the order of their hashes.
+    Returns one row per chunk and block that share n-grams, with the ``levels`` of the chunk's different n-grams
+    in that block, one byte each in the order of their hashes. So there are never more rows than n-grams.
     """
 
     def ask(chunk: pa.Table) -> pa.Table:
         grams = _different_grams(_hashed(chunk["text"]))
-        cuts = np.searchsorted(_block_of(grams, n_blocks), np.arange(n_blocks + 1))
+        blocks, firsts = np.unique(_block_of(grams, n_blocks), return_index=True)
         return pa.table({
-            "chunk": np.full(n_blocks, chunk["chunk"][0].as_py()), "block": np.arange(n_blocks),
-            "grams": pa.array([grams[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "chunk": np.full(len(blocks), chunk["chunk"][0].as_py()), "block": blocks,
+            "grams": pa.array([part.tobytes() for part in np.split(grams, firsts[1:])], pa.binary()),
         })
 
     def answer(asked: pa.Table, block: pa.Table) -> pa.Table:
@@ -280,8 +316,8 @@ def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
     all_tokens, n_tokens = (
         int(n or 0) for n in docs.agg(F.sum(n_words + 1), F.sum(F.when(in_training, n_words + 1))).first()
     )
-    n_blocks = max(1, -(-all_tokens // CHUNK_TOKENS))
-    blocks = stored(count_ngrams(learned, n_blocks), "ngram-counts")
+    steps, ways = steps_to_blocks(-(-all_tokens // CHUNK_TOKENS))
+    blocks = stored(count_ngrams(learned, steps, ways), "ngram-counts")
     limit = frequent_from(blocks, FREQUENT_WORDS)
     n_types, n_bits = blocks.agg(F.sum(F.length("words") / 8), F.sum("n_bits")).first()
     total = n_tokens + int(n_types or 0) + 1
@@ -353,7 +389,7 @@ def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
     else:
         chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(-(-all_tokens // SCORED_TOKENS)))
         texts = texts.withColumn("chunk", chunk)
-        answers = ask_blocks(texts.select("chunk", "text"), blocks, n_blocks)
+        answers = ask_blocks(texts.select("chunk", "text"), blocks, ways**steps)
         scored = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score_chunk, schema)
     scored = stored(scored, "scored-texts")
     rare = scored.select("row", F.explode("rare").alias("word"))
