@@ -35,7 +35,9 @@ def test_remembered_pieces_give_the_same_ids():
         with open(tokenizer_path(name), encoding="utf-8") as file:
             encode = text_encoder(file.read())
         plain = plain_encoder(name)
-        assert all(np.frombuffer(encode(t), "<u4").tolist() == plain(t) for t in texts)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == [plain(t) for t in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts[::-1])] == [plain(t) for t in texts[::-1]]
+        assert list(encode([])) == []
 
 
 def test_best_fit_takes_the_tightest_bin():

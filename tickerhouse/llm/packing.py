@@ -96,8 +96,8 @@ def token_pieces(
         encode = text_encoder(tokenizer_json)
         for batch in (b.slice(at, TOKENISED_AT_ONCE) for b in batches for at in range(0, b.num_rows, TOKENISED_AT_ONCE)):
             rows, kept = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(text) + end
+            for doc_id, text_ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+                ids = text_ids + end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

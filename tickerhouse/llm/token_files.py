@@ -44,7 +44,7 @@ def write_token_files(
         encoder = text_encoder(tokenizer_json)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [encoder(text) + end for text in batch.column(1).to_pylist()]
+            ids = [text_ids + end for text_ids in encoder(batch.column(1).to_pylist())]
             ends = np.cumsum([0] + [len(i) // 4 for i in ids])
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.full(len(ids), part, np.int32)), batch.column(0), pa.array(before + ends[:-1]),

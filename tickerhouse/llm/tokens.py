@@ -2,7 +2,8 @@
 
 Both supported splitters cut a text at white space before they look for
 tokens, so the ids of a text are those of its pieces in order. A piece is
-encoded once by the tokenizers library and then looked up.
+encoded once by the tokenizers library and then looked up. Texts are cut and put
+together many at a time in Arrow, so Python handles only each batch's different pieces.
 """
 
 from __future__ import annotations
@@ -12,16 +13,26 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the one space before it, or white space up to the last before a word.
 _PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _CUT = re.compile(rf"(?<=[^{_SPACE}])(?= [^{_SPACE}])")
+# Texts that need the full pattern above: other white space than single spaces and line ends, or the mark used for cutting.
+_UNUSUAL = (
+    r"[ \n][ \n]|[\x00\t\x0b-\x0d\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
 _BLOCK = 1 << 20
+# Characters encoded together, and new pieces given to the tokenizers library at once.
+_TOGETHER = 4 << 20
+_NEW_AT_ONCE = 20_000
 # Pieces remembered by a Python worker. Rarer ones that come later are encoded each time.
 REMEMBERED = 800_000
 
-_encoders: dict[str, Callable[[str | None], bytes]] = {}
+Encoder = Callable[[list[str | None]], Iterator[bytes]]
+_encoders: dict[str, Encoder] = {}
 
 
 def _blocks(text: str) -> Iterator[str]:
@@ -33,15 +44,18 @@ def _blocks(text: str) -> Iterator[str]:
         start = end
 
 
-def _pieces(text: str) -> list[str]:
-    """The pieces of a text. Text with only single spaces and line ends between words, the usual kind, is cut faster."""
-    if "\0" not in text and text.split() == text.replace("\n", " ").split(" "):
-        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
-    return _PIECES.findall(text)
+def _usual_pieces(blocks: pa.Array) -> pa.Array:
+    """The pieces of each block with only single spaces and line ends between words. Some pieces are empty."""
+    marked = pc.replace_substring(pc.replace_substring(blocks, "\n", "\0\n\0"), " ", "\0 ")
+    return pc.split_pattern(marked, "\0")
 
 
-def text_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
-    """A function from a text to its ids, as little-endian unsigned 32-bit numbers.
+def _unusual_pieces(blocks: pa.Array) -> pa.Array:
+    return pa.array([_PIECES.findall(block) for block in blocks.to_pylist()], pa.list_(pa.large_string()))
+
+
+def text_encoder(tokenizer_json: str) -> Encoder:
+    """A function from texts to the ids of each, as little-endian unsigned 32-bit numbers.
 
     The ids are those that the tokenizers library gives for the whole text without adding special tokens. A text that
     spells one of the tokenizer's own added tokens is encoded whole, as such a token also
@@ -55,7 +69,7 @@ def text_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     has_added = re.compile("|".join(map(re.escape, added)) or "(?!)").search
-    known: dict[str, bytes] = {}
+    known: dict[str, bytes] = {"": b""}
 
     line_end = tokenizer.encode("\n", add_special_tokens=False).ids
 
@@ -74,20 +88,49 @@ def text_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
         ends = (4 * np.cumsum(counts)).tolist()
         return {piece: ids[start:end] for piece, start, end in zip(new, [0, *ends], ends)}
 
-    def encode(text: str | None) -> bytes:
-        if text and has_added(text):
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        ids: list[bytes] = []
-        for block in _blocks(text or ""):
-            pieces = _pieces(block)
-            found = list(map(known.get, pieces))
-            if None in found:
-                new = learn(list({piece for piece, ids_of in zip(pieces, found) if ids_of is None}))
-                if len(known) < REMEMBERED:
-                    known.update(new)
-                found = [new[piece] if ids_of is None else ids_of for piece, ids_of in zip(pieces, found)]
-            ids += found
-        return b"".join(ids)
+    def ids_of_lists(lists: pa.Array) -> list[bytes]:
+        coded = lists.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(known.get, pieces))
+        missing = [piece for piece, ids in zip(pieces, found) if ids is None]
+        if missing:
+            new = {}
+            for at in range(0, len(missing), _NEW_AT_ONCE):
+                new |= learn(missing[at : at + _NEW_AT_ONCE])
+            found = [new[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
+            if len(known) < REMEMBERED:
+                known.update(new)
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        by_piece = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        taken = by_piece.take(coded.indices)
+        ids, cuts = taken.flatten().to_numpy(), taken.offsets.to_numpy()[lists.offsets.to_numpy()]
+        return [ids[start:end].tobytes() for start, end in zip(cuts, cuts[1:])]
+
+    def encode_together(blocks: list[str]) -> list[bytes]:
+        array = pa.array(blocks, pa.large_string())
+        unusual = pc.match_substring_regex(array, _UNUSUAL)
+        usual_ids = iter(ids_of_lists(_usual_pieces(array.filter(pc.invert(unusual)))))
+        unusual_ids = iter(ids_of_lists(_unusual_pieces(array.filter(unusual))))
+        return [next(unusual_ids if odd else usual_ids) for odd in unusual.to_pylist()]
+
+    def encode_texts(texts: list[str], blocks: list[list[str]]) -> Iterator[bytes]:
+        ids = iter(encode_together([block for parts in blocks for block in parts]))
+        for text, parts in zip(texts, blocks):
+            if text and has_added(text):
+                yield np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                yield b"".join(next(ids) for _ in parts)
+
+    def encode(texts: list[str | None]) -> Iterator[bytes]:
+        held, blocks, size = [], [], 0
+        for text in texts:
+            held.append(text)
+            blocks.append([] if text and has_added(text) else list(_blocks(text or "")))
+            size += len(text or "")
+            if size >= _TOGETHER:
+                yield from encode_texts(held, blocks)
+                held, blocks, size = [], [], 0
+        yield from encode_texts(held, blocks)
 
     _encoders[tokenizer_json] = encode
     return encode
