@@ -17,11 +17,13 @@ from tickerhouse.plans.common import index_rows, landed, price_points
 from tickerhouse.plans.prices import landed_answers
 from tickerhouse.sinks.tables import replace_table
 from tickerhouse.sources import providers
-from tickerhouse.streaming.fetch_status import current_status, start_fetch_status
-from tickerhouse.streaming.filing_docs_store import start_text_store, streamed_filings
-from tickerhouse.streaming.index_pages_parse import start_index_parser, streamed_index
-from tickerhouse.streaming.price_bars_store import start_bar_store, streamed_prices
-from tickerhouse.streaming.price_profile import current_profile, start_profile
+from tickerhouse.sources.landed import LANDED, landed_path
+from tickerhouse.streaming.fetch_status import current_status, fetch_status_by_hour_stream, start_fetch_status
+from tickerhouse.streaming.filing_docs_store import filing_docs_stream_store, start_text_store, streamed_filings
+from tickerhouse.streaming.index_pages_parse import index_pages_stream_parse, start_index_parser, streamed_index
+from tickerhouse.streaming.price_bars_store import price_bars_stream_store, start_bar_store, streamed_prices
+from tickerhouse.streaming.price_profile import current_profile, price_profile_stream, start_profile
+from tickerhouse.streaming.vendor_watch import vendor_failure_watch
 from tickerhouse.warehouse import new_warehouse
 
 D = dt.date
@@ -86,6 +88,20 @@ def test_index_and_text_stores_take_files_in_any_order(spark):
         assert rows(streamed_filings(wh), "ticker", "content") == [("A", "first")]
 
 
+def _land(spark, folder, name, rows_):
+    """A landed table as a folder with a file for each row."""
+    for row in rows_:
+        frame = spark.createDataFrame([row], LANDED[name])
+        frame.coalesce(1).write.mode("append").parquet(landed_path(folder, name))
+
+
+def test_bar_streams_read_a_table_of_several_files(spark, tmp_path):
+    bars = [_bar("A", D(2024, 1, 2), 1.0, 1, T(2024, 1, 3)), _bar("A", D(2024, 1, 3), 2.0, 2, T(2024, 1, 4))]
+    _land(spark, str(tmp_path), "price_bars", bars)
+    assert rows(price_bars_stream_store(spark, str(tmp_path)), "date", "close") == [(D(2024, 1, 2), 1.0), (D(2024, 1, 3), 2.0)]
+    assert rows(price_profile_stream(spark, str(tmp_path)), "ticker", "num_data_points") == [("A", 2)]
+
+
 def test_profile_stream_equals_batch_profile(spark, sf001):
     wh = new_warehouse(spark, "profile")
     bars = landed(spark, sf001).price_bars

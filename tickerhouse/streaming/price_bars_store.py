@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerhouse import schemas
 from tickerhouse.plans.prices import landed_answers
 from tickerhouse.sinks.tables import append_rows
-from tickerhouse.sources.landed import landed_path
+from tickerhouse.sources.landed import landed_pattern
 from tickerhouse.streaming.common import file_stream, first_arrivals, new_arrivals, run_available
 from tickerhouse.warehouse import Warehouse, new_warehouse
 
@@ -39,6 +39,5 @@ def start_bar_store(
 def price_bars_stream_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed bars of ``folder`` into the store; the first arrivals."""
     wh = new_warehouse(spark, "bar-stream")
-    source = landed_path(folder, "price_bars").rsplit("/", 1)
-    start_bar_store(spark, source[0], wh, wh.path("_checkpoints/price_bars"), glob=source[1])
+    start_bar_store(spark, landed_pattern(folder, "price_bars"), wh, wh.path("_checkpoints/price_bars"))
     return streamed_prices(wh)

@@ -22,7 +22,7 @@ from tickerhouse import schemas
 from tickerhouse.operators.quality import ZERO_CLOSE
 from tickerhouse.plans.prices import landed_answers
 from tickerhouse.sinks.tables import replace_table
-from tickerhouse.sources.landed import landed_path
+from tickerhouse.sources.landed import landed_pattern
 from tickerhouse.streaming.common import file_stream, run_available
 from tickerhouse.warehouse import Warehouse, new_warehouse
 
@@ -78,6 +78,5 @@ def current_profile(wh: Warehouse) -> DataFrame:
 def price_profile_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed bars of ``folder`` through the profile aggregations; the current profile."""
     wh = new_warehouse(spark, "profile-stream")
-    source = landed_path(folder, "price_bars").rsplit("/", 1)
-    start_profile(spark, source[0], wh, wh.path("_checkpoints/price_profile"), glob=source[1])
+    start_profile(spark, landed_pattern(folder, "price_bars"), wh, wh.path("_checkpoints/price_profile"))
     return current_profile(wh)
