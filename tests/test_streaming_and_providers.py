@@ -102,6 +102,17 @@ def test_bar_streams_read_a_table_of_several_files(spark, tmp_path):
     assert rows(price_profile_stream(spark, str(tmp_path)), "ticker", "num_data_points") == [("A", 2)]
 
 
+HEAD = "CIK|Company Name|Form Type|Date Filed|Filename\n---\n"
+PAGES = [
+    (i, 2024, 1, i, 200, T(2024, 3, i), HEAD + f"{i}|Made up {i}|10-K|2024-02-0{i}|edgar/data/{i}/{i}-1.txt\n") for i in (1, 2)
+]
+
+
+def test_index_stream_reads_a_table_of_several_files(spark, tmp_path):
+    _land(spark, str(tmp_path), "index_pages", PAGES)
+    assert rows(index_pages_stream_parse(spark, str(tmp_path)), "cik") == [("0000000001",), ("0000000002",)]
+
+
 def test_profile_stream_equals_batch_profile(spark, sf001):
     wh = new_warehouse(spark, "profile")
     bars = landed(spark, sf001).price_bars

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerhouse import schemas
 from tickerhouse.sinks.tables import append_new, append_rows
-from tickerhouse.sources.landed import landed_path
+from tickerhouse.sources.landed import landed_pattern
 from tickerhouse.sources.master_index import parsed_with_documents, readable_documents, with_header
 from tickerhouse.streaming.common import file_stream, first_arrivals, new_arrivals, run_available
 from tickerhouse.warehouse import Warehouse, new_warehouse
@@ -51,6 +51,5 @@ def start_index_parser(
 def index_pages_stream_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed index documents of ``folder`` into the store; the rows of the earliest documents."""
     wh = new_warehouse(spark, "index-stream")
-    source = landed_path(folder, "index_pages").rsplit("/", 1)
-    start_index_parser(spark, source[0], wh, wh.path("_checkpoints/index_pages"), glob=source[1])
+    start_index_parser(spark, landed_pattern(folder, "index_pages"), wh, wh.path("_checkpoints/index_pages"))
     return streamed_index(wh)
