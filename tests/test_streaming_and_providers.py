@@ -113,6 +113,14 @@ def test_index_stream_reads_a_table_of_several_files(spark, tmp_path):
     assert rows(index_pages_stream_parse(spark, str(tmp_path)), "cik") == [("0000000001",), ("0000000002",)]
 
 
+def test_text_stream_reads_a_table_of_several_files(spark, tmp_path):
+    _land(spark, str(tmp_path), "index_pages", PAGES)
+    _land(spark, str(tmp_path), "company_entries", [("0", 1, "A", "Made up 1"), ("1", 2, "B", "Made up 2")])
+    docs = [(i, f"edgar/data/{i}/{i}-1.txt", 200, T(2024, 3, i), f"text {i}") for i in (1, 2)]
+    _land(spark, str(tmp_path), "filing_docs", docs)
+    assert rows(filing_docs_stream_store(spark, str(tmp_path)), "ticker", "content") == [("A", "text 1"), ("B", "text 2")]
+
+
 def test_profile_stream_equals_batch_profile(spark, sf001):
     wh = new_warehouse(spark, "profile")
     bars = landed(spark, sf001).price_bars

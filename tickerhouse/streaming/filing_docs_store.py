@@ -10,7 +10,7 @@ from tickerhouse.functions import accession_from_filename
 from tickerhouse.operators.filings import good_fetches
 from tickerhouse.plans.filing_jobs import first_run_queue
 from tickerhouse.sinks.tables import append_rows, replace_table
-from tickerhouse.sources.landed import landed_path
+from tickerhouse.sources.landed import landed_pattern
 from tickerhouse.streaming.common import file_stream, first_arrivals, new_arrivals, run_available
 from tickerhouse.warehouse import Warehouse, new_warehouse
 
@@ -59,6 +59,5 @@ def filing_docs_stream_store(spark: SparkSession, folder: str) -> DataFrame:
     """Store the first-run queue, then stream the landed fetches of ``folder`` into the store; the first arrivals."""
     wh = new_warehouse(spark, "text-stream")
     replace_table(wh, "stg_filing_download_queue", first_run_queue(spark, folder))
-    source = landed_path(folder, "filing_docs").rsplit("/", 1)
-    start_text_store(spark, source[0], wh, wh.path("_checkpoints/filing_docs"), glob=source[1])
+    start_text_store(spark, landed_pattern(folder, "filing_docs"), wh, wh.path("_checkpoints/filing_docs"))
     return streamed_filings(wh)
