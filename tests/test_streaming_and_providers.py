@@ -121,6 +121,15 @@ def test_text_stream_reads_a_table_of_several_files(spark, tmp_path):
     assert rows(filing_docs_stream_store(spark, str(tmp_path)), "ticker", "content") == [("A", "text 1"), ("B", "text 2")]
 
 
+def test_request_log_streams_read_a_table_of_several_files(spark, tmp_path):
+    # Made-up failures.
+    log = [(i, "A", None, D(2024, 1, 2), T(2024, 1, 3, 6, i), "error", "boom") for i in (1, 2, 3)]
+    _land(spark, str(tmp_path), "price_fetches", log)
+    alert = ("A", "repeated", T(2024, 1, 3, 6, 1), T(2024, 1, 3, 6, 3))
+    assert rows(vendor_failure_watch(spark, str(tmp_path))) == [alert]
+    assert rows(fetch_status_by_hour_stream(spark, str(tmp_path))) == [(T(2024, 1, 3, 6), "error", 3, 1)]
+
+
 def test_profile_stream_equals_batch_profile(spark, sf001):
     wh = new_warehouse(spark, "profile")
     bars = landed(spark, sf001).price_bars

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerhouse import schemas
-from tickerhouse.sources.landed import landed_path
+from tickerhouse.sources.landed import landed_pattern
 from tickerhouse.streaming.common import file_stream, run_available
 from tickerhouse.streaming.price_profile import upsert
 from tickerhouse.warehouse import Warehouse, new_warehouse
@@ -50,6 +50,5 @@ def current_status(wh: Warehouse) -> DataFrame:
 def fetch_status_by_hour_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed request log of ``folder``; requests and tickers per hour and outcome."""
     wh = new_warehouse(spark, "fetch-status")
-    source = landed_path(folder, "price_fetches").rsplit("/", 1)
-    start_fetch_status(spark, source[0], wh, wh.path("_checkpoints/fetch_status"), glob=source[1])
+    start_fetch_status(spark, landed_pattern(folder, "price_fetches"), wh, wh.path("_checkpoints/fetch_status"))
     return current_status(wh)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerhouse import schemas
 from tickerhouse.sinks.tables import append_new, ensure_table, replace_table
-from tickerhouse.sources.landed import landed_path
+from tickerhouse.sources.landed import landed_pattern
 from tickerhouse.streaming.common import file_stream, run_available
 from tickerhouse.warehouse import Warehouse, ensure_checkpoint_dir, new_warehouse
 
@@ -90,6 +90,5 @@ def start_vendor_watch(spark: SparkSession, source: str, wh: Warehouse, checkpoi
 def vendor_failure_watch(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed request log of ``folder``; all alerts."""
     wh = new_warehouse(spark, "vendor-watch")
-    source = landed_path(folder, "price_fetches").rsplit("/", 1)
-    start_vendor_watch(spark, source[0], wh, wh.path("_checkpoints/vendor_watch"), glob=source[1])
+    start_vendor_watch(spark, landed_pattern(folder, "price_fetches"), wh, wh.path("_checkpoints/vendor_watch"))
     return wh.read("vendor_alert")
