@@ -9,7 +9,8 @@ from itertools import combinations
 import numpy as np
 
 from tests.conftest import rows
-from tickerhouse.operators.dependencies import column_dependencies
+from tickerhouse.operators import dependencies
+from tickerhouse.operators.dependencies import column_dependencies, count_combinations
 from tickerhouse.operators.factors import factor_evaluation, forecast_models, month_rows, return_forecasts
 from tickerhouse.operators.renames import candidate_pairs, daily_returns, renamed_tickers
 from tickerhouse.plans.passage_store import cut_places, store_texts, stored_texts
@@ -46,6 +47,21 @@ def test_dependencies_equal_a_test_of_every_set(spark):
     assert set(column_dependencies(table([]))) == plain_dependencies([], names)
 
 
+def test_only_combinations_that_can_tell_something_new_are_counted(spark, monkeypatch):
+    counted = []
+
+    def count(df, sets):
+        counted.extend(sets)
+        return count_combinations(df, sets)
+
+    monkeypatch.setattr(dependencies, "count_combinations", count)
+    data = [(i, i // 2, i // 4, i % 2) for i in range(16)] * 2
+    found = column_dependencies(spark.createDataFrame(data, "a int, b int, c int, d int"))
+    assert set(found) == {(("a",), "b"), (("a",), "c"), (("a",), "d"), (("b",), "c"), (("b", "d"), "a")}
+    # All columns follow from a, and c follows from b.
+    assert sorted("".join(sorted(some)) for some in counted) == ["a", "ab", "ac", "ad", "b", "bc", "bd", "c", "cd", "d"]
+
+
 def test_renamed_tickers_are_found_whatever_their_price_level(spark):
     rng = np.random.default_rng(5)
     days = [D(2023, 1, 2) + dt.timedelta(days=i) for i in range(400)]
