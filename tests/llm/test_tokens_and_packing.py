@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.samples import documents, sentence
 from tickerhouse.llm.packing import best_fit, pack, sequences
-from tickerhouse.llm.token_files import ids_crc32, read_token_files, write_token_files
+from tickerhouse.llm.token_files import TEXTS_AT_ONCE, ids_crc32, read_token_files, write_token_files
 from tickerhouse.llm.tokens import text_encoder, tokenizer_path
 from tickerhouse.llm.common import shared_path
 
@@ -88,6 +88,18 @@ def test_token_files_hold_all_documents_in_order(spark):
     assert "PushedFilters" in plan and "EqualTo(doc_id,5)" in plan
 
 
+def test_token_files_count_on_over_many_texts(spark):
+    # More texts in one file than a task encodes at once.
+    n = 2 * TEXTS_AT_ONCE + 500
+    path = shared_path(spark, "token-files")
+    docs = documents(spark, [(i, "light " * (i % 3)) for i in range(n)])
+    write_token_files(docs, path, tokenizer_path("byte_bpe_50k.json"), 2)
+    rows = read_token_files(spark, path).orderBy("doc_id").collect()
+    ends = np.cumsum([row.n_tokens for row in rows]).tolist()
+    assert [row.doc_id for row in rows] == list(range(n)) and [row.start for row in rows] == [0, *ends[:-1]]
+    assert all(len(row.ids) == row.n_tokens and row.ids[-1] == 2 for row in rows)
+
+
 def test_no_documents_give_no_ids(spark):
     path = shared_path(spark, "test-token-files")
     write_token_files(documents(spark, []), path, tokenizer_path("byte_bpe_50k.json"), 2)

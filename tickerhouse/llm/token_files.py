@@ -21,6 +21,8 @@ from tickerhouse.llm.tokens import text_encoder
 
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX_ENTRY = 1_000
+# Texts whose ids a task holds at once.
+TEXTS_AT_ONCE = 1_000
 _SCHEMA = "part int, doc_id long, start_in_part long, n_tokens long, ids array<int>"
 
 
@@ -43,7 +45,7 @@ def write_token_files(
     def encode(batches):
         encoder = text_encoder(tokenizer_json)
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             ids = [text_ids + end for text_ids in encoder(batch.column(1).to_pylist())]
             ends = np.cumsum([0] + [len(i) // 4 for i in ids])
             yield pa.RecordBatch.from_arrays([

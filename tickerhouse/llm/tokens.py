@@ -26,7 +26,7 @@ _UNUSUAL = (
 )
 _BLOCK = 1 << 20
 # Characters encoded together, and new pieces given to the tokenizers library at once.
-_TOGETHER = 4 << 20
+_TOGETHER = 1 << 20
 _NEW_AT_ONCE = 20_000
 # Pieces remembered by a Python worker. Rarer ones that come later are encoded each time.
 REMEMBERED = 800_000
