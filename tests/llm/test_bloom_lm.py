@@ -71,6 +71,10 @@ def test_counts_reach_their_blocks_in_several_steps(spark, monkeypatch):
     assert got == Counter(h for text in texts for h in bloom_lm.token_hashes(text.encode()).tolist())
 
 
+def test_tens_of_gigabytes_are_counted_in_one_step():
+    assert bloom_lm.steps_to_blocks(80) == (1, 80) and bloom_lm.steps_to_blocks(5_000) == (1, 5_000)
+
+
 def test_nothing_to_learn_from(spark):
     got = bloom_lm.score_documents(documents(spark, [(1, "a b"), (2, None)]), F.col("doc_id") < 0).orderBy("doc_id").collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got] == [(3, 0, 0, 0.0), (1, 0, 0, 0.0)]

@@ -6,9 +6,9 @@ level after level until one is missing. Rare n-grams, which are most of
 them, need one entry each.
 
 Every n-gram of the learned texts is counted and kept. The counts are shuffled by n-gram to
-blocks that each make a piece of the filter. This takes a few steps, each of which parts the counts
-among at most ``MOST_WAYS`` receivers, so that what is sent grows as the texts do and not as
-texts times blocks. Up to ``SHARED_BYTES`` the joined
+blocks that each make a piece of the filter. A step parts the counts among at most ``MOST_WAYS`` receivers, so
+that what is sent grows as the texts do and not as texts times blocks. Each further step sends
+all counts again, so there is only one up to about 100 GB of text. Up to ``SHARED_BYTES`` the joined
 pieces are sent to all tasks. A larger filter stays in its blocks, and the n-grams
 of the texts are sent to them and the answers back; the scores are the same.
 
@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerhouse.llm.common import WHITE_SPACE, stored, word_blocks, word_table
+from tickerhouse.llm.common import WHITE_SPACE, stored_step, word_blocks, word_table
 
 # The largest filter that is sent to all tasks.
 SHARED_BYTES = 320 << 20
@@ -41,8 +41,8 @@ SMOOTHING = 50.0
 # Tokens counted together by a task, n-grams merged together, and tokens scored together.
 CHUNK_TOKENS = 1_000_000
 SCORED_TOKENS = 200_000
-# Receivers that one packet of counts is parted among in a step.
-MOST_WAYS = 32
+# Receivers that one packet of counts is parted among in a step. Each still gets about a hundred n-grams.
+MOST_WAYS = 1 << 14
 # Words whose exact counts are sent to all tasks.
 FREQUENT_WORDS = 1 << 20
 
@@ -193,8 +193,8 @@ def count_ngrams(texts: DataFrame, steps: int, ways: int) -> DataFrame:
 
         held, size = [], 0
         for batch in batches:
-            for data in batch.column(0).cast(pa.large_binary()).to_pylist():
-                held.append(token_hashes(data))
+            for data in batch.column(0).cast(pa.large_binary()):
+                held.append(token_hashes(data.as_py()))
                 size += len(held[-1])
                 if size >= CHUNK_TOKENS:
                     yield emit(held)
@@ -317,7 +317,7 @@ def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
         int(n or 0) for n in docs.agg(F.sum(n_words + 1), F.sum(F.when(in_training, n_words + 1))).first()
     )
     steps, ways = steps_to_blocks(-(-all_tokens // CHUNK_TOKENS))
-    blocks = stored(count_ngrams(learned, steps, ways), "ngram-counts")
+    blocks = stored_step(count_ngrams(learned, steps, ways), "ngram-counts")
     limit = frequent_from(blocks, FREQUENT_WORDS)
     n_types, n_bits = blocks.agg(F.sum(F.length("words") / 8), F.sum("n_bits")).first()
     total = n_tokens + int(n_types or 0) + 1
@@ -363,9 +363,9 @@ def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             ids, held, size = [], [], 0
-            for doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()).to_pylist()):
+            for doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
                 ids.append(doc_id)
-                held.append(token_hashes(data))
+                held.append(token_hashes(data.as_py()))
                 size += len(held[-1])
                 if size >= SCORED_TOKENS:
                     yield score_batch(ids, held, row)
@@ -391,7 +391,7 @@ def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
         texts = texts.withColumn("chunk", chunk)
         answers = ask_blocks(texts.select("chunk", "text"), blocks, ways**steps)
         scored = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score_chunk, schema)
-    scored = stored(scored, "scored-texts")
+    scored = stored_step(scored, "scored-texts")
     rare = scored.select("row", F.explode("rare").alias("word"))
     rare_counts = word_count_rows(blocks, lambda counts: counts < limit)
     more = rare.join(rare_counts, "word").groupBy("row").agg(
